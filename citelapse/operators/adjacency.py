@@ -160,7 +160,11 @@ class Adjacency:
             if search and may_broadcast(self._spark, self.n_arcs):
                 return materialize(self.explore(state, search, [combine] * steps)[-1])
             for _ in range(steps):
-                state = combine(self._send(state, self._pinned.hint("merge")))
+                sent = self._send(state, self._pinned.hint("merge"))
+                if not self.hubs.values:
+                    # No node receives much, so one shuffle serves the aggregate and the next join.
+                    sent = sent.repartition(self._partitions, "node", *self.within)
+                state = combine(sent)
             return materialize(state)
 
     def converge(self, state: DataFrame, combine: Combine) -> DataFrame:

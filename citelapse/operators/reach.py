@@ -58,7 +58,7 @@ def masks_within(adjacency: Adjacency, seats: DataFrame, views: Views, max_hops:
     """
     names = [f"mask_{position}" for position in range(len(views))]
     merged = [
-        F.bit_or(F.when(in_view, F.col(name)).otherwise(0)).alias(name)
+        F.bit_or(F.when(F.col("own") | in_view, F.col(name)).otherwise(0)).alias(name)
         for name, in_view in zip(names, views)
     ]
     own_bit = only_bit(F.col("bit"))

@@ -23,7 +23,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
 
     def detached(frame: DataFrame) -> DataFrame:
-        return frame.withColumns({key: F.col(key) + 0 for key in keys})
+        return frame.withColumns({key: F.col(key).bitwiseXOR(0) for key in keys})
 
     return detached(detached(rows).join(detached(table), keys, how))
 

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts lineage, outlives any executor, and gives the optimizer its true size.
-Each process works in a folder of its own making, and never removes anything outside it.
+Each process works in a folder of its own, and removes only paths that it has made up itself.
 """
 
 import tempfile
@@ -19,8 +19,8 @@ from citelapse.sources.tables import write_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"citelapse-{uuid.uuid4().hex}"
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_scope: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,43 +37,42 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in this process's workspace that does not exist yet."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{_OWN_FOLDER}/{name}-{uuid.uuid4().hex}"
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, and return them as a table of the workspace."""
     path = scratch_path(rows.sparkSession, "table")
     table = write_table(rows, path)
-    _written[table] = path
-    if (in_scope := _scope.get()) is not None:
-        in_scope.append(path)
+    _table_paths[table] = path
     return table
 
 
+def release(table: DataFrame) -> None:
+    """Free the space of a table that ``materialize`` returned. Other DataFrames are left alone."""
+    if table in _table_paths:
+        _remove(table.sparkSession, _table_paths.pop(table))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Free the space of all tables that this thread materializes in a block, once it ends."""
+    """Free all that this thread puts into the workspace during a block, once the block ends.
+
+    Results read from such tables, so save them elsewhere before it does.
+    """
     paths = []
-    token = _scope.set(paths)
+    token = _temporary_paths.set(paths)
     try:
         yield
     finally:
-        _scope.reset(token)
+        _temporary_paths.reset(token)
         for path in paths:
             _remove(spark, path)
 
 
-def release(table: DataFrame) -> None:
-    """Free the space of a table that ``materialize`` returned. Other DataFrames are left alone."""
-    if table in _written:
-        _remove(table.sparkSession, _written.pop(table))
-
-
-def clear_workspace(spark: SparkSession) -> None:
-    """Remove this process's workspace. Results that were not saved elsewhere are gone after it."""
-    _remove(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
-
-
 def _remove(spark: SparkSession, own_path: str) -> None:
     file_system, location = resolve(spark, own_path)
     file_system.delete(location, True)

@@ -4,3 +4,5 @@ They fix the parameters of the operators and jobs at their usual values. Those t
 workspace. Where plain SQL can state a result, a constant ``<QUERY>_SQL`` stands next to the query;
 the tests run it on DuckDB and compare.
 """
+
+HELPER_MODULES = ("inputs", "sql_parts")
