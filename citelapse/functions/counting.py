@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def pairs_among(n: Column) -> Column:
-    """``n * (n - 1) / 2``, exact whenever the result fits 64 bits: the even factor is halved first."""
+    """``n * (n - 1) / 2``, exact if the result fits 64 bits: the even factor is halved first."""
     return F.when(n % 2 == 0, F.shiftright(n, 1) * (n - 1)).otherwise(n * F.shiftright(n, 1))
 
 

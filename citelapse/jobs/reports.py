@@ -1,6 +1,7 @@
 """From a citation file and a date file to yearly reports in headerless CSV.
 
 Every job fails before it computes anything if its output exists, unless ``overwrite`` is set.
+Overwriting replaces the folders that the job writes; those of other years stay.
 """
 
 from collections.abc import Sequence
@@ -94,7 +95,7 @@ def run_distinct_hop_plot(
     max_hops: int = DEFAULT_MAX_HOPS,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write ``year, g1, g2, ...`` with every pair counted once; ``<output>/<year>`` gets one row."""
+    """Write ``year, g1, g2, ...`` counting each pair once; ``<output>/<year>`` gets one row."""
     require_absent(spark, output, unless=overwrite)
     plot = materialize(_plot_of_files(spark, citations, dates, years, max_hops, "pairs"))
     csv.write_by_year(plot, output, years, overwrite)
@@ -110,7 +111,7 @@ def run_hop_plot_range(
     max_hops: int = DEFAULT_MAX_HOPS,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write the rows of ``run_hop_plot`` for some years, once, as one folder of any number of files."""
+    """Write the rows of ``run_hop_plot`` for some years, once at the end, as one folder."""
     require_absent(spark, output, unless=overwrite)
     plot = _plot_of_files(spark, citations, dates, years, max_hops)
     csv.write_csv(plot, output, overwrite)

@@ -41,10 +41,11 @@ def _records(graph: CitationGraph, years: list[int]) -> DataFrame:
         "n_cited": ~cited & (years_ago >= 0),
         "n_later_citers": cited & (years_ago < 0),
     }
+    totals = {name: F.sum(F.when(counts, F.col("count"))) for name, counts in counted.items()}
     return (
         in_each_year(graph.papers.join(tallies, "node_id", "left"), "first_year", years)
         .groupBy("node_id", "first_year", "year")
-        .agg(*(or_zero(F.sum(F.when(counted[name], F.col("count")))).alias(name) for name in counted))
+        .agg(*(or_zero(total).alias(name) for name, total in totals.items()))
     )
 
 

@@ -30,8 +30,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column)
     constant = _constant_label(examples, label)
     if constant is not None:
         return F.lit(constant)
-    margin = _fit(LogisticRegression(regParam=RIDGE, maxIter=30, tol=1e-5), examples, features, label)
-    return 1 / (1 + F.exp(-margin))
+    estimator = LogisticRegression(regParam=RIDGE, maxIter=30, tol=1e-5)
+    return 1 / (1 + F.exp(-_fit(estimator, examples, features, label)))
 
 
 def _constant_label(examples: DataFrame, label: Column) -> float | None:
@@ -44,6 +44,7 @@ def _fit(
     estimator: Estimator, examples: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
     vector = array_to_vector(F.array(*features).cast("array<double>"))
-    model = estimator.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
+    model = estimator.fit(examples.select(vector, label.cast("double")).toDF("features", "label"))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * feature for weight, feature in zip(weights, features))
     return sum(terms, F.lit(model.intercept))

@@ -15,7 +15,7 @@ def impute_publication_years(graph: CitationGraph) -> DataFrame:
     """``(node_id, n_neighbours, estimated_year)`` for each undated id with a dated neighbour.
 
     A paper comes shortly after the latest paper it cites and shortly before the earliest that cites
-    it. How shortly is learned from the dated papers, whose own years are hidden from their features.
+    it. How shortly is learned from the dated papers, each judged by its neighbours alone.
     """
     quartiles = graph.papers.approxQuantile("first_year", [0.25, 0.5, 0.75], 0.001)
     lower, median, upper = quartiles or (0.0, 0.0, 0.0)
@@ -59,7 +59,7 @@ def _neighbour_years(graph: CitationGraph, earliest: float, latest: float) -> Da
 
 
 def _features(median: float) -> list[Column]:
-    """A separate line for papers that cite and are cited, that only cite, and that are only cited."""
+    """Separate fits for papers that cite and are cited, only cite, or are only cited."""
 
     def side(count: str, *years: str) -> list[Column]:
         return [F.log1p(count), *(F.col(name) - median for name in years)]
@@ -67,7 +67,11 @@ def _features(median: float) -> list[Column]:
     before = side("n_cited", "latest_cited", "mean_cited")
     after = side("n_citing", "earliest_citing", "mean_citing")
     cites, is_cited = F.col("n_cited") > 0, F.col("n_citing") > 0
-    cases = [(cites & is_cited, before + after), (cites & ~is_cited, before), (~cites & is_cited, after)]
+    cases = [
+        (cites & is_cited, before + after),
+        (cites & ~is_cited, before),
+        (~cites & is_cited, after),
+    ]
     return [
         F.when(applies, feature).otherwise(0.0)
         for applies, features in cases

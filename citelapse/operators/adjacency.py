@@ -15,26 +15,36 @@ from pyspark.sql import functions as F
 from citelapse.plans.settings import may_broadcast, partitions_for, session_settings
 from citelapse.plans.skew import HOT_KEY_ROWS, HotKeys
 from citelapse.plans.workspace import materialize, release
+from citelapse.plans.years import union_all
 
 STEPS_PER_TABLE = 6
 
-Combine = Callable[[DataFrame], DataFrame]
+# For chains of equal steps whose partitions are sized, and whose hubs are salted, beforehand.
+CHAIN_SETTINGS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.constraintPropagation.enabled": False,
+    # With these two, all steps share one small compiled class.
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": False,
+}
 
+# Turns what ``Adjacency.send`` delivers into the next state.
+Combine = Callable[[DataFrame], DataFrame]
 
-def kept(column: Column | str) -> Column:
-    """In the ``groupBy`` of a step: the value that the node itself had, or null if it is new."""
-    return F.max(F.when(F.col("own"), F.col(column) if isinstance(column, str) else column))
 
+def gather(*by: str, heed: Column | None = None, **state: Column) -> Combine:
+    """The usual ``Combine``: per receiving node and ``by``, the aggregates named in ``state``.
 
-def received(column: Column | str) -> Column:
-    """In a step: a value where it comes from a neighbour, and null in the node's own row."""
-    return F.when(~F.col("own"), F.col(column) if isinstance(column, str) else column)
+    Rows from neighbours count only where ``heed`` holds. The node's own row always does.
+    """
+    aggregates = [value.alias(name) for name, value in state.items()]
+    counted = F.lit(True) if heed is None else F.col("own") | heed
+    return lambda sent: sent.where(counted).groupBy(*by, "node").agg(*aggregates)
 
 
-def _arc(tail: str, head: str, degree: int) -> Column:
-    return F.struct(
-        F.col(tail).alias("node"), F.col(head).alias("neighbour"), F.lit(degree).alias("degree")
-    )
+def kept(name: str) -> Column:
+    """An aggregate: the value that the node itself had, or null if it is new to the state."""
+    return F.expr(f"max(if(own, {name}, NULL))")
 
 
 @dataclass(eq=False)
@@ -57,26 +67,32 @@ class Adjacency:
         cls, links: DataFrame, *attributes: str, within: Sequence[str] = ()
     ) -> "Adjacency":
         """Arcs both ways for the links ``(a, b)``. Repeated links keep their least attributes."""
-        arcs = [_arc("a", "b", 0), _arc("b", "a", 0), _arc("a", "a", 1), _arc("b", "b", 1)]
+        arcs = [("a", "b", 0), ("b", "a", 0), ("a", "a", 1), ("b", "b", 1)]
         return cls._store(links, arcs, attributes, within)
 
     @classmethod
     def directed(cls, edges: DataFrame, tail: str, head: str, *attributes: str) -> "Adjacency":
         """Arcs from ``tail`` to ``head``; ``degree`` counts the rows that leave a node."""
-        arcs = [_arc(tail, head, 0), _arc(tail, tail, 1), _arc(head, head, 0)]
+        arcs = [(tail, head, 0), (tail, tail, 1), (head, head, 0)]
         return cls._store(edges, arcs, attributes, ())
 
     @classmethod
     def _store(
-        cls, rows: DataFrame, per_row: list[Column], attributes: Sequence[str], within: Sequence[str]
+        cls,
+        rows: DataFrame,
+        arcs_per_row: list[tuple[str, str, int]],
+        attributes: Sequence[str],
+        within: Sequence[str],
     ) -> "Adjacency":
+        values = ", ".join(f"{tail}, {head}, {degree}" for tail, head, degree in arcs_per_row)
+        stacked = f"stack({len(arcs_per_row)}, {values}) AS (node, neighbour, degree)"
         arcs = materialize(
-            rows.select(F.inline(F.array(*per_row)), *within, *attributes)
+            rows.selectExpr(stacked, *within, *attributes)
             .groupBy(*within, "node", "neighbour")
             .agg(F.sum("degree").alias("degree"), *(F.min(name).alias(name) for name in attributes))
         )
-        loops = F.count_if(F.col("node") == F.col("neighbour"))
-        n_arcs, n_nodes, top_degree = arcs.agg(F.count("*"), loops, F.max("degree")).first()
+        figures = arcs.selectExpr("count(*)", "count_if(node = neighbour)", "max(degree)")
+        n_arcs, n_nodes, top_degree = figures.first()
         has_hubs = n_arcs > 0 and top_degree >= HOT_KEY_ROWS
         hubs = HotKeys.find(arcs, "node", "degree") if has_hubs else HotKeys("node")
         return cls(arcs, n_arcs, n_nodes, hubs, within)
@@ -92,12 +108,12 @@ class Adjacency:
     @property
     def nodes(self) -> DataFrame:
         """One row per ``node``, with its ``degree`` and the least attributes among its arcs."""
-        return self.arcs.where(F.col("node") == F.col("neighbour")).drop("neighbour")
+        return self.arcs.where("node = neighbour").drop("neighbour")
 
     @property
     def links(self) -> DataFrame:
         """Each link of an undirected adjacency once, as ``a < b`` with its attributes."""
-        once = self.arcs.where(F.col("node") < F.col("neighbour")).drop("degree")
+        once = self.arcs.where("node < neighbour").drop("degree")
         return once.withColumnsRenamed({"node": "a", "neighbour": "b"})
 
     def isolating(self, nodes: Sequence[int]) -> "Adjacency":
@@ -110,57 +126,69 @@ class Adjacency:
     def send(self, rows: DataFrame) -> DataFrame:
         """Copy each row from its ``node`` to the neighbours of that node and to the node itself.
 
-        In the result ``node`` is the receiver, ``sender`` the node before, and ``own`` tells whether
-        they are the same. The attributes of the arc are added. Hubs are salted.
+        In the result ``node`` is the receiver, ``sender`` the node before, and ``own`` tells
+        whether they are the same. The attributes of the arc are added. Hubs are salted.
         """
-        return self._send(rows, self.hubs.split(self.arcs, "neighbour"))
+        return self._send_salted(rows, self.hubs.split(self.arcs, "neighbour"))
 
-    def explore(
-        self, seeds: DataFrame, search: Sequence[str], steps: Sequence[Combine]
-    ) -> list[DataFrame]:
-        """The state after each step of many independent searches, told apart by ``search``.
+    def explore(self, seeds: DataFrame, search: str, steps: Sequence[Combine]) -> DataFrame:
+        """The state after a few steps of many independent searches, told apart by ``search``.
 
         A graph that was counted small is broadcast and the searches are dealt out to the cores, so
         that no step shuffles. Any other graph is joined by shuffle, with a table between steps.
         """
         if not steps:
             raise ValueError("a search needs at least one hop")
-        local = may_broadcast(self._spark, self.n_arcs)
-        cores = self._spark.sparkContext.defaultParallelism
-        state = seeds.repartition(cores, *search) if local else seeds
-        states = []
-        for number, combine in enumerate(steps, start=1):
-            state = combine(self._send_locally(state) if local else self.send(state))
-            if not local and number < len(steps):
-                state = materialize(state)
-            states.append(state)
-        return states
+        if self._is_small:
+            state = self._dealt_out(seeds, search)
+            for combine in steps:
+                state = combine(self._send_broadcast(state))
+            return state
+        state = steps[0](self.send(seeds))
+        for combine in steps[1:]:
+            state = combine(self.send(materialize(state)))
+        return state
+
+    def explore_levels(
+        self, seeds: DataFrame, search: str, combine: Combine, max_hops: int
+    ) -> DataFrame:
+        """Like ``explore``, but the states after every step; ``combine`` groups by ``hops`` too."""
+        if max_hops < 1:
+            raise ValueError("a search needs at least one hop")
+        state = seeds.withColumn("hops", F.lit(1))
+        if self._is_small:
+            # One plan for all levels: each step moves a copy of the latest and carries the rest.
+            state = combine(self._send_broadcast(self._dealt_out(state, search)))
+            for hops in range(2, max_hops + 1):
+                copies = F.expr(f"explode(if(hops = {hops - 1}, array(hops, {hops}), array(hops)))")
+                sent = self._send_broadcast(state.withColumn("hops", copies))
+                state = combine(sent.where(f"own OR hops = {hops}"))
+            return state
+        levels = []
+        for hops in range(2, max_hops + 1):
+            levels.append(materialize(combine(self.send(state))))
+            state = levels[-1].withColumn("hops", F.lit(hops))
+        return union_all([*levels, combine(self.send(state))])
 
     def advance(
         self,
         state: DataFrame,
         combine: Combine,
         steps: int = STEPS_PER_TABLE,
-        search: Sequence[str] = (),
+        search: str | None = None,
     ) -> DataFrame:
         """Run several steps as one job and store the state after them.
 
-        The arcs stay cached where they are, partitioned and sorted, and only the state moves. Since
-        partitions are sized and hubs salted beforehand, re-planning between the steps is off.
-        Naming the ``search`` columns of many independent searches allows what ``explore`` does.
+        The arcs stay cached where they are, partitioned and sorted, and only the state moves.
+        Naming the ``search`` column of many independent searches allows what ``explore`` does.
         """
-        settings = {
-            "spark.sql.adaptive.enabled": False,
-            "spark.sql.shuffle.partitions": self._partitions,
-            "spark.sql.constraintPropagation.enabled": False,
-            # Equal steps then share one compiled class.
-            "spark.sql.codegen.useIdInClassName": False,
-        }
+        settings = CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": self._partitions}
         with session_settings(self._spark, settings):
-            if search and may_broadcast(self._spark, self.n_arcs):
-                return materialize(self.explore(state, search, [combine] * steps)[-1])
+            if search and self._is_small:
+                return materialize(self.explore(state, search, [combine] * steps))
+            arcs = self._pinned.hint("merge")
             for _ in range(steps):
-                sent = self._send(state, self._pinned.hint("merge"))
+                sent = self._send_salted(state, arcs)
                 if not self.hubs.values:
                     # No node receives much, so one shuffle serves the aggregate and the next join.
                     sent = sent.repartition(self._partitions, "node", *self.within)
@@ -179,6 +207,10 @@ class Adjacency:
     def _spark(self) -> SparkSession:
         return self.arcs.sparkSession
 
+    @property
+    def _is_small(self) -> bool:
+        return may_broadcast(self._spark, self.n_arcs)
+
     @cached_property
     def _partitions(self) -> int:
         return partitions_for(self._spark, self.n_arcs)
@@ -189,16 +221,18 @@ class Adjacency:
         arcs = self.hubs.split(self.arcs, "neighbour")
         return arcs.repartition(self._partitions, *keys).sortWithinPartitions(*keys).persist()
 
-    def _send(self, rows: DataFrame, salted_arcs: DataFrame) -> DataFrame:
+    def _dealt_out(self, seeds: DataFrame, search: str) -> DataFrame:
+        return seeds.repartition(self._spark.sparkContext.defaultParallelism, search)
+
+    def _send_salted(self, rows: DataFrame, salted_arcs: DataFrame) -> DataFrame:
         keys = [*self.hubs.join_keys, *self.within]
-        return _delivered(self.hubs.repeat(rows).join(salted_arcs, keys))
+        return _delivered(self.hubs.repeat(rows).join(salted_arcs, keys), self.hubs.join_keys)
 
-    def _send_locally(self, rows: DataFrame) -> DataFrame:
-        return _delivered(rows.join(F.broadcast(self.arcs), ["node", *self.within]))
+    def _send_broadcast(self, rows: DataFrame) -> DataFrame:
+        return _delivered(rows.join(F.broadcast(self.arcs), ["node", *self.within]), ["node"])
 
 
-def _delivered(joined: DataFrame) -> DataFrame:
-    payload = [name for name in joined.columns if name not in ("node", "neighbour", "salt")]
-    return joined.selectExpr(
-        "neighbour AS node", "node AS sender", "node = neighbour AS own", *payload
-    )
+def _delivered(joined: DataFrame, join_keys: list[str]) -> DataFrame:
+    payload = f"* EXCEPT (neighbour, {', '.join(join_keys)})"
+    roles = ["neighbour AS node", "node AS sender", "node = neighbour AS own"]
+    return joined.selectExpr(*roles, payload)

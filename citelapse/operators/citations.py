@@ -93,11 +93,12 @@ def approx_distinct_growth(graph: CitationGraph, years: Sequence[int] = DEFAULT_
         .groupBy(F.greatest("src_year", F.lit(min(years))).alias("since_year"))
         .agg(*(F.hll_sketch_agg(counted[name], SKETCH_PRECISION).alias(name) for name in counted))
     )
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
     all_years = year_rows(sketches.sparkSession, years)
     return (
         union_all([in_each_year(sketches, "since_year", years), all_years])
         .groupBy("year")
-        .agg(*(or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name) for name in counted))
+        .agg(*(or_zero(estimate).alias(name) for name, estimate in estimates.items()))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelapse.functions.counting import or_zero, pairs_among
-from citelapse.operators.adjacency import Adjacency
+from citelapse.operators.adjacency import Adjacency, gather
 from citelapse.operators.graph import CitationGraph
 from citelapse.plans.skew import lookup
 from citelapse.plans.workspace import materialize
@@ -37,12 +37,10 @@ def components_of(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     passes = []
     for seed in count():
         with Adjacency.undirected(links, within=within) as adjacency:
-            labels = _adopt_nearby(adjacency, seed)
-        passes.append(labels)
-        crossing = contract(adjacency.links, labels, within).where(F.col("a") != F.col("b"))
-        links = materialize(crossing)
-        if links.isEmpty():
-            break
+            if passes and adjacency.n_arcs == 0:
+                break
+            passes.append(_adopt_nearby(adjacency, seed))
+        links = contract(adjacency.links, passes[-1], within).where("a != b")
 
     labels = passes.pop()
     for finer in reversed(passes):
@@ -58,10 +56,9 @@ def components_of(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def _adopt_nearby(adjacency: Adjacency, seed: int) -> DataFrame:
-    keys = [*adjacency.within, "node"]
-    first = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
-    start = adjacency.nodes.select(*keys, F.col("node").alias("label"))
-    return adjacency.advance(start, lambda sent: sent.groupBy(keys).agg(first), HOPS_PER_PASS)
+    first = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
+    start = adjacency.nodes.selectExpr(*adjacency.within, "node", "node AS label")
+    return adjacency.advance(start, gather(*adjacency.within, label=first), HOPS_PER_PASS)
 
 
 def yearly_components(links: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -83,13 +83,15 @@ def pairs_by_distance(
     totals = []
     for batch in batched(sorted(set(years)), YEARS_PER_SEARCH):
         views = [F.col("since_year") <= year for year in batch]
-        ordered_pairs = F.sum("n") - adjacency.n_nodes
-        n_within = ordered_pairs if directed else F.shiftright(ordered_pairs, 1)
+        sums = (F.sum(name).alias(name) for name in reach.view_columns(views))
+        per_hops = count_within(adjacency, views, max_hops).groupBy("hops").agg(*sums)
+        ordered_pairs = F.col("n") - adjacency.n_nodes
         totals.append(
-            count_within(adjacency, views, max_hops)
-            .groupBy("view", "hops")
-            .agg(n_within.alias("n_within"))
-            .withColumn("year", F.get(F.lit(list(batch)), F.col("view")))
+            reach.per_view(per_hops, views, "n").select(
+                F.get(F.lit(list(batch)), F.col("view")).alias("year"),
+                "hops",
+                (ordered_pairs if directed else F.shiftright(ordered_pairs, 1)).alias("n_within"),
+            )
         )
     return exact_distances(union_all(totals), years, max_hops)
 
@@ -115,7 +117,7 @@ def citation_rows(links: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def cumulative_hops(distances: DataFrame, max_hops: int) -> DataFrame:
-    """Pivot ``(year, hops, n_pairs)`` at exact distances into ``(year, g1, g2, ...)`` within them."""
+    """Pivot ``(year, hops, n_pairs)`` at exact distances into the totals ``(year, g1, ...)``."""
     return distances.groupBy("year").agg(
         *(
             or_zero(F.sum(F.when(F.col("hops") <= hops, F.col("n_pairs")))).alias(name)
@@ -127,7 +129,7 @@ def cumulative_hops(distances: DataFrame, max_hops: int) -> DataFrame:
 def distance_histogram(
     graph: CitationGraph, years: Sequence[int] = DEFAULT_YEARS, max_hops: int = DEFAULT_MAX_HOPS
 ) -> DataFrame:
-    """``(year, hops, n_pairs, n_remaining)``: pairs at each distance, and pairs still farther apart.
+    """``(year, hops, n_pairs, n_remaining)``: the pairs at each distance, and those beyond it.
 
     The remaining pairs follow from the number of papers; they are never listed.
     """
@@ -180,7 +182,7 @@ def paper_reach(graph: CitationGraph, max_hops: int = DEFAULT_MAX_HOPS) -> DataF
     """``(node_id, r1, r2, ...)``: how many other papers lie within each number of hops."""
     names = hop_columns(max_hops, "r")
     counts = hub_reach.count_within(Adjacency.undirected(graph.links), [F.lit(True)], max_hops)
-    rows = union_all([counts.withColumnRenamed("node", "node_id"), graph.papers.select("node_id")])
+    rows = union_all([counts.toDF("node_id", "hops", "n"), graph.papers.select("node_id")])
     return rows.groupBy("node_id").agg(
         *(
             or_zero(F.sum(F.when(F.col("hops") == hops, F.col("n"))) - 1).alias(name)

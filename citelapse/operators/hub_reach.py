@@ -35,10 +35,10 @@ def count_within(
     rest = adjacency.isolating(hubs)
     seats = reach.seat_by_neighbourhood(rest, sources)
     seated = materialize(seats.join(profiles, "node"))
-    around = reach.masks_within(rest, seats, views, max_hops)
-    return _through_hubs(profiles, seated, layout).unionByName(
-        _around_hubs(around, profiles, seated, layout)
-    )
+    around = _around_hubs(_masks(rest, seats, views, max_hops), profiles, seated, layout)
+    counts = around.unionByName(_through_hubs(profiles, seated, layout))
+    names = enumerate(reach.view_columns(views))
+    return counts.selectExpr("node", "hops", *(f"if(view = {at}, n, 0) AS {v}" for at, v in names))
 
 
 def dominant_hubs(adjacency: Adjacency, max_hops: int) -> list[int]:
@@ -54,7 +54,7 @@ def dominant_hubs(adjacency: Adjacency, max_hops: int) -> list[int]:
 
 
 class _ProfileLayout:
-    """A profile is one word. For each ``j`` from 0 on, it lists the hubs at most ``j`` hops away."""
+    """A profile is one word. For each ``j`` from 0 on, it lists the hubs within ``j`` hops."""
 
     def __init__(self, n_hubs: int, max_hops: int):
         self.n_hubs = n_hubs
@@ -67,15 +67,19 @@ class _ProfileLayout:
 
     def partners(self, profile: Column, hops: Column) -> Column:
         """The entries of which a second profile needs one for a path of ``hops`` through a hub."""
-        all_hubs = (1 << self.n_hubs) - 1
         return union_of(
-            F.when(
-                hops >= spent,
-                self.entry(F.shiftright(profile, spent * self.n_hubs).bitwiseAND(all_hubs), hops - spent),
-            ).otherwise(0)
+            F.when(hops >= spent, self.entry(self._hubs(profile, spent), hops - spent)).otherwise(0)
             for spent in range(self.max_hops + 1)
         )
 
+    def _hubs(self, profile: Column, hops: int) -> Column:
+        return F.shiftright(profile, hops * self.n_hubs).bitwiseAND((1 << self.n_hubs) - 1)
+
+
+def _masks(adjacency: Adjacency, seats: DataFrame, views: reach.Views, max_hops: int) -> DataFrame:
+    masks = reach.masks_within(adjacency, seats, views, max_hops)
+    return reach.per_view(masks, views, "mask").where("mask != 0")
+
 
 def _profiles(
     adjacency: Adjacency, hubs: list[int], views: reach.Views, layout: _ProfileLayout
@@ -91,7 +95,7 @@ def _profiles(
         F.explode(F.lit(list(range(len(views))))).alias("view"),
         only_bit(F.col("bit")).alias("mask"),
     )
-    near_hubs = reach.masks_within(adjacency, seats, views, layout.max_hops).drop("block")
+    near_hubs = _masks(adjacency, seats, views, layout.max_hops).drop("block")
     return (
         at_hubs.unionByName(near_hubs)
         .groupBy("node", "view")

@@ -9,13 +9,13 @@ passed on, no total is short by more than the fraction ``e``. That is the stoppi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelapse.operators.adjacency import Adjacency, kept
+from citelapse.operators.adjacency import Adjacency, gather, kept
 from citelapse.operators.graph import distinct_citations
 from citelapse.operators.snapshots import endpoint_nodes
 from citelapse.plans.workspace import materialize
 from citelapse.plans.years import union_all
 
-STEPS_PER_CHECK = 12
+STEPS_PER_CHECK = 11
 
 
 def paper_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 8e-4) -> DataFrame:
@@ -25,15 +25,12 @@ def paper_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 8e-4)
 
     share = F.when(~F.col("own"), damping * F.col("pending") / F.col("n_cited"))
     inflow = F.coalesce(F.sum(share), F.lit(0.0))
-    next_state = [
-        inflow.alias("pending"),
-        (kept("total") + inflow).alias("total"),
-        kept("n_cited").alias("n_cited"),
-    ]
-
-    def pass_on(sent: DataFrame) -> DataFrame:
-        return sent.where(F.col("own") | (F.col("pending") > 0)).groupBy("node").agg(*next_state)
-
+    pass_on = gather(
+        heed=F.col("pending") > 0,
+        pending=inflow,
+        total=kept("total") + inflow,
+        n_cited=kept("n_cited"),
+    )
     totals = [endpoint_nodes(edges).dropna().selectExpr("node_id AS node", "1D AS total")]
     with Adjacency.directed(distinct_citations(edges), "src", "dst") as adjacency:
         state = adjacency.nodes.selectExpr("node", "1D AS pending", "degree AS n_cited")

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelapse.functions.bitsets import WORD_BITS, only_bit
-from citelapse.operators.adjacency import Adjacency, kept
+from citelapse.operators.adjacency import Adjacency, gather, kept
 from citelapse.plans.workspace import materialize
-from citelapse.plans.years import union_all
 
 # For each view, the condition under which an arc belongs to it.
 Views = Sequence[Column]
@@ -40,44 +39,45 @@ def seat_by_neighbourhood(adjacency: Adjacency, sources: DataFrame | None = None
     """
     tie = F.pmod(F.xxhash64("node"), F.lit(1 << _TIE_BITS))
     weights = adjacency.nodes.select("node", (F.shiftleft("degree", _TIE_BITS) + tie).alias("near"))
-    near = adjacency.send(weights).groupBy("node").agg(F.max("near").alias("near"))
-    anchors = (
-        adjacency.send(near)
-        .groupBy("node")
-        .agg(F.max("near").alias("far"), kept("near").alias("near"))
-    )
+    near = gather(near=F.max("near"))(adjacency.send(weights))
+    anchors = gather(far=F.max("near"), near=kept("near"))(adjacency.send(near))
     if sources is not None:
         anchors = anchors.join(sources, "node", "left_semi")
     return seat_in_blocks(anchors, "far", "near")
 
 
+def view_columns(views: Views) -> list[str]:
+    """The names of the columns that hold one value per view."""
+    return [f"view_{position}" for position in range(len(views))]
+
+
+def per_view(rows: DataFrame, views: Views, value: str) -> DataFrame:
+    """Unpivot the ``view_columns`` into ``value``, and ``view``, a position in ``views``."""
+    names = view_columns(views)
+    return rows.select("*", F.posexplode(F.array(*names)).alias("view", value)).drop(*names)
+
+
 def masks_within(adjacency: Adjacency, seats: DataFrame, views: Views, max_hops: int) -> DataFrame:
-    """``(node, block, hops, view, mask)``: the seated nodes at most ``hops`` (1 or more) away.
+    """``(block, hops, node, *view_columns)``: the seated nodes at most ``hops`` (1 or more) away.
 
-    ``view`` is a position in ``views``. A seated node is in its own masks, in every view.
+    A seated node is in its own masks, in every view.
     """
-    names = [f"mask_{position}" for position in range(len(views))]
-    merged = [
-        F.bit_or(F.when(F.col("own") | in_view, F.col(name)).otherwise(0)).alias(name)
+    names, own, own_bit = view_columns(views), F.col("own"), only_bit(F.col("bit"))
+    merged = {
+        name: F.bit_or(F.when(own | in_view, F.col(name)).otherwise(0))
         for name, in_view in zip(names, views)
-    ]
-    own_bit = only_bit(F.col("bit"))
+    }
     seeds = seats.select("node", "block", *(own_bit.alias(name) for name in names))
-    steps = [lambda sent: sent.groupBy("node", "block").agg(*merged)] * max_hops
-    levels = union_all(
-        level.withColumn("hops", F.lit(hops))
-        for hops, level in enumerate(adjacency.explore(seeds, ["block"], steps), start=1)
-    )
-    per_view = F.posexplode(F.array(*names)).alias("view", "mask")
-    return levels.select("node", "block", "hops", per_view).where(F.col("mask") != 0)
+    return adjacency.explore_levels(seeds, "block", gather("block", "hops", **merged), max_hops)
 
 
 def count_within(
     adjacency: Adjacency, views: Views, max_hops: int, sources: DataFrame | None = None
 ) -> DataFrame:
-    """Rows ``(node, hops, view, n)`` whose ``n`` add up to the sources within ``hops`` of a node.
+    """Rows ``(node, hops, *view_columns)`` that add up to the sources within ``hops`` of a node.
 
     ``sources`` defaults to all nodes. A source counts itself, in every view.
     """
     masks = masks_within(adjacency, seat_by_neighbourhood(adjacency, sources), views, max_hops)
-    return masks.select("node", "hops", "view", F.bit_count("mask").alias("n"))
+    counts = (f"bit_count({name}) AS {name}" for name in view_columns(views))
+    return masks.selectExpr("node", "hops", *counts)

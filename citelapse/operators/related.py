@@ -23,7 +23,7 @@ def shared_reference_pairs(graph: CitationGraph) -> DataFrame:
 
 
 def overlapping_pairs(memberships: DataFrame) -> DataFrame:
-    """The items ``a < b`` that two or more holders have in common, from distinct ``(holder, item)``.
+    """The items ``a < b`` that share two or more holders, from distinct ``(holder, item)``.
 
     Returns ``(a, b, n_shared, a_size, b_size)``, where a size is an item's number of holders.
 

@@ -29,7 +29,7 @@ def requested_pair_distances(
     answers = _search(graph, requests, max_hops, with_paths=False).drop("path").distinct()
     rows = graph.with_years(requests, "node_a", "node_b", how="left")
     a, b, year = map(F.col, QUESTION)
-    present = F.coalesce((F.col("node_a_year") <= year) & (F.col("node_b_year") <= year), F.lit(False))
+    present = F.expr("(node_a_year <= as_of_year AND node_b_year <= as_of_year) IS TRUE")
     hops = F.when(present & (a == b), 0).otherwise(F.col("hops"))
     status = (
         F.when(a.isNull() | b.isNull() | year.isNull(), "invalid")
@@ -45,17 +45,19 @@ def requested_pair_distances(
 def requested_pair_paths(
     graph: CitationGraph, requests: DataFrame, max_hops: int = DEFAULT_MAX_HOPS
 ) -> DataFrame:
-    """``(request_id, path, hops)``: every shortest path of 1 to ``max_hops`` links, as ``1>5>2``."""
+    """``(request_id, path, hops)``: each shortest path within ``max_hops``, such as ``1>5>2``."""
     paths = _search(graph, requests, max_hops, with_paths=True)
     text = F.array_join(F.col("path").cast("array<string>"), ">")
     return lookup(requests, paths, QUESTION).select("request_id", text.alias("path"), "hops")
 
 
-def _search(graph: CitationGraph, requests: DataFrame, max_hops: int, with_paths: bool) -> DataFrame:
+def _search(
+    graph: CitationGraph, requests: DataFrame, max_hops: int, with_paths: bool
+) -> DataFrame:
     """``(*QUESTION, path, hops)`` for each meeting of the two searches of a question.
 
-    The state is one row per *tip*: ``side`` 0 or 1, its ``node``, the ``trail`` that led there (kept
-    empty unless paths are wanted) and the ``fanout`` of moving on.
+    The state is one row per *tip*: ``side`` 0 or 1, its ``node``, the ``trail`` that led there
+    (kept empty unless paths are wanted) and the ``fanout`` of moving on.
     """
     adjacency = Adjacency.undirected(graph.links, "since_year")
     fanouts = adjacency.nodes.select("node", F.col("degree").alias("fanout"))

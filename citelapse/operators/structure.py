@@ -29,7 +29,7 @@ def density_by_year(graph: CitationGraph, years: Sequence[int] = DEFAULT_YEARS)
 def degree_distribution_by_year(
     graph: CitationGraph, years: Sequence[int] = DEFAULT_YEARS
 ) -> DataFrame:
-    """``(year, direction, degree, n_papers)`` for citers (``in``), cited (``out``) and ``either``."""
+    """``(year, direction, degree, n_papers)`` counting citers, cited papers, or either."""
 
     def end(node: str, cited: str, citing: str) -> Column:
         flags = zip((F.col(cited), F.col(citing), F.lit(True)), DIRECTIONS)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citelapse.operators.adjacency import Adjacency, kept
+from citelapse.operators.adjacency import Adjacency, gather, kept
 from citelapse.operators.graph import CitationGraph, distinct_citations
 from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS
 from citelapse.operators.pairs import node_pairs
@@ -31,7 +31,7 @@ def watchlist_neighbourhoods(
 
 
 def watchlist_hop_plots(graph: CitationGraph, watchlist: DataFrame, year: int) -> DataFrame:
-    """``(watched_id, hops, n_papers, n_within)``: papers at and within each distance, to the end."""
+    """``(watched_id, hops, n_papers, n_within)``: the papers at and within every distance."""
     snapshot = graph.as_of(year)
     seats = seat_in_blocks(watched_papers(snapshot, watchlist))
     with Adjacency.undirected(snapshot.links, "since_year") as adjacency:
@@ -63,18 +63,12 @@ def watchlist_pairs(graph: CitationGraph, watchlist: DataFrame, year: int) -> Da
 
 def nearest_watched_paper(graph: CitationGraph, watchlist: DataFrame) -> DataFrame:
     """``(node_id, watched_id, hops)``: each paper's nearest watched paper, the least id on ties."""
-
-    def claim(sent: DataFrame) -> DataFrame:
-        return (
-            sent.where(F.col("own") | F.col("changed"))
-            .groupBy("node")
-            .agg(
-                F.coalesce(kept("watched_id"), F.min("watched_id")).alias("watched_id"),
-                F.coalesce(kept("hops"), F.min("hops") + 1).alias("hops"),
-                kept("hops").isNull().alias("changed"),
-            )
-        )
-
+    claim = gather(
+        heed=F.col("changed"),
+        watched_id=F.coalesce(kept("watched_id"), F.min("watched_id")),
+        hops=F.coalesce(kept("hops"), F.min("hops") + 1),
+        changed=kept("hops").isNull(),
+    )
     watched = watched_papers(graph, watchlist).selectExpr("node", "node AS watched_id", "0 AS hops")
     with Adjacency.undirected(graph.links) as adjacency:
         claimed = adjacency.converge(watched.withColumn("changed", F.lit(True)), claim)
@@ -92,19 +86,14 @@ def watchlist_influence(
     A paper builds on a work from the first year in which a chain of citations leads from it to the
     work through papers of that year's snapshot. The work itself may be undated or unknown.
     """
-
-    def pass_on(sent: DataFrame) -> DataFrame:
-        onward = F.greatest("since_year", "src_year")
-        earliest = F.min(F.when(F.col("own"), F.col("since_year")).otherwise(onward))
-        return (
-            sent.where(F.col("own") | F.col("changed"))
-            .groupBy("watched_id", "node")
-            .agg(
-                earliest.alias("since_year"),
-                (~earliest.eqNullSafe(kept("since_year"))).alias("changed"),
-            )
-        )
-
+    onward = F.greatest("since_year", "src_year")
+    earliest = F.min(F.when(F.col("own"), F.col("since_year")).otherwise(onward))
+    pass_on = gather(
+        "watched_id",
+        heed=F.col("changed"),
+        since_year=earliest,
+        changed=~earliest.eqNullSafe(kept("since_year")),
+    )
     works = watchlist.selectExpr("node_id AS watched_id").dropna().distinct()
     citations = graph.as_of(max(years)).with_years(distinct_citations(graph.edges), "src")
     with Adjacency.directed(citations, "dst", "src", "src_year") as cited_by:

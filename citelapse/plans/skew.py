@@ -14,16 +14,17 @@ SALTS = 1024
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key, so that adaptive execution can split hot keys.
+    """Join ``rows`` to a table with few rows per key, in a shape that lets Spark split hot keys.
 
-    Spark splits a skewed join only if each side comes straight from a shuffle and nothing after
-    the join counts on its partitioning. An aggregate on the same key, before or after, silently
-    turns that off. Deriving the (numeric) key anew on every side keeps the join free-standing.
+    Adaptive execution splits a skewed join only if each side comes straight from a shuffle and
+    nothing after the join counts on its partitioning. An aggregate on the same key, before or
+    after, silently turns that off. Deriving the last key, which must be an integer, anew on every
+    side keeps the join free-standing.
     """
     keys = [on] if isinstance(on, str) else list(on)
 
     def detached(frame: DataFrame) -> DataFrame:
-        return frame.withColumns({key: F.col(key).bitwiseXOR(0) for key in keys})
+        return frame.withColumn(keys[-1], F.expr(f"{keys[-1]} ^ 0"))
 
     return detached(detached(rows).join(detached(table), keys, how))
 

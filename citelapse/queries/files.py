@@ -88,5 +88,5 @@ def _totals_in_folders(spark: SparkSession, data_dir: str, write: Callable) -> D
     output = scratch_path(spark, "growth")
     write(totals, output, DEFAULT_YEARS)
     folder = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("int")
-    rows = csv.read_csv(spark, [csv.year_folder(output, year) for year in DEFAULT_YEARS], totals.schema)
-    return rows.select(folder.alias("folder"), "*")
+    folders = [csv.year_folder(output, year) for year in DEFAULT_YEARS]
+    return csv.read_csv(spark, folders, totals.schema).select(folder.alias("folder"), "*")

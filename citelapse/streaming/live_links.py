@@ -49,14 +49,14 @@ def start_live_links(
                 ]
             )
             facts = union_all([stored_papers, versions.appended("dates"), new_dates])
-            judged = materialize(_with_dates(materialize(citations.select(CITATION).distinct()), facts))
+            undecided = materialize(citations.select(CITATION).distinct())
+            judged = materialize(_with_dates(undecided, facts))
             write("waiting", judged.where(F.col("since_year").isNull()).select(CITATION))
             write("live", judged.where(F.col("since_year").isNotNull()))
 
-    feeds = [
-        stream_feed(spark, citation_feed, "citation_feed").select(CITATION),
-        with_year(stream_feed(spark, date_feed, "date_feed")).select("node_id", "pub_year", "logged_at"),
-    ]
+    citation_events = stream_feed(spark, citation_feed, "citation_feed").select(CITATION)
+    date_events = with_year(stream_feed(spark, date_feed, "date_feed"))
+    feeds = [citation_events, date_events.select("node_id", "pub_year", "logged_at")]
     return start_updates(union_all(feeds), versions, match, trigger)
 
 

@@ -65,7 +65,8 @@ def start_trending_papers(
     counts = (
         stream_feed(spark, citation_feed, "citation_feed")
         .where(F.col("issued_at").isNotNull() & (F.col("src") != F.col("dst")))
-        .select(utc_week_start("issued_at").alias("week_start"), F.col("dst").alias("node_id"), "src")
+        .withColumn("week_start", utc_week_start("issued_at"))
+        .selectExpr("week_start", "dst AS node_id", "src")
         .dropDuplicates()
         .groupBy("week_start", "node_id")
         .agg(F.count("*").alias("n_citers"))

@@ -10,6 +10,8 @@ from citelapse.plans.workspace import CHECKPOINT_SETTING, temporary_tables
 
 pytest.register_assert_rewrite("tests.sql_check")
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         # On tiny inputs the time goes into compiling code and allocating pages.
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

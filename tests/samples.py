@@ -56,7 +56,8 @@ def messy(seed: int, n_papers: int = 50, n_citations: int = 75) -> Model:
     edges += edges[:5] + [(dst, src) for src, dst in edges[3:9]]
     edges += [(None, ids[5]), (ids[6], None), (None, None), (ids[7], ids[7]), (77, 77), (78, None)]
     dates = [(node, rng.randint(1991, 1996)) for node in ids[:-5] + ids[:8]]
-    dates += [(None, 1993), (ids[-1], None), (ids[-2], 2**31 - 1), (ids[9], 7), (99, 1994), dates[0]]
+    dates += [(None, 1993), (ids[-1], None), (ids[-2], 2**31 - 1), (ids[9], 7)]
+    dates += [(99, 1994), dates[0]]
     return Model(edges, dates)
 
 

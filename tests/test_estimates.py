@@ -74,7 +74,8 @@ def test_effective_diameter_is_exact_in_small_components(spark):
 
 
 def test_closeness(spark, small, small_data):
-    closeness, exact = by_key(estimates.approx_closeness(spark, small_data)), exact_closeness(small, 2002)
+    closeness = by_key(estimates.approx_closeness(spark, small_data))
+    exact = exact_closeness(small, 2002)
     assert closeness.keys() == exact.keys()
     close = sum(closeness[node] == pytest.approx(exact[node], rel=0.15) for node in exact)
     assert close >= 0.98 * len(exact)

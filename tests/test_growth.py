@@ -55,7 +55,8 @@ def test_the_series_of_a_messy_graph(spark):
     ],
 )
 def test_densification_is_null_where_no_line_fits(spark, model, fit):
-    [row] = in_order(growth.densification_exponent(model.edge_frame(spark), model.date_frame(spark)))
+    edges, dates = model.edge_frame(spark), model.date_frame(spark)
+    [row] = in_order(growth.densification_exponent(edges, dates))
     assert row == pytest.approx(fit)
 
 

@@ -86,7 +86,7 @@ def test_effective_diameter_of_the_pairs_within_four_hops(spark):
     assert figures[5] == figures[8] == (0, None, None)
     for year in MESSY_YEARS[2:]:
         distances = brute_force.distances(model.neighbours(year))
-        close = Counter(hops for row in distances.values() for hops in row.values() if 0 < hops <= 4)
+        close = Counter(d for row in distances.values() for d in row.values() if 0 < d <= 4)
         share = close.total() / (len(distances) * (len(distances) - 1))
         expected = (close.total() / 2, share, brute_force.effective_diameter(close))
         assert figures[year] == pytest.approx(expected)

@@ -78,7 +78,8 @@ def test_candidates_are_recent_pairs_two_hops_apart_whose_labels_stay_unseen(spa
         if near[a] & near[b] and b not in near[a] and not {a, b} <= old
     }
     late = Model(list(expected), []).edge_frame(spark)
-    assert by_key(predict_missing_citations(model.graph(spark).as_of(1996), late, 1993), 2) == expected
+    scored = predict_missing_citations(model.graph(spark).as_of(1996), late, 1993)
+    assert by_key(scored, 2) == expected
 
 
 def test_imputed_years_beat_the_best_single_year(spark, medium_data, feeds):
@@ -100,7 +101,7 @@ def test_every_undated_id_next_to_a_dated_paper_gets_a_plausible_year(spark, mod
     assert all(1975 <= year <= 2010 for _, year in imputed.values())
 
 
-def test_embeddings_are_similar_along_links_and_along_unseen_ones(spark, medium_data, stored, feeds):
+def test_embeddings_are_similar_along_known_and_unseen_links(spark, medium_data, stored, feeds):
     vectors, near = by_key(learning.paper_embeddings(spark, medium_data)), stored.neighbours(2002)
     baseline = np.square(np.mean(list(vectors.values()), axis=0)).sum()
     links = [(a, b) for a in near for b in near[a]]

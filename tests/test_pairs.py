@@ -31,8 +31,9 @@ def shortest_paths(neighbours, start, goal):
 def some_requests(model, n_requests, *favourites):
     rng = random.Random(0)
     ids = [*sorted(model.ids), None, 424242]
+    years = [1993, 1996, 2**31 - 1, 6, None]
     asked = [
-        (rng.choice(ids), rng.choice(favourites or ids), rng.choice([1993, 1996, 2**31 - 1, 6, None]))
+        (rng.choice(ids), rng.choice(favourites or ids), rng.choice(years))
         for _ in range(n_requests)
     ]
     asked += asked[:10] + [(node, node, 1994) for node in [*ids[:20], 99]]
@@ -41,7 +42,8 @@ def some_requests(model, n_requests, *favourites):
 
 def test_pair_distances_without_broadcasts(spark, no_broadcast):
     model = messy(1)
-    assert by_key(pairs.pair_distances(model.graph(spark).as_of(1995)), 2) == close_pairs(model, 1995)
+    listed = pairs.pair_distances(model.graph(spark).as_of(1995))
+    assert by_key(listed, 2) == close_pairs(model, 1995)
 
 
 def test_connection_years_and_distance_changes(spark):

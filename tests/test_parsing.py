@@ -68,7 +68,12 @@ def test_every_line_without_a_comment_mark_gives_a_row(spark, tmp_path):
 
 def test_dates_are_kept_as_written(spark):
     parsed = text.parse_dates(lines(spark, ["001\t 1993-13-45 \tx", "2\t", "3", "\t4\t1999"]))
-    assert in_order(parsed) == [(1, " 1993-13-45 ", 1993), (2, "", None), (3, None, None), (None, "4", 4)]
+    assert in_order(parsed) == [
+        (1, " 1993-13-45 ", 1993),
+        (2, "", None),
+        (3, None, None),
+        (None, "4", 4),
+    ]
 
 
 def test_pair_counts_are_exact_up_to_64_bits(spark):

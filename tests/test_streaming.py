@@ -118,7 +118,9 @@ def test_late_events_count_on_their_own_day(spark, landing):
 
 def test_a_work_can_rise_into_the_ranking_of_a_past_week(spark, landing):
     def run():
-        monitors.start_trending_papers(spark, landing.citations, landing.output, k=2).awaitTermination()
+        monitors.start_trending_papers(
+            spark, landing.citations, landing.output, k=2
+        ).awaitTermination()
         return by_key(monitors.read_trending_papers(spark, landing.output), 2)
 
     week, week_before = date(2003, 3, 3), date(2003, 2, 24)

@@ -37,7 +37,7 @@ def test_components_by_year(spark):
     assert by_key(components_by_year(model.graph(spark), MESSY_YEARS)) == expected
 
 
-# A star and a path of four papers each: the star has the least id, and so the smaller diameter wins.
+# A star and a path of four papers each: the star holds the least id, so its diameter counts.
 TIED = Model([(1, 2), (1, 3), (1, 9), (4, 5), (5, 6), (6, 7)], [(n, 1992) for n in range(1, 10)])
 
 # Every paper is as remote as every other, so that no bound clears one without a search from it.
@@ -95,7 +95,7 @@ LADDER = Model([(n, n ^ 1) for n in range(12)] + list(combinations(range(0, 12,
 @pytest.mark.parametrize("model", [messy(6), LADDER, chain(15, closed=True), chain(15), EMPTY])
 def test_citation_cycles(spark, model):
     reached = distances(model.all_dated().cited())
-    groups = {node: [other for other in reached[node] if node in reached[other]] for node in reached}
+    groups = {a: [b for b in reached[a] if a in reached[b]] for a in reached}
     assert by_key(citation_cycles(model.edge_frame(spark))) == {
         node: (min(group), len(group)) for node, group in groups.items() if len(group) > 1
     }

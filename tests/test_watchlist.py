@@ -68,9 +68,10 @@ def test_nearest_watched_paper(spark, model, n_watched):
     found = searches(model, watched)
     expected = {}
     for node in model.papers(YEAR):
-        offers = [(reached[node], source) for source, (reached, _) in found.items() if node in reached]
+        offers = [(hops[node], source) for source, (hops, _) in found.items() if node in hops]
         expected[node] = min(offers, default=(None, None))[::-1]
-    assert by_key(watchlist.nearest_watched_paper(model.graph(spark).as_of(YEAR), table)) == expected
+    nearest = watchlist.nearest_watched_paper(model.graph(spark).as_of(YEAR), table)
+    assert by_key(nearest) == expected
 
 
 def test_influence_also_of_undated_and_later_works(spark):
@@ -84,4 +85,5 @@ def test_influence_also_of_undated_and_later_works(spark):
                 citers[dst].add(src)
         for work in watched:
             expected[work, year] = (len(citers[work]), len(search(citers, work)[0]) - 1)
-    assert by_key(watchlist.watchlist_influence(model.graph(spark), table, MESSY_YEARS), 2) == expected
+    influence = watchlist.watchlist_influence(model.graph(spark), table, MESSY_YEARS)
+    assert by_key(influence, 2) == expected
