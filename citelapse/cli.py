@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from citelapse import queries
 from citelapse.jobs import loading, reports
@@ -14,6 +15,7 @@ from citelapse.plans.workspace import temporary_tables
 from citelapse.session import build_session
 from citelapse.sources.folders import require_absent
 from citelapse.sources.tables import write_table
+from citelapse.streaming import ingest, monitors, series
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -72,9 +74,13 @@ JOBS = {
     "load-dates": loading.load_dates,
     "quarantine": loading.quarantine_bad_lines,
     "query": run_query,
+    "stream-citations": ingest.start_citation_load,
+    "stream-growth": series.start_growth_series,
+    "stream-lateness": monitors.start_feed_lateness,
+    "stream-trending": monitors.start_trending_papers,
 }
 
-# A command has the options that its job has parameters for, with the job's own defaults.
+# A command has those options that its job has parameters for, with the job's own defaults.
 OPTIONS = {
     "citations": {"help": "citation file, or a folder of them"},
     "dates": {"help": "date file, or a folder of them"},
@@ -84,6 +90,11 @@ OPTIONS = {
     "overwrite": {"action": "store_true", "help": "replace existing output"},
     "name": {"type": query_name, "help": "one of the names that 'list' prints"},
     "data_dir": {"help": "folder of Parquet tables"},
+    "citation_feed": {"help": "folder in which Parquet files of citation events land"},
+    "trigger": {
+        "type": lambda interval: {"processingTime": interval},
+        "help": "keep running, with a batch every '5 minutes' or so (default: catch up and stop)",
+    },
 }
 
 
@@ -96,10 +107,11 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=_summary(job), description=job.__doc__, argument_default=argparse.SUPPRESS
         )
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            required = parameter.default is parameter.empty
-            command.add_argument(flag, required=required, **OPTIONS[parameter.name])
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in OPTIONS:
+                flag = "--" + option.replace("_", "-")
+                required = parameter.default is parameter.empty
+                command.add_argument(flag, required=required, **OPTIONS[option])
     return parser
 
 
@@ -114,7 +126,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"citelapse {command}")
     try:
         with temporary_tables(spark):
-            JOBS[command](spark, **arguments)
+            started = JOBS[command](spark, **arguments)
+            if isinstance(started, StreamingQuery):
+                started.awaitTermination()
     except FileExistsError as error:
         raise SystemExit(f"citelapse: {error}") from None
 

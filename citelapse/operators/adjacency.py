@@ -207,7 +207,7 @@ class Adjacency:
     def _spark(self) -> SparkSession:
         return self.arcs.sparkSession
 
-    @property
+    @cached_property
     def _is_small(self) -> bool:
         return may_broadcast(self._spark, self.n_arcs)
 

@@ -82,7 +82,7 @@ def pairs_by_distance(
     count_within = reach.count_within if directed else hub_reach.count_within
     totals = []
     for batch in batched(sorted(set(years)), YEARS_PER_SEARCH):
-        views = [F.col("since_year") <= year for year in batch]
+        views = [f"since_year <= {year:d}" for year in batch]
         sums = (F.sum(name).alias(name) for name in reach.view_columns(views))
         per_hops = count_within(adjacency, views, max_hops).groupBy("hops").agg(*sums)
         ordered_pairs = F.col("n") - adjacency.n_nodes
@@ -181,7 +181,7 @@ def effective_diameter_by_year(
 def paper_reach(graph: CitationGraph, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
     """``(node_id, r1, r2, ...)``: how many other papers lie within each number of hops."""
     names = hop_columns(max_hops, "r")
-    counts = hub_reach.count_within(Adjacency.undirected(graph.links), [F.lit(True)], max_hops)
+    counts = hub_reach.count_within(Adjacency.undirected(graph.links), ["true"], max_hops)
     rows = union_all([counts.toDF("node_id", "hops", "n"), graph.papers.select("node_id")])
     return rows.groupBy("node_id").agg(
         *(

@@ -8,15 +8,15 @@ years at once, and the counts are the numbers of set bits.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelapse.functions.bitsets import WORD_BITS, only_bit
+from citelapse.functions.bitsets import WORD_BITS
 from citelapse.operators.adjacency import Adjacency, gather, kept
 from citelapse.plans.workspace import materialize
 
-# For each view, the condition under which an arc belongs to it.
-Views = Sequence[Column]
+# For each view, the SQL condition under which an arc belongs to it.
+Views = Sequence[str]
 
 _TIE_BITS = 20
 
@@ -62,12 +62,12 @@ def masks_within(adjacency: Adjacency, seats: DataFrame, views: Views, max_hops:
 
     A seated node is in its own masks, in every view.
     """
-    names, own, own_bit = view_columns(views), F.col("own"), only_bit(F.col("bit"))
+    names = view_columns(views)
     merged = {
-        name: F.bit_or(F.when(own | in_view, F.col(name)).otherwise(0))
+        name: F.expr(f"bit_or(if(own OR ({in_view}), {name}, 0))")
         for name, in_view in zip(names, views)
     }
-    seeds = seats.select("node", "block", *(own_bit.alias(name) for name in names))
+    seeds = seats.selectExpr("node", "block", *(f"shiftleft(1L, bit) AS {name}" for name in names))
     return adjacency.explore_levels(seeds, "block", gather("block", "hops", **merged), max_hops)
 
 

@@ -5,18 +5,24 @@ meet, and each step moves the end that has fewer links ahead of it. A search tha
 hub therefore waits there for the other one instead of fanning out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelapse.operators.adjacency import Adjacency
 from citelapse.operators.graph import CitationGraph
 from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS
+from citelapse.operators.pairs import connection_years, distance_in
 from citelapse.plans.skew import lookup
 from citelapse.plans.workspace import materialize
 from citelapse.plans.years import union_all
 
 QUESTION = ["node_a", "node_b", "as_of_year"]
 
+# Each of these hubs costs one row per paper. Any further ones are searched through like the rest.
+SHARED_HUBS = 8
+
 
 def requested_pair_distances(
     graph: CitationGraph, requests: DataFrame, max_hops: int = DEFAULT_MAX_HOPS
@@ -26,7 +32,8 @@ def requested_pair_distances(
     ``status`` is ``invalid`` (a field is null), ``absent`` (a paper is not in the snapshot),
     ``reached`` (within ``max_hops``) or ``unreached``. Only reached pairs have ``hops``.
     """
-    answers = _search(graph, requests, max_hops, with_paths=False).drop("path").distinct()
+    adjacency = Adjacency.undirected(graph.links, "since_year")
+    answers = _distances(adjacency, _questions(requests), max_hops)
     rows = graph.with_years(requests, "node_a", "node_b", how="left")
     a, b, year = map(F.col, QUESTION)
     present = F.expr("(node_a_year <= as_of_year AND node_b_year <= as_of_year) IS TRUE")
@@ -46,22 +53,51 @@ def requested_pair_paths(
     graph: CitationGraph, requests: DataFrame, max_hops: int = DEFAULT_MAX_HOPS
 ) -> DataFrame:
     """``(request_id, path, hops)``: each shortest path within ``max_hops``, such as ``1>5>2``."""
-    paths = _search(graph, requests, max_hops, with_paths=True)
+    adjacency = Adjacency.undirected(graph.links, "since_year")
+    paths = _search(adjacency, _questions(requests), max_hops, with_paths=True)
     text = F.array_join(F.col("path").cast("array<string>"), ">")
     return lookup(requests, paths, QUESTION).select("request_id", text.alias("path"), "hops")
 
 
+def _questions(requests: DataFrame) -> DataFrame:
+    return requests.select(QUESTION).dropna().where("node_a != node_b").distinct()
+
+
+def _distances(adjacency: Adjacency, questions: DataFrame, max_hops: int) -> DataFrame:
+    """``(*QUESTION, hops)``. Routes through the top hubs are found once for all questions."""
+    routes = []
+    if hubs := adjacency.hubs.values[:SHARED_HUBS]:
+        routes.append(_through_hubs(adjacency, hubs, questions, max_hops))
+        adjacency = adjacency.isolating(hubs)
+    routes.append(_search(adjacency, questions, max_hops, with_paths=False))
+    return union_all(routes).groupBy(QUESTION).agg(F.min("hops").alias("hops"))
+
+
+def _through_hubs(
+    adjacency: Adjacency, hubs: Sequence[int], questions: DataFrame, max_hops: int
+) -> DataFrame:
+    at_hubs = adjacency.nodes.where(F.col("node").isin(*hubs))
+    legs = materialize(connection_years(adjacency, at_hubs, max_hops)).withColumnRenamed("a", "hub")
+    length = distance_in(F.col("as_of_year"), max_hops)
+    halfway = lookup(questions, legs.withColumnRenamed("b", "node_a"), "node_a").select(
+        *QUESTION, "hub", length.alias("to_hub")
+    )
+    return (
+        lookup(halfway, legs.withColumnRenamed("b", "node_b"), ["hub", "node_b"])
+        .select(*QUESTION, (F.col("to_hub") + length).alias("hops"))
+        .where(F.col("hops") <= max_hops)
+    )
+
+
 def _search(
-    graph: CitationGraph, requests: DataFrame, max_hops: int, with_paths: bool
+    adjacency: Adjacency, questions: DataFrame, max_hops: int, with_paths: bool
 ) -> DataFrame:
     """``(*QUESTION, path, hops)`` for each meeting of the two searches of a question.
 
     The state is one row per *tip*: ``side`` 0 or 1, its ``node``, the ``trail`` that led there
     (kept empty unless paths are wanted) and the ``fanout`` of moving on.
     """
-    adjacency = Adjacency.undirected(graph.links, "since_year")
     fanouts = adjacency.nodes.select("node", F.col("degree").alias("fanout"))
-    questions = requests.select(QUESTION).dropna().where("node_a != node_b").distinct()
     ends = questions.select(
         *QUESTION,
         F.posexplode(F.array("node_a", "node_b")).alias("side", "node"),

@@ -10,8 +10,10 @@ MIN_ROWS_PER_PARTITION = 16_000
 MAX_ROWS_PER_PARTITION = 2_000_000
 MAX_PARTITIONS = 200_000
 
-# Narrow rows of ids and years: at most about 150 MB as a hash table.
-MAX_BROADCAST_ROWS = 3_000_000
+# A narrow row of ids and years takes about this much in a broadcast hash table.
+BYTES_PER_BROADCAST_ROW = 48
+MAX_BROADCAST_BYTES = 400 << 20
+MAX_BROADCAST_SHARE_OF_HEAP = 1 / 16
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
@@ -23,9 +25,17 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
 
 
 def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether a counted table is small enough to broadcast, in a session that allows broadcasts."""
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return n_rows <= MAX_BROADCAST_ROWS and not switched_off
+    """Whether a counted table would be a small part of every heap, and broadcasts are on."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    budget = min(MAX_BROADCAST_BYTES, MAX_BROADCAST_SHARE_OF_HEAP * _smallest_heap(spark))
+    return n_rows * BYTES_PER_BROADCAST_ROW <= budget
+
+
+def _smallest_heap(spark: SparkSession) -> int:
+    own_heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    context = spark._jsc.sc()
+    return own_heap if context.isLocal() else min(own_heap, context.executorMemory() << 20)
 
 
 @contextmanager

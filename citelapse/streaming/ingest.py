@@ -1,6 +1,7 @@
 """Take in citations as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citelapse.plans.increments import unseen
@@ -31,6 +32,11 @@ def read_loaded_citations(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["citation_edges"]).parquet(output)
 
 
+def count_loaded_citations(spark: SparkSession, output: str) -> DataFrame:
+    """``(src, dst, n_lines)``: how often each row has been loaded so far."""
+    return read_loaded_citations(spark, output).groupBy(ENDS).agg(F.count("*").alias("n_lines"))
+
+
 def start_new_citations(
     spark: SparkSession, citation_feed: str, stored: DataFrame, output: str, trigger: Trigger = None
 ) -> StreamingQuery:

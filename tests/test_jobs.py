@@ -135,6 +135,14 @@ def test_loaded_tables_can_be_queried(spark, inputs, tmp_path, output):
     assert by_key(spark.read.parquet(str(output))) == {98: (1, 0, False), 99: (0, 2, False)}
 
 
+def test_a_stream_catches_up_and_stops(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "first.txt").write_text("1\t2\n")
+    cli.main(["stream-citations", "--citations", str(landing), "--output", str(output)])
+    assert bag(spark.read.parquet(str(output))) == {(1, 2): 1}
+
+
 def test_the_audit_keeps_every_flawed_row_for_review(spark, output):
     summary = by_key(loading.audit_citations(messy(1).graph(spark), str(output)))
     kept = Counter(row.verdict for row in spark.read.parquet(str(output)).collect())

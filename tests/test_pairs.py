@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 
 import pytest
@@ -83,16 +84,19 @@ def test_walks_stop_once_one_of_a_pair_has_arrived(spark):
     ]
 
 
-def test_requested_distances(spark):
-    model = messy(3)
-    asked = some_requests(model, 300)
+@pytest.mark.parametrize(
+    ("model", "favourites"), [(messy(3), ()), (with_hubs(1), (0, 1, *range(10, 16)))]
+)
+def test_requested_distances(spark, model, favourites):
+    asked = some_requests(model, 300, *favourites)
+    snapshot = cache(model.neighbours)
 
     def answer(a, b, year):
         if None in (a, b, year):
             return "invalid", None
-        if not {a, b} <= model.papers(year):
+        if not {a, b} <= snapshot(year).keys():
             return "absent", None
-        hops = search(model.neighbours(year), a)[0].get(b, math.inf)
+        hops = search(snapshot(year), a)[0].get(b, math.inf)
         return ("reached", hops) if hops <= 4 else ("unreached", None)
 
     table = frame(spark, asked, SCHEMAS["pair_requests"])
@@ -106,13 +110,13 @@ def test_requested_distances(spark):
 )
 def test_requested_paths(spark, model, favourites):
     asked = some_requests(model, 150, *favourites)
-    snapshots = {year: model.neighbours(year) for year in {row[3] for row in asked} - {None}}
+    snapshot = cache(model.neighbours)
     table = frame(spark, asked, SCHEMAS["pair_requests"])
     assert bag(requests.requested_pair_paths(model.graph(spark), table)) == Counter(
         (request_id, ">".join(map(str, path)), len(path) - 1)
         for request_id, a, b, year in asked
         if None not in (a, b, year)
-        for path in shortest_paths(snapshots[year], a, b)
+        for path in shortest_paths(snapshot(year), a, b)
     )
 
 

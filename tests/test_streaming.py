@@ -52,8 +52,8 @@ def test_each_line_is_loaded_once(spark, landing):
     landing.forget_last_commit()
     landing.land_lines(["1\t2", "3"])
     ingest.start_citation_load(spark, landing.citations, landing.output).awaitTermination()
-    loaded = ingest.read_loaded_citations(spark, landing.output)
-    assert bag(loaded) == {(1, 2): 2, (None, None): 1, (3, None): 1}
+    loaded = ingest.count_loaded_citations(spark, landing.output)
+    assert by_key(loaded, 2) == {(1, 2): 2, (None, None): 1, (3, None): 1}
 
 
 def test_growth_is_current_after_each_batch_whatever_comes_first(spark, landing):
