@@ -60,6 +60,7 @@ class Adjacency:
     n_arcs: int
     n_nodes: int
     hubs: HotKeys
+    fits_broadcast: bool
     within: Sequence[str] = ()
 
     @classmethod
@@ -95,7 +96,7 @@ class Adjacency:
         n_arcs, n_nodes, top_degree = figures.first()
         has_hubs = n_arcs > 0 and top_degree >= HOT_KEY_ROWS
         hubs = HotKeys.find(arcs, "node", "degree") if has_hubs else HotKeys("node")
-        return cls(arcs, n_arcs, n_nodes, hubs, within)
+        return cls(arcs, n_arcs, n_nodes, hubs, may_broadcast(arcs.sparkSession, n_arcs), within)
 
     def __enter__(self) -> "Adjacency":
         return self
@@ -123,6 +124,10 @@ class Adjacency:
         hubs = HotKeys("node", tuple(hub for hub in self.hubs.values if hub not in nodes))
         return replace(self, arcs=arcs, hubs=hubs)
 
+    def by_shuffle(self) -> "Adjacency":
+        """The same graph, never broadcast: for a few searches that each cover much of it."""
+        return replace(self, fits_broadcast=False)
+
     def send(self, rows: DataFrame) -> DataFrame:
         """Copy each row from its ``node`` to the neighbours of that node and to the node itself.
 
@@ -139,7 +144,7 @@ class Adjacency:
         """
         if not steps:
             raise ValueError("a search needs at least one hop")
-        if self._is_small:
+        if self.fits_broadcast:
             state = self._dealt_out(seeds, search)
             for combine in steps:
                 state = combine(self._send_broadcast(state))
@@ -156,7 +161,7 @@ class Adjacency:
         if max_hops < 1:
             raise ValueError("a search needs at least one hop")
         state = seeds.withColumn("hops", F.lit(1))
-        if self._is_small:
+        if self.fits_broadcast:
             # One plan for all levels: each step moves a copy of the latest and carries the rest.
             state = combine(self._send_broadcast(self._dealt_out(state, search)))
             for hops in range(2, max_hops + 1):
@@ -184,7 +189,7 @@ class Adjacency:
         """
         settings = CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": self._partitions}
         with session_settings(self._spark, settings):
-            if search and self._is_small:
+            if search and self.fits_broadcast:
                 return materialize(self.explore(state, search, [combine] * steps))
             arcs = self._pinned.hint("merge")
             for _ in range(steps):
@@ -207,10 +212,6 @@ class Adjacency:
     def _spark(self) -> SparkSession:
         return self.arcs.sparkSession
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return may_broadcast(self._spark, self.n_arcs)
-
     @cached_property
     def _partitions(self) -> int:
         return partitions_for(self._spark, self.n_arcs)

@@ -22,6 +22,8 @@ DEFAULT_MAX_HOPS = 4
 # Each year is a column of the search. More than this would outgrow Spark's code generation.
 YEARS_PER_SEARCH = 24
 
+IN_SNAPSHOT = "since_year <= {year}"
+
 FirstHop = Literal["edges", "pairs"]
 
 
@@ -75,14 +77,37 @@ def directed_hop_plot(
     return cumulative_hops(pairs_by_distance(adjacency, years, max_hops, directed=True), max_hops)
 
 
+def recent_hop_plot(
+    graph: CitationGraph,
+    years: Sequence[int] = DEFAULT_YEARS,
+    max_hops: int = DEFAULT_MAX_HOPS,
+    span: int = 5,
+) -> DataFrame:
+    """``(year, g1, g2, ...)`` of distinct pairs, among only the papers of the last ``span`` years.
+
+    Next to ``hop_plot`` it shows how much of the graph's closeness rests on its older papers.
+    """
+    links = graph.as_of(max(years)).links.withColumn("older_end", F.least("a_year", "b_year"))
+    adjacency = Adjacency.undirected(links, "since_year", "older_end")
+    recent = f"{IN_SNAPSHOT} AND older_end > {{year}} - {span:d}"
+    return cumulative_hops(pairs_by_distance(adjacency, years, max_hops, view=recent), max_hops)
+
+
 def pairs_by_distance(
-    adjacency: Adjacency, years: Sequence[int], max_hops: int, directed: bool = False
+    adjacency: Adjacency,
+    years: Sequence[int],
+    max_hops: int,
+    directed: bool = False,
+    view: str = IN_SNAPSHOT,
 ) -> DataFrame:
-    """``(year, hops, n_pairs)``: the pairs at exactly each distance, zeros included."""
+    """``(year, hops, n_pairs)``: the pairs at exactly each distance, zeros included.
+
+    ``view`` is the SQL condition under which an arc counts in a ``{year}``.
+    """
     count_within = reach.count_within if directed else hub_reach.count_within
     totals = []
     for batch in batched(sorted(set(years)), YEARS_PER_SEARCH):
-        views = [f"since_year <= {year:d}" for year in batch]
+        views = [view.format(year=int(year)) for year in batch]
         sums = (F.sum(name).alias(name) for name in reach.view_columns(views))
         per_hops = count_within(adjacency, views, max_hops).groupBy("hops").agg(*sums)
         ordered_pairs = F.col("n") - adjacency.n_nodes

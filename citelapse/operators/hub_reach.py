@@ -87,7 +87,7 @@ def _profiles(
     """``(node, view, profile)`` for the nodes within reach of a hub."""
     position = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("node")) - 1
     seats = adjacency.nodes.where(F.col("node").isin(hubs)).select(
-        "node", position.alias("block"), position.alias("bit")
+        "node", F.lit(0).alias("block"), position.alias("bit")
     )
     at_hubs = seats.select(
         "node",
@@ -95,7 +95,7 @@ def _profiles(
         F.explode(F.lit(list(range(len(views))))).alias("view"),
         only_bit(F.col("bit")).alias("mask"),
     )
-    near_hubs = _masks(adjacency, seats, views, layout.max_hops).drop("block")
+    near_hubs = _masks(adjacency.by_shuffle(), seats, views, layout.max_hops).drop("block")
     return (
         at_hubs.unionByName(near_hubs)
         .groupBy("node", "view")

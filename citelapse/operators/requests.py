@@ -67,7 +67,7 @@ def _distances(adjacency: Adjacency, questions: DataFrame, max_hops: int) -> Dat
     """``(*QUESTION, hops)``. Routes through the top hubs are found once for all questions."""
     routes = []
     if hubs := adjacency.hubs.values[:SHARED_HUBS]:
-        routes.append(_through_hubs(adjacency, hubs, questions, max_hops))
+        routes.append(_through_hubs(adjacency.by_shuffle(), hubs, questions, max_hops))
         adjacency = adjacency.isolating(hubs)
     routes.append(_search(adjacency, questions, max_hops, with_paths=False))
     return union_all(routes).groupBy(QUESTION).agg(F.min("hops").alias("hops"))

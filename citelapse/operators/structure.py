@@ -1,4 +1,4 @@
-"""The shape of each yearly snapshot: density, degrees and triangles."""
+"""The shape of each yearly snapshot: density, degrees, mixing and triangles."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from citelapse.functions.counting import or_zero, pairs_among
 from citelapse.operators.graph import CitationGraph
 from citelapse.plans.skew import lookup
 from citelapse.plans.workspace import materialize
-from citelapse.plans.years import DEFAULT_YEARS, totals_as_of, union_all
+from citelapse.plans.years import DEFAULT_YEARS, in_each_year, totals_as_of, union_all, year_rows
 
 DIRECTIONS = ["in", "out", "either"]
 
@@ -48,46 +48,59 @@ def degree_distribution_by_year(
     )
 
 
+def assortativity_by_year(graph: CitationGraph, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """``(year, assortativity)``: the correlation of the degrees at the two ends of a link.
+
+    Above 0, busy papers link to each other; below, to quiet ones. Null if all degrees are equal.
+    """
+    links = materialize(graph.as_of(max(years)).links.select("a", "b", "since_year"))
+    degrees, ends = materialize(_degrees(links, years)), in_each_year(links, "since_year", years)
+    for end in ("a", "b"):
+        ends = lookup(ends, degrees.toDF("year", end, f"{end}_degree"), ["year", end])
+    mirrored = ends.selectExpr("year", "stack(2, a_degree, b_degree, b_degree, a_degree) AS (x, y)")
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))
+    rows = union_all([mirrored, year_rows(links.sparkSession, years)])
+    return rows.groupBy("year").agg(correlation.alias("assortativity"))
+
+
 def triangles_by_year(graph: CitationGraph, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """``(year, n_triangles, n_wedges, transitivity)``. A triangle is as old as its latest link."""
     links = materialize(graph.as_of(max(years)).links.select("a", "b", "since_year"))
-    ends = links.select("since_year", F.explode(F.array("a", "b")).alias("node"))
-    wedges = totals_as_of(ends.withColumn("degree", F.lit(1)), years, by=["node"]).select(
-        "year", pairs_among(F.col("degree")).alias("n_wedges")
+    wedges = _degrees(links, years).select("year", pairs_among(F.col("degree")).alias("n_wedges"))
+    closed = triangles(links, "since_year").selectExpr(
+        "array_max(sides) AS since_year", "1 AS n_triangles"
     )
-    triangles = totals_as_of(_triangles(links, ends.groupBy("node").count()), years)
     return (
-        union_all([triangles, wedges])
+        union_all([totals_as_of(closed, years), wedges])
         .groupBy("year")
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("n_triangles", "n_wedges")))
         .withColumn("transitivity", F.try_divide(3 * F.col("n_triangles"), "n_wedges"))
     )
 
 
-def _triangles(links: DataFrame, degrees: DataFrame) -> DataFrame:
-    """``(since_year, n_triangles)``, found from each triangle's corner of least degree.
+def triangles(links: DataFrame, attribute: str) -> DataFrame:
+    """One row per triangle of stored links ``a < b``; ``sides`` holds ``attribute`` of all three.
 
-    Links point towards the busier end. No paper then has more than the square root of twice the
-    links going out, and a hub has next to none, so its neighbours are never paired up.
+    Links point towards their busier end, and a triangle is found from the corner that two of them
+    leave. No paper has more than the square root of twice the links going out, and a hub has next
+    to none, so its neighbours are never paired up.
     """
+    degrees = links.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
     for end in ("a", "b"):
         links = lookup(links, degrees.toDF(end, f"{end}_degree"), end)
-    upward = F.col("a_degree") <= F.col("b_degree")
     arrows = materialize(
-        links.select(
-            F.when(upward, F.col("a")).otherwise(F.col("b")).alias("low"),
-            F.when(upward, F.col("b")).otherwise(F.col("a")).alias("high"),
-            "since_year",
+        links.selectExpr(
+            "if(a_degree <= b_degree, a, b) AS low",
+            "if(a_degree <= b_degree, b, a) AS high",
+            f"{attribute} AS side",
         )
     )
-    open_corners = (
-        arrows.toDF("low", "a", "a_since")
-        .join(arrows.toDF("low", "b", "b_since"), "low")
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b", F.greatest("a_since", "b_since").alias("open_since"))
-        .agg(F.count("*").alias("n_triangles"))
-    )
-    closing = arrows.selectExpr("least(low, high) AS a", "greatest(low, high) AS b", "since_year")
-    return open_corners.join(closing, ["a", "b"]).select(
-        F.greatest("open_since", "since_year").alias("since_year"), "n_triangles"
-    )
+    corners = arrows.toDF("low", "a", "to_a").join(arrows.toDF("low", "b", "to_b"), "low")
+    closing = arrows.selectExpr("least(low, high) AS a", "greatest(low, high) AS b", "side")
+    closed = lookup(corners.where("a < b"), closing, ["a", "b"])
+    return closed.selectExpr("array(to_a, to_b, side) AS sides")
+
+
+def _degrees(links: DataFrame, years: Sequence[int]) -> DataFrame:
+    ends = links.selectExpr("since_year", "explode(array(a, b)) AS node", "1 AS degree")
+    return totals_as_of(ends, years, by=["node"])

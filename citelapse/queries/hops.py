@@ -6,7 +6,7 @@ from citelapse.operators import hop_plot as plots
 from citelapse.operators import pairs
 from citelapse.queries.inputs import SNAPSHOT_YEAR, latest_snapshot, stored_graph
 from citelapse.queries.snapshots import direct_pairs
-from citelapse.queries.sql_parts import ALL_YEARS, IN_1998, IN_2002
+from citelapse.queries.sql_parts import ALL_YEARS, IN_1998, IN_2002, with_graph
 from citelapse.sources.tables import Corpus
 
 
@@ -49,6 +49,15 @@ FROM years LEFT JOIN (
 ) USING (year) GROUP BY ALL"""
 
 
+def recent_hop_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly hop plot among the papers of the last five years."""
+    return plots.recent_hop_plot(stored_graph(spark, data_dir))
+
+
+RECENT_HOP_PLOT_SQL = f"""{with_graph(member="first_year BETWEEN year - 4 AND year")}
+SELECT * FROM pair_plot"""
+
+
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the pairs at each distance and the pairs that remain unreached."""
     return plots.distance_histogram(stored_graph(spark, data_dir))

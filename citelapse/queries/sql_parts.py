@@ -28,7 +28,11 @@ def parsed_edges(table: str = "citation_lines") -> str:
 
 
 def with_graph(
-    edges: str = STORED_EDGES, dates: str = STORED_DATES, first: int = 1992, last: int = 2002
+    edges: str = STORED_EDGES,
+    dates: str = STORED_DATES,
+    first: int = 1992,
+    last: int = 2002,
+    member: str = "first_year <= year",
 ) -> str:
     """A ``WITH`` clause that defines the graph, and its distances up to 4, for a range of years."""
     return f"""
@@ -39,7 +43,7 @@ years AS (SELECT range::INTEGER AS year FROM range({first}, {last + 1})),
 papers AS (
     SELECT node_id, min(pub_year) AS first_year FROM dates
     WHERE node_id IS NOT NULL AND pub_year IS NOT NULL GROUP BY node_id),
-members AS (SELECT year, node_id, first_year FROM years JOIN papers ON first_year <= year),
+members AS (SELECT year, node_id, first_year FROM years JOIN papers ON {member}),
 citations AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
 inside AS (
     SELECT s.year, src, dst FROM edges
