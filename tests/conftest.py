@@ -10,8 +10,6 @@ from citelapse.plans.workspace import CHECKPOINT_SETTING, temporary_tables
 
 pytest.register_assert_rewrite("tests.sql_check")
 
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,15 +21,14 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         # Not UTC, so that code which leans on the session's time zone is caught.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        # On tiny inputs the time goes into compiling, bookkeeping and checksum files.
+        # On tiny inputs the time goes into compiling, allocating pages and bookkeeping.
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

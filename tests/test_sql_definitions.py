@@ -1,23 +1,41 @@
 """Every ready-made query that has a SQL definition gives what DuckDB gives for it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from citelapse.cli import ready_made_queries
+from citelapse.plans.workspace import temporary_tables
 from tests.sql_check import assert_matches_sql
 
-DEFINED = [
-    pytest.param(query, statement, id=name)
-    for name, query in ready_made_queries().items()
+QUERIES = ready_made_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "statement"), DEFINED)
-def test_query_matches_its_sql(spark, small_data, query, statement):
-    result = query(spark, small_data)
-    assert_matches_sql(result, statement, small_data)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def compare(spark, name, data_dir):
+    with temporary_tables(spark):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data):
+    """The selected comparisons, running side by side in sessions of their own."""
+    items = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, spark.newSession(), name, small_data) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
