@@ -5,6 +5,7 @@ has an arc to itself, on which its own row comes back. A step therefore reads it
 and several steps chain into one plan that does not double in size with each.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -19,6 +20,9 @@ from citelapse.plans.years import union_all
 
 STEPS_PER_TABLE = 6
 
+# Searches over a broadcast graph grow to many times its size, so they are cut into small tasks.
+ARCS_PER_SEARCH_TASK = 16_000
+
 # For chains of equal steps whose partitions are sized, and whose hubs are salted, beforehand.
 CHAIN_SETTINGS = {
     "spark.sql.adaptive.enabled": False,
@@ -139,7 +143,7 @@ class Adjacency:
     def explore(self, seeds: DataFrame, search: str, steps: Sequence[Combine]) -> DataFrame:
         """The state after a few steps of many independent searches, told apart by ``search``.
 
-        A graph that was counted small is broadcast and the searches are dealt out to the cores, so
+        A graph that was counted small is broadcast and the searches are dealt out to tasks, so
         that no step shuffles. Any other graph is joined by shuffle, with a table between steps.
         """
         if not steps:
@@ -223,7 +227,8 @@ class Adjacency:
         return arcs.repartition(self._partitions, *keys).sortWithinPartitions(*keys).persist()
 
     def _dealt_out(self, seeds: DataFrame, search: str) -> DataFrame:
-        return seeds.repartition(self._spark.sparkContext.defaultParallelism, search)
+        cores = self._spark.sparkContext.defaultParallelism
+        return seeds.repartition(max(cores, math.ceil(self.n_arcs / ARCS_PER_SEARCH_TASK)), search)
 
     def _send_salted(self, rows: DataFrame, salted_arcs: DataFrame) -> DataFrame:
         keys = [*self.hubs.join_keys, *self.within]
