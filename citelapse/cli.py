@@ -105,7 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Print the ready-made queries.")
     for name, job in JOBS.items():
         command = commands.add_parser(
-            name, help=_summary(job), description=job.__doc__, argument_default=argparse.SUPPRESS
+            name, help=_summary(job), description=_prose(job), argument_default=argparse.SUPPRESS
         )
         for option, parameter in inspect.signature(job).parameters.items():
             if option in OPTIONS:
@@ -133,5 +133,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"citelapse: {error}") from None
 
 
+def _prose(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _prose(function).splitlines()[0]

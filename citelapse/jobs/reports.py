@@ -65,7 +65,7 @@ def resume_hop_plot(
     years: Sequence[int] = DEFAULT_YEARS,
     max_hops: int = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
-    """Finish a ``run_hop_plot`` over the same inputs that stopped, or extend it by further years.
+    """Finish a hop-plot run over the same inputs that stopped, or extend it by further years.
 
     Finished folders are read and left untouched, and only the years they lack are computed.
     Half-written folders and ``all_years`` are replaced. ``reused`` tells which rows were read.
@@ -111,7 +111,7 @@ def run_hop_plot_range(
     max_hops: int = DEFAULT_MAX_HOPS,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write the rows of ``run_hop_plot`` for some years, once at the end, as one folder."""
+    """Write the rows of a hop-plot run for some years, once at the end, as one folder."""
     require_absent(spark, output, unless=overwrite)
     plot = _plot_of_files(spark, citations, dates, years, max_hops)
     csv.write_csv(plot, output, overwrite)

@@ -21,7 +21,7 @@ from citelapse.plans.years import DEFAULT_YEARS, in_each_year, totals_as_of
 HOPS_PER_PASS = 4
 
 
-def contract(links: DataFrame, labels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def relabel(links: DataFrame, labels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Replace both ends of each link by their ``label`` from ``(*within, node, label)``."""
     for end in ("a", "b"):
         relabelled = lookup(links, labels.withColumnRenamed("node", end), [*within, end])
@@ -40,7 +40,7 @@ def components_of(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             if passes and adjacency.n_arcs == 0:
                 break
             passes.append(_adopt_nearby(adjacency, seed))
-        links = contract(adjacency.links, passes[-1], within).where("a != b")
+        links = relabel(adjacency.links, passes[-1], within).where("a != b")
 
     labels = passes.pop()
     for finer in reversed(passes):

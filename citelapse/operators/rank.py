@@ -15,6 +15,7 @@ from citelapse.operators.snapshots import endpoint_nodes
 from citelapse.plans.workspace import materialize
 from citelapse.plans.years import union_all
 
+# Weight caught in a citation cycle fades slowly, so a run takes some sixty steps.
 STEPS_PER_CHECK = 11
 
 

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,8 @@ BYTES_PER_BROADCAST_ROW = 48
 MAX_BROADCAST_BYTES = 400 << 20
 MAX_BROADCAST_SHARE_OF_HEAP = 1 / 16
 
+_session_locks: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Enough partitions to use every core that is worth using and to keep each task in memory."""
@@ -40,15 +44,19 @@ def _smallest_heap(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings for the length of a block, then put back what was there.
+
+    Threads that share a session take turns, so that none puts back the settings of another.
+    """
+    with _session_locks.setdefault(spark, RLock()):
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -25,7 +25,7 @@ NUMBERS = {
 }
 NOT_NUMBERS = [
     *("", " ", "+", ".5", "1e3", "1 2", "1.2.3", "12v2", "12L", '"12"', "0x10", "--1"),
-    *("9223372036854775808", "１２", "12 ", "12 ", "12\u0085", "\x0012"),
+    *("9223372036854775808", "１２", "12\u00a0", "12\u2028", "12\u0085", "\x0012"),
     " " * 20_000 + "x",
 ]
 
