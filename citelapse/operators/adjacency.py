@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citelapse.plans.settings import may_broadcast, partitions_for, session_settings
-from citelapse.plans.skew import HOT_KEY_ROWS, HotKeys
+from citelapse.plans.skew import HOT_KEY_ROWS, HotKeys, cluster
 from citelapse.plans.workspace import materialize, release
 from citelapse.plans.years import union_all
 
@@ -23,6 +23,8 @@ STEPS_PER_TABLE = 6
 # Searches over a broadcast graph grow to many times its size, so they are cut into small tasks.
 ARCS_PER_SEARCH_TASK = 16_000
 
+ARCS_PER_LIST = 256
+
 # For chains of equal steps whose partitions are sized, and whose hubs are salted, beforehand.
 CHAIN_SETTINGS = {
     "spark.sql.adaptive.enabled": False,
@@ -138,7 +140,7 @@ class Adjacency:
         In the result ``node`` is the receiver, ``sender`` the node before, and ``own`` tells
         whether they are the same. The attributes of the arc are added. Hubs are salted.
         """
-        return self._send_salted(rows, self.hubs.split(self.arcs, "neighbour"))
+        return self._send_salted(rows, self._salted)
 
     def explore(self, seeds: DataFrame, search: str, steps: Sequence[Combine]) -> DataFrame:
         """The state after a few steps of many independent searches, told apart by ``search``.
@@ -153,9 +155,9 @@ class Adjacency:
             for combine in steps:
                 state = combine(self._send_broadcast(state))
             return state
-        state = steps[0](self.send(seeds))
+        state = steps[0](self._send_by_search(seeds, search))
         for combine in steps[1:]:
-            state = combine(self.send(materialize(state)))
+            state = combine(self._send_by_search(materialize(state), search))
         return state
 
     def explore_levels(
@@ -175,9 +177,9 @@ class Adjacency:
             return state
         levels = []
         for hops in range(2, max_hops + 1):
-            levels.append(materialize(combine(self.send(state))))
+            levels.append(materialize(combine(self._send_by_search(state, search))))
             state = levels[-1].withColumn("hops", F.lit(hops))
-        return union_all([*levels, combine(self.send(state))])
+        return union_all([*levels, combine(self._send_by_search(state, search))])
 
     def advance(
         self,
@@ -220,25 +222,55 @@ class Adjacency:
     def _partitions(self) -> int:
         return partitions_for(self._spark, self.n_arcs)
 
+    @property
+    def _keys(self) -> list[str]:
+        return [*self.hubs.join_keys, *self.within]
+
+    @property
+    def _salted(self) -> DataFrame:
+        return self.hubs.split(self.arcs, "neighbour")
+
     @cached_property
     def _pinned(self) -> DataFrame:
-        keys = [*self.hubs.join_keys, *self.within]
-        arcs = self.hubs.split(self.arcs, "neighbour")
-        return arcs.repartition(self._partitions, *keys).sortWithinPartitions(*keys).persist()
+        spread = self._salted.repartition(self._partitions, *self._keys)
+        return spread.sortWithinPartitions(self._keys).persist()
+
+    @cached_property
+    def _lists(self) -> DataFrame:
+        """The arcs of each node, in rows of parallel arrays of bounded length."""
+        fields = self.arcs.drop(*self._keys).columns
+        position = F.row_number().over(Window.partitionBy(self._keys).orderBy("neighbour"))
+        return materialize(
+            self._salted.withColumn("chunk", F.floor(position / ARCS_PER_LIST))
+            .groupBy(*self._keys, "chunk")
+            .agg(F.collect_list(F.struct(fields)).alias("arcs"))
+            .selectExpr(*self._keys, *(f"arcs.{field} AS {field}" for field in fields))
+        )
 
     def _dealt_out(self, seeds: DataFrame, search: str) -> DataFrame:
         cores = self._spark.sparkContext.defaultParallelism
         return seeds.repartition(max(cores, math.ceil(self.n_arcs / ARCS_PER_SEARCH_TASK)), search)
 
     def _send_salted(self, rows: DataFrame, salted_arcs: DataFrame) -> DataFrame:
-        keys = [*self.hubs.join_keys, *self.within]
-        return _delivered(self.hubs.repeat(rows).join(salted_arcs, keys), self.hubs.join_keys)
+        return _delivered(self.hubs.repeat(rows).join(salted_arcs, self._keys), self.hubs.join_keys)
 
     def _send_broadcast(self, rows: DataFrame) -> DataFrame:
         return _delivered(rows.join(F.broadcast(self.arcs), ["node", *self.within]), ["node"])
 
+    def _send_by_search(self, rows: DataFrame, search: str) -> DataFrame:
+        """``send``, with the rows of each search brought together before they fan out.
+
+        Most copies then merge in the task that made them, instead of being shuffled one by one.
+        """
+        attributes = self.arcs.drop("neighbour", *self._keys).columns
+        fanned_out = (
+            cluster(self.hubs.repeat(rows).join(self._lists, self._keys), search)
+            .selectExpr("* EXCEPT (neighbour)", "posexplode(neighbour) AS (arc, neighbour)")
+            .withColumns({name: F.expr(f"{name}[arc]") for name in attributes})
+        )
+        return _delivered(fanned_out, [*self.hubs.join_keys, "arc"])
+
 
-def _delivered(joined: DataFrame, join_keys: list[str]) -> DataFrame:
-    payload = f"* EXCEPT (neighbour, {', '.join(join_keys)})"
+def _delivered(joined: DataFrame, used_up: list[str]) -> DataFrame:
     roles = ["neighbour AS node", "node AS sender", "node = neighbour AS own"]
-    return joined.selectExpr(*roles, payload)
+    return joined.selectExpr(*roles, f"* EXCEPT (neighbour, {', '.join(used_up)})")

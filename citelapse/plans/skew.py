@@ -11,22 +11,30 @@ MAX_HOT_KEYS = 1024
 SALTS = 1024
 
 
+def detached(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, with an integer key derived anew so that Spark forgets how they are spread.
+
+    Adaptive execution splits a skewed partition only if it comes straight from a shuffle and
+    nothing afterwards counts on the partitioning. An aggregate on the same key, before or after,
+    silently turns that off.
+    """
+    return rows.withColumn(key, F.expr(f"{key} ^ 0"))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, in a shape that lets Spark split hot keys.
 
-    Adaptive execution splits a skewed join only if each side comes straight from a shuffle and
-    nothing after the join counts on its partitioning. An aggregate on the same key, before or
-    after, silently turns that off. Deriving the last key, which must be an integer, anew on every
-    side keeps the join free-standing.
+    The last key must be an integer.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    return detached(detached(rows, keys[-1]).join(detached(table, keys[-1]), keys, how), keys[-1])
 
-    def detached(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(keys[-1], F.expr(f"{keys[-1]} ^ 0"))
 
-    return detached(detached(rows).join(detached(table), keys, how))
+def cluster(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each integer key together, but split a key too large for one task."""
+    return detached(rows.hint("rebalance", key), key)
 
 
 @dataclass(frozen=True)
