@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelapse.operators import hop_changes, pairs
 from citelapse.operators import hop_plot as plots
-from citelapse.operators import pairs
 from citelapse.queries.inputs import SNAPSHOT_YEAR, latest_snapshot, stored_graph
 from citelapse.queries.snapshots import direct_pairs
 from citelapse.queries.sql_parts import ALL_YEARS, IN_1998, IN_2002, with_graph
@@ -162,7 +162,7 @@ FROM routes WHERE a < b GROUP BY ALL"""
 
 def distance_changes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each year's new papers pull older papers closer together."""
-    return pairs.distance_changes_by_year(stored_graph(spark, data_dir))
+    return hop_changes.distance_changes_by_year(stored_graph(spark, data_dir))
 
 
 DISTANCE_CHANGES_BY_YEAR_SQL = f"""{ALL_YEARS}

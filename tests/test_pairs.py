@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from citelapse.operators import pairs, related, requests, walks
+from citelapse.operators import hop_changes, pairs, related, requests, walks
 from citelapse.operators.adjacency import Adjacency
 from citelapse.sources.tables import SCHEMAS
 from tests.brute_force import Model, distances, search
@@ -58,7 +58,7 @@ def test_connection_years_and_distance_changes(spark):
         )
         for pair in close[1996]
     }
-    assert by_key(pairs.distance_changes_by_year(graph, range(1993, 1997)), 3) == Counter(
+    assert by_key(hop_changes.distance_changes_by_year(graph, range(1993, 1997)), 3) == Counter(
         (year, close[year - 1].get(pair, 5), hops)
         for year in range(1993, 1997)
         for pair, hops in close[year].items()
