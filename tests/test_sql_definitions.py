@@ -4,9 +4,11 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyarrow import parquet
 
 from citelapse.cli import ready_made_queries
 from citelapse.plans.workspace import temporary_tables
+from citelapse.sources.tables import SCHEMAS
 from tests.sql_check import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -27,15 +29,29 @@ def compare(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_data):
+def empty_data(small_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        schema = parquet.read_schema(f"{small_data}/{table}.parquet")
+        parquet.write_table(schema.empty_table(), folder / f"{table}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data, empty_data):
     """The selected comparisons, running side by side in sessions of their own."""
+    folders = {"sample": small_data, "empty": empty_data}
     items = (item for item in request.session.items if item.module is request.module)
-    names = [item.callspec.params["name"] for item in items]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(compare, spark.newSession(), name, small_data) for name in names}
+    yield {
+        (name, tables): pool.submit(compare, spark.newSession(), name, folders[tables])
+        for name, tables in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
