@@ -107,7 +107,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     from_here = Window.orderBy(F.try_divide(limit, weight).desc_nulls_first(), F.desc("origin"))
     wanted = F.sum("source_size").over(everything) * recipe.share
     rate = F.try_divide(wanted - or_zero(F.sum(limit).over(ahead)), F.sum(weight).over(from_here))
-    target = F.least(limit.cast("double"), weight * or_zero(F.max("rate").over(everything)))
+    true_rate = F.coalesce(F.max("rate").over(everything), F.lit(0.0))
+    target = F.least(limit.cast("double"), weight * true_rate)
     return (
         sources.withColumn("source", F.col("origin.source"))
         .withColumn("weight", recipe.weight())
