@@ -1,8 +1,9 @@
 """Score documents for toxicity after their spelling has been restored.
 
-The terms of a text are its ``deobfuscation``-restored words and their stems. One insult makes a
-text toxic however long it is, so the classifier is a noisy OR: each term of a learned lexicon has
-its own chance of making a text toxic, and the score is the chance that any does.
+A lexicon is learned of the words and stems that toxic texts use far more often than others, each
+weighted by the logarithm of how much more. The weights in a text's ``deobfuscation``-restored words
+are its evidence. A logistic regression turns the evidence and its density into a probability, so
+that a chance hit in a long text counts for little.
 """
 
 from dataclasses import dataclass
@@ -11,31 +12,37 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelapse.llm.batches import Memo, array_udf, changes, list_offsets
+from citelapse.llm.batches import Memo, array_udf
 from citelapse.llm.character_model import train_characters
-from citelapse.llm.deobfuscation import restore_segments, segments
+from citelapse.llm.deobfuscation import restore_segments, restored_text, segments
 from citelapse.llm.documents import labelled_sample, store, valid_text
 from citelapse.plans.workspace import release
 
-STEM_LENGTHS = (4, 5)
-MIN_TOXIC_TEXTS = 2
-FITTING_ROUNDS = 200
-MIN_CHANCE = 0.01
+STEM_LENGTHS = (4, 6, 8)
 
-# Each term is taken to stand in so many more harmless texts, which holds rare ones back.
-DOUBT = 1.0
+# A term must be this many times as frequent in toxic texts, with this log-likelihood to spare.
+MIN_LIFT = 4.0
+MIN_SIGNIFICANCE = 5.0
+
+# Training texts that agree in so many least word hashes are near copies, and count once.
+SKETCH_WORDS = 4
+
+RIDGE = 1.0
+NEWTON_STEPS = 30
+
+_LETTERS = r"\p{L}\p{M}"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, each term's chance of making a text toxic, and the chance without."""
+    """The character model, the weight of each word or starred stem, and the regression."""
 
     characters: np.ndarray
     lexicon: dict[str, float]
-    baseline: float
+    coefficients: tuple[float, ...]
 
 
 def train_toxicity(
@@ -43,78 +50,106 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to ``labels (doc_id, label)``, where 1 marks a toxic document.
 
-    The character model is counted over all of ``docs``. The lexicon is learned from a
-    ``labelled_sample`` of at most ``max_rows`` documents: the cluster picks the ``max_terms`` terms
-    that say most about the label, and only their places in toxic texts are collected. Without
-    toxic examples the lexicon is empty, and every text scores 0.
+    The character model is counted over all of ``docs``. The rest is learned from a
+    ``labelled_sample`` of at most ``max_rows`` documents. Only the ``max_terms`` most telling terms
+    and two numbers per example are collected. Without toxic examples, every text scores 0.
     """
     characters = train_characters(docs)
-    find_terms = Memo(partial(_terms_of_segments, characters))
-    terms = array_udf(partial(_distinct_terms, find_terms), "array<string>")(valid_text())
-    sample = labelled_sample(docs, labels, max_rows)
-    examples = store(sample.select("doc_id", "label", terms.alias("terms")))
-    n_texts, n_toxic = examples.agg(F.count("*"), F.sum("label")).first()
-    if not n_toxic:
-        return ToxicityModel(characters, {}, 0.0)
-
-    uses = examples.select("doc_id", "label", F.explode("terms").alias("term"))
-    candidates = store(_telling_terms(uses, n_toxic / (n_texts + DOUBT), max_terms))
-    toxic_uses = uses.where("label = 1").join(F.broadcast(candidates), "term").toArrow()
+    examples = store(_distinct_examples(labelled_sample(docs, labels, max_rows), characters))
+    n_uses = dict(examples.groupBy("label").agg(F.sum(F.size("words"))).collect())
+    if not n_uses.get(1):
+        return ToxicityModel(characters, {}, (-np.inf, 0.0, 0.0))
+
+    lexicon = _learn_lexicon(examples, n_uses[1] / (n_uses.get(0, 0) + 1), max_terms)
+    weighed = examples.select("doc_id", "label", _evidence(characters, lexicon).alias("found"))
+    rows = weighed.select("doc_id", "label", *_features(F.col("found"))).collect()
     release(examples)
-    release(candidates)
-    ordered = toxic_uses.sort_by([("term", "ascending"), ("doc_id", "ascending")])
-    return ToxicityModel(characters, *_fit_noisy_or(ordered, n_texts, n_toxic))
+    table = np.array([row[1:] for row in sorted(rows)])
+    return ToxicityModel(characters, lexicon, _fit_logistic(table[:, 1:], table[:, 0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and the ``terms`` behind it.
 
-    Null and empty texts have no terms and score the baseline. Each row is scored on its own and
+    Null and empty texts score like any other without terms. Each row is scored on its own and
     nothing is shuffled, so null ids, repeated rows and empty tables need no care. Input columns
     named like the new ones are replaced.
     """
-    lexicon = pa.array(model.lexicon, pa.string())
-    harmless = np.log1p(-np.fromiter(model.lexicon.values(), float))
-    find_terms = Memo(partial(_terms_of_segments, model.characters, lexicon=lexicon))
-
-    def judge(texts: pa.Array) -> pa.Array:
-        terms = _distinct_terms(find_terms, texts)
-        weights = harmless[pc.index_in(terms.flatten(), lexicon).to_numpy()]
-        sums = np.bincount(terms.value_parent_indices().to_numpy(), weights, len(texts))
-        scores = 1 - (1 - model.baseline) * np.exp(sums)
-        return pa.StructArray.from_arrays([scores, terms], ["score", "terms"])
-
-    verdict = array_udf(judge, "score double, terms array<string>")(valid_text())
-    return docs.withColumn("terms", verdict).withColumns(
-        {"score": F.col("terms.score"), "terms": F.col("terms.terms")}
+    found = F.col("terms")
+    log_odds = sum(weight * value for weight, value in zip(model.coefficients, _features(found)))
+    weighed = docs.withColumn("terms", _evidence(model.characters, model.lexicon))
+    return weighed.withColumns({"score": 1 / (1 + F.exp(-log_odds)), "terms": found["terms"]})
+
+
+def _distinct_examples(sample: DataFrame, characters: np.ndarray) -> DataFrame:
+    """One of each group of near copies, whose harmless words would else pass for toxic ones."""
+    words = F.regexp_extract_all(restored_text(characters), F.lit(f"[{_LETTERS}]+"), 0)
+    hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
+    return (
+        sample.withColumn("words", F.array_distinct(words))
+        .groupBy("label", F.slice(hashes, 1, SKETCH_WORDS))
+        .agg(F.min_by(F.struct("doc_id", "text", "words"), "doc_id").alias("first"))
+        .select("label", "first.*")
+    )
+
+
+def _learn_lexicon(examples: DataFrame, toxic_odds: float, max_terms: int) -> dict[str, float]:
+    """``toxic_odds`` are those that a use of any word is in a toxic text."""
+    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
+    stems = (
+        F.when(F.length(word) > n, F.concat(F.left(word, F.lit(n)), F.lit("*")))
+        for n in STEM_LENGTHS
+    )
+    share, least = toxic / (toxic + clean + 0.5), 1 - 1 / (1 + MIN_LIFT * toxic_odds)
+    significance = toxic * F.log(share / least) + clean * F.log((1 - share) / (1 - least))
+    telling = (
+        examples.select("label", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), toxic, clean)
+        .groupBy("term")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where((share > least) & (significance >= MIN_SIGNIFICANCE))
+        .orderBy(significance.desc(), "term")
+        .limit(max_terms)
     )
+    return dict(telling.select("term", F.log(toxic / (clean + 0.5) / toxic_odds)).collect())
+
+
+def _evidence(characters: np.ndarray, lexicon: dict[str, float]) -> Column:
+    """For ``text``: its number of words, the sum of their weights, and the terms that they hit."""
+    terms, weights = pa.array(lexicon, pa.string()), np.fromiter(lexicon.values(), float)
+    look_up = Memo(partial(_hits_in_segments, characters, terms))
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        parts = segments(texts)
+        n_words, hits = look_up(parts.values).flatten()
+        text_of_part = parts.value_parent_indices().to_numpy()
+        text, term = text_of_part[hits.value_parent_indices()], hits.flatten().to_numpy()
+        owners, distinct = np.divmod(np.unique(text << 32 | term), 1 << 32)
+        columns = {
+            "n_words": np.bincount(text_of_part, n_words, len(texts)).astype(np.int64),
+            "weight": np.bincount(text, weights[term], len(texts)).astype(float),
+            "terms": _lists(owners, terms.take(distinct), len(texts)),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    return array_udf(weigh, "n_words long, weight double, terms array<string>")(valid_text())
 
 
-def _terms_of_segments(
-    characters: np.ndarray, parts: pa.Array, lexicon: pa.Array | None = None
-) -> pa.ListArray:
-    """For each segment its restored words, and the stems of longer ones marked with a star."""
-    split = pc.split_pattern_regex(restore_segments(characters, parts), r"[^\pL\pM]+")
+def _hits_in_segments(characters: np.ndarray, terms: pa.Array, parts: pa.Array) -> pa.Array:
+    """For each restored segment, its number of words and the most specific term of each."""
+    split = pc.split_pattern_regex(restore_segments(characters, parts), f"[^{_LETTERS}]+")
     words, owners = split.flatten(), split.value_parent_indices().to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
-    stems = [pc.utf8_replace_slice(words, n, lengths.max(initial=n), "*") for n in STEM_LENGTHS]
-    terms = pa.concat_arrays([words, *stems])
-    wanted = np.concatenate([lengths > n for n in (0, *STEM_LENGTHS)])
-    if lexicon is not None:
-        wanted &= pc.is_in(terms, lexicon).to_numpy(zero_copy_only=False)
-    owners = np.tile(owners, 1 + len(stems))[wanted]
-    order = np.argsort(owners, kind="stable")
-    return _lists(owners[order], terms.filter(wanted).take(order), len(parts))
-
-
-def _distinct_terms(find_terms: Memo, texts: pa.Array) -> pa.ListArray:
-    parts = segments(texts)
-    by_segment = find_terms(parts.values)
-    terms = by_segment.flatten().dictionary_encode()
-    counts = np.diff(list_offsets(by_segment)[list_offsets(parts)])
-    uses = np.sort(np.repeat(np.arange(len(texts)), counts) << 32 | terms.indices.to_numpy())
-    owners, codes = np.divmod(uses[changes(uses)], 1 << 32)
-    return _lists(owners, terms.dictionary.take(codes), len(texts))
+    hits = pc.index_in(words, terms)
+    for n in sorted(STEM_LENGTHS, reverse=True):
+        stems = pc.utf8_replace_slice(words, n, lengths.max(initial=n), "*")
+        hits = pc.coalesce(hits, pc.if_else(lengths > n, pc.index_in(stems, terms), None))
+    n_words = np.bincount(owners[lengths > 0], minlength=len(parts))
+    hit_owners = owners[hits.is_valid().to_numpy(zero_copy_only=False)]
+    columns = [n_words, _lists(hit_owners, hits.drop_null(), len(parts))]
+    return pa.StructArray.from_arrays(columns, ["n_words", "hits"])
 
 
 def _lists(sorted_owners: np.ndarray, values: pa.Array, n_lists: int) -> pa.ListArray:
@@ -122,37 +157,16 @@ def _lists(sorted_owners: np.ndarray, values: pa.Array, n_lists: int) -> pa.List
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def _telling_terms(uses: DataFrame, base_rate: float, max_terms: int) -> DataFrame:
-    """``(term, n_texts)`` for the terms whose texts are most clearly toxic beyond the base rate."""
-    n_texts, n_toxic = F.col("n_texts"), F.col("n_toxic")
-    rate = n_toxic / (n_texts + DOUBT)
-    evidence = n_toxic * F.log(rate / base_rate)
-    evidence += (n_texts - n_toxic) * F.log((1 - rate) / (1 - base_rate))
-    return (
-        uses.groupBy("term")
-        .agg(F.count("*").alias("n_texts"), F.sum("label").alias("n_toxic"))
-        .where((n_toxic >= MIN_TOXIC_TEXTS) & (rate > base_rate))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
-        .select("term", "n_texts")
-    )
+def _features(found: Column) -> list[Column]:
+    per_hundred_words = 100 * found["weight"] / F.greatest(found["n_words"], F.lit(1))
+    return [F.lit(1.0), F.log1p(found["weight"]), F.log1p(per_hundred_words)]
 
 
-def _fit_noisy_or(uses: pa.Table, n_texts: int, n_toxic: int) -> tuple[dict[str, float], float]:
-    """The lexicon and the baseline, by expectation maximisation.
-
-    Each toxic text shares its blame among its terms by their chances, and a term's new chance is
-    its blame per text that has it. Terms that merely keep company with insults lose out.
-    """
-    terms = uses["term"].combine_chunks().dictionary_encode()
-    term, n_terms = terms.indices.to_numpy(), len(terms.dictionary)
-    ids, text = np.unique(uses["doc_id"].to_numpy(), return_inverse=True)
-    exposure = uses["n_texts"].to_numpy()[changes(term)] + DOUBT
-    chances = 0.5 * np.bincount(term, minlength=n_terms) / exposure
-    baseline = 0.5 * n_toxic / n_texts
-    for _ in range(FITTING_ROUNDS):
-        toxic = -np.expm1(np.log1p(-baseline) + np.bincount(text, np.log1p(-chances)[term]))
-        chances = chances * np.bincount(term, 1 / toxic[text], n_terms) / exposure
-        baseline = ((baseline / toxic).sum() + n_toxic - len(ids)) / (n_texts + DOUBT)
-    fitted = zip(terms.dictionary.to_pylist(), chances.tolist())
-    return {name: chance for name, chance in fitted if chance >= MIN_CHANCE}, float(baseline)
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    coefficients = np.zeros(features.shape[1])
+    for _ in range(NEWTON_STEPS):
+        predicted = 1 / (1 + np.exp(-features @ coefficients))
+        gradient = features.T @ (labels - predicted) - RIDGE * coefficients
+        curvature = features.T * (predicted * (1 - predicted)) @ features
+        coefficients += np.linalg.solve(curvature + RIDGE * np.eye(len(coefficients)), gradient)
+    return tuple(coefficients.tolist())
