@@ -78,10 +78,12 @@ class Adjacency:
         return cls._store(links, arcs, attributes, within)
 
     @classmethod
-    def directed(cls, edges: DataFrame, tail: str, head: str, *attributes: str) -> "Adjacency":
+    def directed(
+        cls, edges: DataFrame, tail: str, head: str, *attributes: str, within: Sequence[str] = ()
+    ) -> "Adjacency":
         """Arcs from ``tail`` to ``head``; ``degree`` counts the rows that leave a node."""
         arcs = [(tail, head, 0), (tail, tail, 1), (head, head, 0)]
-        return cls._store(edges, arcs, attributes, ())
+        return cls._store(edges, arcs, attributes, within)
 
     @classmethod
     def _store(
@@ -108,9 +110,7 @@ class Adjacency:
         return self
 
     def __exit__(self, *_) -> None:
-        pinned = vars(self).pop("_pinned", None)
-        if pinned is not None:
-            pinned.unpersist()
+        self._unpin()
 
     @property
     def nodes(self) -> DataFrame:
@@ -130,6 +130,19 @@ class Adjacency:
         hubs = HotKeys("node", tuple(hub for hub in self.hubs.values if hub not in nodes))
         return replace(self, arcs=arcs, hubs=hubs)
 
+    def reversed(self) -> "Adjacency":
+        """A directed graph with every arc turned around."""
+        attributes = self.arcs.drop("node", "neighbour", "degree", *self.within).columns
+        arcs = self.arcs.where("node != neighbour").withColumnsRenamed(
+            {"neighbour": "tail", "node": "head"}
+        )
+        return self.directed(arcs, "tail", "head", *attributes, within=self.within)
+
+    def prepare_searches(self) -> None:
+        """Store now what all searches share, so that none takes it for a table of its own."""
+        if not self.fits_broadcast:
+            _ = self._lists
+
     def by_shuffle(self) -> "Adjacency":
         """The same graph, never broadcast: for a few searches that each cover much of it."""
         return replace(self, fits_broadcast=False)
@@ -155,9 +168,12 @@ class Adjacency:
             for combine in steps:
                 state = combine(self._send_broadcast(state))
             return state
-        state = steps[0](self._send_by_search(seeds, search))
+        state, stored = steps[0](self._send_by_search(seeds, search)), None
         for combine in steps[1:]:
-            state = combine(self._send_by_search(materialize(state), search))
+            spent, stored = stored, materialize(state)
+            if spent is not None:
+                release(spent)
+            state = combine(self._send_by_search(stored, search))
         return state
 
     def explore_levels(
@@ -187,41 +203,45 @@ class Adjacency:
         combine: Combine,
         steps: int = STEPS_PER_TABLE,
         search: str | None = None,
+        width: int = 1,
     ) -> DataFrame:
         """Run several steps as one job and store the state after them.
 
         The arcs stay cached where they are, partitioned and sorted, and only the state moves.
         Naming the ``search`` column of many independent searches allows what ``explore`` does.
+        ``width`` is the most rows that the state can have per node, such as one per year.
         """
-        settings = CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": self._partitions}
+        n_partitions = self.partitions(width)
+        settings = CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": n_partitions}
         with session_settings(self._spark, settings):
             if search and self.fits_broadcast:
                 return materialize(self.explore(state, search, [combine] * steps))
-            arcs = self._pinned.hint("merge")
+            arcs = self._pin(n_partitions).hint("merge")
             for _ in range(steps):
                 sent = self._send_salted(state, arcs)
-                if not self.hubs.values:
-                    # No node receives much, so one shuffle serves the aggregate and the next join.
-                    sent = sent.repartition(self._partitions, "node", *self.within)
+                if width == 1 and not self.hubs.values:
+                    # With one message per arc and no hub, little would merge before the shuffle.
+                    # This way one shuffle serves both the aggregate and the next join.
+                    sent = sent.repartition(n_partitions, "node", *self.within)
                 state = combine(sent)
             return materialize(state)
 
-    def converge(self, state: DataFrame, combine: Combine) -> DataFrame:
+    def converge(self, state: DataFrame, combine: Combine, width: int = 1) -> DataFrame:
         """Step until no row of the state is ``changed``, a column that ``combine`` must give."""
-        state = self.advance(state, combine)
+        state = self.advance(state, combine, width=width)
         while not state.where("changed").isEmpty():
-            earlier, state = state, self.advance(state, combine)
+            earlier, state = state, self.advance(state, combine, width=width)
             release(earlier)
         return state.drop("changed")
 
+    def partitions(self, width: int = 1) -> int:
+        """Enough partitions for a step that sends ``width`` messages along every arc."""
+        return partitions_for(self._spark, self.n_arcs * width)
+
     @property
     def _spark(self) -> SparkSession:
         return self.arcs.sparkSession
 
-    @cached_property
-    def _partitions(self) -> int:
-        return partitions_for(self._spark, self.n_arcs)
-
     @property
     def _keys(self) -> list[str]:
         return [*self.hubs.join_keys, *self.within]
@@ -231,9 +251,20 @@ class Adjacency:
         return self.hubs.split(self.arcs, "neighbour")
 
     @cached_property
-    def _pinned(self) -> DataFrame:
-        spread = self._salted.repartition(self._partitions, *self._keys)
-        return spread.sortWithinPartitions(self._keys).persist()
+    def _pinned(self) -> dict[int, DataFrame]:
+        """The cached arcs, if any, by their number of partitions."""
+        return {}
+
+    def _pin(self, n_partitions: int) -> DataFrame:
+        if n_partitions not in self._pinned:
+            self._unpin()
+            spread = self._salted.repartition(n_partitions, *self._keys)
+            self._pinned[n_partitions] = spread.sortWithinPartitions(self._keys).persist()
+        return self._pinned[n_partitions]
+
+    def _unpin(self) -> None:
+        while self._pinned:
+            self._pinned.popitem()[1].unpersist()
 
     @cached_property
     def _lists(self) -> DataFrame:
