@@ -77,3 +77,18 @@ def chain(length: int, year: int = 1992, closed: bool = False) -> Model:
     ids = random.Random(length).sample(range(10**6), length)
     edges = list(zip(ids, ids[1:] + ids[:closed]))
     return Model(edges, [(node, year) for node in ids])
+
+
+def dated(edges: list[tuple], year: int = 1995) -> Model:
+    return Model(edges, [(node, year) for node in {end for edge in edges for end in edge}])
+
+
+def many_hubs(n_hubs: int, degree: int, seed: int = 0) -> Model:
+    """Hubs that each cite and are cited by ``degree`` papers, among a sparse random graph."""
+    rng, ids = random.Random(seed), range(n_hubs, 2 * n_hubs * degree)
+    edges = [(rng.choice(ids), rng.choice(ids)) for _ in range(len(ids) // 4)]
+    for hub in range(n_hubs):
+        edges += [(node, hub) for node in rng.sample(ids, degree)]
+        edges += [(hub, node) for node in rng.sample(ids, degree)]
+    dates = [(hub, 1991 + hub % 2) for hub in range(n_hubs)]
+    return Model(edges, dates + [(node, rng.randint(1991, 1992)) for node in ids])

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from citelapse.operators.rank import paper_rank
 from citelapse.operators.structure import density_by_year, triangles_by_year
 from tests.brute_force import Model, distances
 from tests.frames import by_key
-from tests.samples import EMPTY, MESSY_YEARS, chain, messy, with_hubs
+from tests.samples import EMPTY, MESSY_YEARS, chain, dated, messy, with_hubs
 
 
 @pytest.mark.parametrize("model", [messy(1, n_citations=40), chain(150), EMPTY])
@@ -59,6 +59,29 @@ def test_diameter_by_year(spark, model):
     assert by_key(diameter_by_year(model.graph(spark), MESSY_YEARS)) == expected
 
 
+def decoy_graph(arm, stalk):
+    """The 64 papers farthest from a dense core are not the ends of the diameter: two arms are."""
+    edges = [*combinations(range(70), 2), (101, 301), (201, 301)]
+    for path in ([0, *range(101, 101 + arm)], [0, *range(201, 201 + arm)], range(301, 301 + stalk)):
+        edges += pairwise(path)
+    return edges + [(300 + stalk, leaf) for leaf in range(400, 464)]
+
+
+@pytest.mark.parametrize(("arm", "stalk", "expected"), [(5, 4, (148, 10)), (7, 6, (154, 14))])
+def test_diameter_when_no_suspect_lies_at_some_distance(spark, arm, stalk, expected):
+    graph = dated(decoy_graph(arm, stalk)).graph(spark)
+    assert by_key(diameter_by_year(graph, [1995])) == {1995: expected}
+
+
+def test_diameter_of_the_stored_graph(spark, small_data):
+    model, expected = Model.stored(spark, small_data), {}
+    for year in (1994, 1998, 2002):
+        reached = distances(model.neighbours(year))
+        largest = min(reached.values(), key=lambda found: (-len(found), min(found)))
+        expected[year] = (len(largest), max(max(reached[node].values()) for node in largest))
+    assert by_key(diameter_by_year(model.graph(spark), list(expected))) == expected
+
+
 def test_density_is_null_where_it_is_not_defined(spark):
     figures = by_key(density_by_year(messy(1).graph(spark), [5, 8]))
     assert figures == {5: (0, 0, None, None), 8: (1, 0, 0.0, None)}
