@@ -12,11 +12,11 @@ from citelapse.functions.counting import or_zero
 from citelapse.plans.increments import unseen
 from citelapse.plans.skew import lookup
 from citelapse.plans.years import running_totals, union_all
-from citelapse.sources.versions import Versions
+from citelapse.sources.versions import Log, Versions
 
 TABLES = {
-    "events": "kind string, event_id bigint",
-    "tallies": "kind string, node_id bigint, year int, n_rows bigint",
+    "events": Log("kind string, event_id bigint", key="event_id"),
+    "tallies": Log("kind string, node_id bigint, year int, n_rows bigint"),
     "yearly": "year int, new_nodes bigint, new_edges bigint",
     "series": "year int, n_nodes bigint, n_edges bigint",
 }

@@ -9,27 +9,29 @@ from pyspark.sql import functions as F
 
 from citelapse.operators.graph import first_years
 from citelapse.plans.years import union_all
-from citelapse.sources.versions import Versions
+from citelapse.sources.versions import Log, Versions
 
 
 class CitationTable:
     """Distinct citations ``(src, dst, origin, last_logged_at)``.
 
     ``origin`` tells whether a citation was ``stored`` in bulk, came by ``feed``, or ``both``.
+    A merge writes only its own delivery. Readers and compaction combine the rows of a citation.
     """
 
     SCHEMA = "src bigint, dst bigint, origin string, last_logged_at timestamp"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = Versions(spark, path, {"citations": self.SCHEMA})
+        self._versions = Versions(spark, path, {"citations": Log(self.SCHEMA, "src", _combined)})
 
     def read(self) -> DataFrame:
         """The table as the last finished merge left it."""
-        return self._versions.latest("citations")
+        return _combined(self._versions.appended("citations"))
 
     def store(self, edges: DataFrame) -> DataFrame:
         """Merge in a bulk load of ``(src, dst)``."""
-        return self._merge(edges.selectExpr("src", "dst", "'stored' AS origin"))
+        never = "timestamp(NULL) AS last_logged_at"
+        return self._merge(edges.selectExpr("src", "dst", "'stored' AS origin", never))
 
     def merge_feed(self, feed: DataFrame) -> DataFrame:
         """Insert the feed's new citations, and note on known ones when they were last logged."""
@@ -38,15 +40,16 @@ class CitationTable:
         )
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        stored, fed = (F.bool_or(F.col("origin").isin(name, "both")) for name in ("stored", "feed"))
-        origin = F.when(stored & fed, "both").when(stored, "stored").otherwise("feed")
-        merged = (
-            union_all([self.read(), rows.dropna(subset=["src", "dst"])])
-            .groupBy("src", "dst")
-            .agg(origin.alias("origin"), F.max("last_logged_at").alias("last_logged_at"))
-        )
         with self._versions.update() as write:
-            return write("citations", merged)
+            write("citations", _combined(rows.dropna(subset=["src", "dst"])))
+        return self.read()
+
+
+def _combined(rows: DataFrame) -> DataFrame:
+    stored, fed = (F.bool_or(F.col("origin").isin(name, "both")) for name in ("stored", "feed"))
+    origin = F.when(stored & fed, "both").when(stored, "stored").otherwise("feed")
+    last_logged_at = F.max("last_logged_at").alias("last_logged_at")
+    return rows.groupBy("src", "dst").agg(origin.alias("origin"), last_logged_at)
 
 
 class PaperYearTable:

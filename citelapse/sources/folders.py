@@ -30,9 +30,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Leave the marker that Spark's writers leave after a complete write."""
-    file_system, marker = resolve(spark, f"{folder}/{FINISHED_MARKER}")
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def mark_finished(spark: SparkSession, folder: str, name: str = FINISHED_MARKER) -> None:
+    """Leave an empty file, by default the one that Spark's writers leave after a complete write."""
+    file_system, marker = resolve(spark, f"{folder}/{name}")
     file_system.create(marker, False).close()
 
 

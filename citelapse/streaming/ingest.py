@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citelapse.plans.increments import unseen
 from citelapse.sources.tables import SCHEMAS
 from citelapse.sources.text import parse_edges
-from citelapse.sources.versions import Versions
+from citelapse.sources.versions import Log, Versions
 from citelapse.streaming.runner import (
     Trigger,
     checkpointed,
@@ -44,13 +44,16 @@ def start_new_citations(
 
     A citation may come again any time later, so the memory of what was passed on cannot expire.
     The output table is that memory; the stream itself holds no state that would grow.
+    The first batch sorts a copy of the stored citations, in which later ones look up their own.
     """
     versions = _new_citations(spark, output)
 
     def pass_on(batch: DataFrame) -> None:
-        known = stored.select(ENDS).unionByName(versions.appended("citations"))
         with versions.update() as write:
-            write("citations", unseen(batch, known, ENDS))
+            known = versions.appended("stored").unionByName(versions.appended("citations"))
+            if versions.count() == 0:
+                known = write("stored", stored.select(ENDS).dropna().distinct())
+            write("citations", unseen(batch, known, ["dst", "src"]))
 
     citations = stream_feed(spark, citation_feed, "citation_feed").select(ENDS).dropna()
     return start_updates(citations, versions, pass_on, trigger)
@@ -62,4 +65,5 @@ def read_new_citations(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _new_citations(spark: SparkSession, output: str) -> Versions:
-    return Versions(spark, output, {"citations": SCHEMAS["citation_edges"]})
+    log = Log(SCHEMAS["citation_edges"], key="src")
+    return Versions(spark, output, {"stored": log, "citations": log})

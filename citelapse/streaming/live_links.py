@@ -2,6 +2,7 @@
 
 A later date event can still move a live citation's year, or the time it went live, back. Both only
 ever fall, so a batch just appends the rows it has recomputed and readers take the least values.
+Citations are filed under both of their papers, so a batch looks up only those that its dates touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citelapse.operators.graph import first_years
+from citelapse.plans.increments import matching
 from citelapse.plans.skew import lookup
 from citelapse.plans.workspace import materialize
 from citelapse.plans.years import union_all
 from citelapse.sources.text import with_year
-from citelapse.sources.versions import Versions
+from citelapse.sources.versions import Log, Versions
 from citelapse.streaming.runner import Trigger, start_updates, stream_feed
 
 CITATION = ["event_id", "src", "dst", "logged_at"]
-_CITATION_SCHEMA = "event_id bigint, src bigint, dst bigint, logged_at timestamp"
+_EVENT = "event_id bigint, src bigint, dst bigint"
+
+
+def _earliest(revisions: DataFrame) -> DataFrame:
+    return revisions.groupBy("event_id", "src", "dst").agg(
+        F.min("since_year").alias("since_year"), F.min("live_at").alias("live_at")
+    )
+
+
 TABLES = {
-    "dates": "node_id bigint, first_year int, dated_at timestamp",
-    "waiting": _CITATION_SCHEMA,
-    "live": f"{_CITATION_SCHEMA}, since_year int, live_at timestamp",
+    "dates": Log("node_id bigint, first_year int, dated_at timestamp", key="node_id"),
+    "citations": Log(f"{_EVENT}, logged_at timestamp, node_id bigint", key="node_id"),
+    "live": Log(f"{_EVENT}, since_year int, live_at timestamp", merge=_earliest),
 }
 
 
@@ -35,24 +45,19 @@ def start_live_links(
 ) -> StreamingQuery:
     """Match the citation feed against ``stored_dates`` and the date feed. Nothing expires."""
     versions = Versions(spark, output, TABLES)
-    stored_papers = materialize(first_years(stored_dates))
 
     def match(batch: DataFrame) -> None:
         events = materialize(batch)
+        arrived = events.where(F.col("src") != F.col("dst")).select(CITATION).distinct()
+        new_dates = _date_facts(events)
         with versions.update() as write:
-            new_dates = write("dates", _date_facts(events))
-            citations = union_all(
-                [
-                    events.where(F.col("src") != F.col("dst")),
-                    versions.latest("waiting"),
-                    _touching(versions.appended("live"), new_dates),
-                ]
-            )
-            facts = union_all([stored_papers, versions.appended("dates"), new_dates])
-            undecided = materialize(citations.select(CITATION).distinct())
-            judged = materialize(_with_dates(undecided, facts))
-            write("waiting", judged.where(F.col("since_year").isNull()).select(CITATION))
-            write("live", judged.where(F.col("since_year").isNotNull()))
+            touched = matching(versions.appended("citations"), new_dates.select("node_id"))
+            undecided = materialize(arrived.unionByName(touched.select(CITATION)).distinct())
+            if versions.count() == 0:
+                new_dates = union_all([new_dates, first_years(stored_dates)])
+            facts = union_all([versions.appended("dates"), write("dates", new_dates)])
+            write("citations", _ends(arrived))
+            write("live", _live(undecided, facts))
 
     citation_events = stream_feed(spark, citation_feed, "citation_feed").select(CITATION)
     date_events = with_year(stream_feed(spark, date_feed, "date_feed"))
@@ -65,15 +70,14 @@ def read_live_links(spark: SparkSession, output: str) -> DataFrame:
 
     ``live_at`` is when the citation and a date for each of its papers had all been logged.
     """
-    revisions = Versions(spark, output, TABLES).appended("live")
-    return revisions.groupBy("event_id", "src", "dst").agg(
-        F.min("since_year").alias("since_year"), F.min("live_at").alias("live_at")
-    )
+    return _earliest(Versions(spark, output, TABLES).appended("live"))
 
 
 def read_waiting_citations(spark: SparkSession, output: str) -> DataFrame:
     """``(event_id, src, dst, logged_at)`` for the citations that still lack a date."""
-    return Versions(spark, output, TABLES).latest("waiting")
+    versions = Versions(spark, output, TABLES)
+    citations = versions.appended("citations").select(CITATION).distinct()
+    return citations.join(versions.appended("live"), "event_id", "left_anti")
 
 
 def _date_facts(events: DataFrame) -> DataFrame:
@@ -88,26 +92,21 @@ def _ends(citations: DataFrame) -> DataFrame:
     return citations.withColumn("node_id", F.explode(F.array("src", "dst")))
 
 
-def _touching(citations: DataFrame, papers: DataFrame) -> DataFrame:
-    return lookup(_ends(citations), papers, "node_id", "left_semi")
-
-
-def _with_dates(citations: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add ``since_year``, null while an end is undated, and ``live_at``.
+def _live(citations: DataFrame, facts: DataFrame) -> DataFrame:
+    """The citations between dated papers, with their ``since_year`` and ``live_at``.
 
     A fact without ``dated_at`` is a stored date: nothing ever had to wait for that paper.
     """
     waited_until = F.when(F.bool_and(F.col("dated_at").isNotNull()), F.min("dated_at"))
     papers = (
-        facts.join(_ends(citations).select("node_id").distinct(), "node_id", "left_semi")
+        matching(facts, _ends(citations).select("node_id"))
         .groupBy("node_id")
         .agg(F.min("first_year"), waited_until)
     )
     for end in ("src", "dst"):
-        citations = lookup(citations, papers.toDF(end, f"{end}_year", f"{end}_at"), end, "left")
-    both_dated = F.col("src_year").isNotNull() & F.col("dst_year").isNotNull()
+        citations = lookup(citations, papers.toDF(end, f"{end}_year", f"{end}_at"), end)
     return citations.select(
-        *CITATION,
-        F.when(both_dated, F.greatest("src_year", "dst_year")).alias("since_year"),
+        *CITATION[:3],
+        F.greatest("src_year", "dst_year").alias("since_year"),
         F.greatest("logged_at", "src_at", "dst_at").alias("live_at"),
     )
