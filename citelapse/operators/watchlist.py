@@ -11,7 +11,9 @@ from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS
 from citelapse.operators.pairs import node_pairs
 from citelapse.operators.reach import seat_in_blocks
 from citelapse.operators.traversal import breadth_first, neighbourhoods, papers_per_seat, per_seat
+from citelapse.plans.increments import lowering
 from citelapse.plans.skew import lookup
+from citelapse.plans.workspace import materialize
 from citelapse.plans.years import DEFAULT_YEARS, each_year, totals_as_of, union_all
 
 
@@ -101,7 +103,14 @@ def watchlist_influence(
             "node AS watched_id", "neighbour AS node", "src_year AS since_year"
         )
         direct = lookup(arcs.where("node != watched_id"), works, "watched_id", "left_semi")
-        built_on = cited_by.converge(direct.withColumn("changed", F.lit(True)), pass_on)
+        # Only the frontier moves. What it finds is compared with the rest after every few steps.
+        found, width = [materialize(direct.withColumn("changed", F.lit(True)))], works.count()
+        while not (frontier := found[-1].where("changed")).isEmpty():
+            reached = cited_by.advance(frontier, pass_on, search="watched_id", width=width)
+            earlier = lowering(reached, union_all(found), ["watched_id", "node"], "since_year")
+            found.append(materialize(earlier))
+    first_year = F.min("since_year").alias("since_year")
+    built_on = union_all(found).groupBy("watched_id", "node").agg(first_year)
     changes = union_all(
         [
             works.withColumn("since_year", F.lit(min(years))),
