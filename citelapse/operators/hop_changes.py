@@ -1,6 +1,12 @@
-"""How distances shrink from one year to the next, counted from the masks of ``reach``."""
+"""How distances shrink from one year to the next, counted from the masks of ``reach``.
+
+Where hubs dominate, a census first counts the changes as if all paths led through a hub. The search
+without the hubs then corrects that for the pairs it visits: it takes back their changes by hub
+routes alone, and adds their true ones.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -8,11 +14,15 @@ from pyspark.sql import functions as F
 
 from citelapse.operators import reach
 from citelapse.operators.adjacency import Adjacency
+from citelapse.operators.batching import Batching
 from citelapse.operators.graph import CitationGraph
 from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS, IN_SNAPSHOT
+from citelapse.operators.hub_reach import HubRoutes, with_earlier
 from citelapse.plans.skew import lookup
 from citelapse.plans.years import DEFAULT_YEARS
 
+_CHANGE = ["year", "old_hops", "new_hops"]
+
 
 def distance_changes_by_year(
     graph: CitationGraph,
@@ -26,51 +36,110 @@ def distance_changes_by_year(
     """
     if max_hops < 2:
         raise ValueError("distances can only shrink to two hops or more")
-    snapshots = sorted({*years, *(year - 1 for year in years)})
+    changes = _Changes(graph.as_of(max(years)), years, max_hops)
+    adjacency = Adjacency.undirected(changes.graph.links, "since_year")
+    routes = HubRoutes.find(adjacency, changes.views, max_hops, paired=True)
+    searched = routes.rest if routes else adjacency
 
-    def within(view: str, hops: str) -> str:
-        return f"masks[({view}) * {max_hops} + {hops} - 1]"
+    def search(seats: DataFrame) -> DataFrame:
+        masks = changes.all_masks(searched, seats)
+        return changes.count(changes.corrections(masks, routes, seats) if routes else masks, seats)
 
-    was_within = f"if(old_hops > {max_hops}, existing[view - 1], {within('view - 1', 'old_hops')})"
-    was_at = f"{was_within} & ~{within('view - 1', 'old_hops - 1')}"
-    is_at = f"{within('view', 'new_hops')} & ~{within('view', 'new_hops - 1')}"
-    changes = ", ".join(f"({old}, {new})" for new, old in combinations(range(2, max_hops + 2), 2))
+    counts = Batching().run(searched, search)
+    if routes:
+        counts = counts.unionByName(changes.through_hubs(routes))
     # Each pair is seen from both of its ends.
-    return (
-        _all_masks(graph.as_of(max(years)), snapshots, max_hops)
-        .select("*", F.posexplode(F.lit(snapshots)).alias("view", "year"))
-        .where(F.col("year").isin(*years))
-        .where(f"node_year < year AND {within('view', str(max_hops))} != 0")
-        .selectExpr("*", f"inline(array({changes})) AS (old_hops, new_hops)")
-        .groupBy("year", "old_hops", "new_hops")
-        .agg(F.expr(f"sum(bit_count({was_at} & {is_at})) DIV 2 AS n_pairs"))
-        .where("n_pairs > 0")
-    )
-
-
-def _all_masks(graph: CitationGraph, snapshots: list[int], max_hops: int) -> DataFrame:
-    """``(node_year, masks, existing)`` for each block and each node that it reaches.
-
-    ``masks`` runs through the hop counts of the first snapshot, then those of the next, and so on.
-    ``existing`` has, for each snapshot, the papers of the block that are in it.
-    """
-    views = [IN_SNAPSHOT.format(year=year) for year in snapshots]
-    adjacency = Adjacency.undirected(graph.links, "since_year")
-    seats = reach.seat_by_neighbourhood(adjacency)
-    per_level = ", ".join(
-        f"bit_or(if(hops = {hops}, {view}, 0))"
-        for view in reach.view_columns(views)
-        for hops in range(1, max_hops + 1)
-    )
-    masks = (
-        reach.masks_within(adjacency, seats, views, max_hops)
-        .groupBy("block", "node")
-        .agg(F.expr(f"array({per_level}) AS masks"))
-    )
-    per_year = ", ".join(f"bit_or(if(node_year <= {y}, shiftleft(1L, bit), 0))" for y in snapshots)
-    blocks = (
-        graph.with_years(seats, "node")
-        .groupBy("block")
-        .agg(F.expr(f"array({per_year}) AS existing"))
-    )
-    return lookup(graph.with_years(masks, "node"), blocks, "block").drop("block", "node")
+    return counts.groupBy(_CHANGE).agg(F.expr("sum(n) DIV 2 AS n_pairs")).where("n_pairs > 0")
+
+
+@dataclass(frozen=True)
+class _Changes:
+    graph: CitationGraph
+    years: Sequence[int]
+    max_hops: int
+
+    @property
+    def snapshots(self) -> list[int]:
+        return sorted({*self.years, *(year - 1 for year in self.years)})
+
+    @property
+    def views(self) -> reach.Views:
+        return [IN_SNAPSHOT.format(year=year) for year in self.snapshots]
+
+    def all_masks(self, adjacency: Adjacency, seats: DataFrame) -> DataFrame:
+        """``(block, node, masks, sign)`` for each block and each node that it reaches.
+
+        ``masks`` runs through the hop counts of the first snapshot, then those of the next.
+        """
+        per_level = ", ".join(
+            f"bit_or(if(hops = {hops}, {view}, 0))"
+            for view in reach.view_columns(self.views)
+            for hops in range(1, self.max_hops + 1)
+        )
+        return (
+            reach.masks_within(adjacency, seats, self.views, self.max_hops)
+            .groupBy("block", "node")
+            .agg(F.expr(f"array({per_level}) AS masks"), F.lit(1).alias("sign"))
+        )
+
+    def corrections(self, masks: DataFrame, routes: HubRoutes, seats: DataFrame) -> DataFrame:
+        """Each row of masks twice: with the hub routes added, and negatively with those alone."""
+        cells = masks.select("block", "node", F.posexplode("masks").alias("cell", "mask"))
+        view, hops = f"int(cell DIV {self.max_hops}) AS view", f"cell % {self.max_hops} + 1 AS hops"
+        n_cells = len(self.views) * self.max_hops
+        per_cell = ", ".join(f"bit_or(if(cell = {cell}, mask, 0))" for cell in range(n_cells))
+        signed = "stack(2, 1, mask | routed, -1, routed) AS (sign, mask)"
+        return (
+            routes.with_routed(cells.selectExpr("*", view, hops), seats)
+            .selectExpr("block", "node", "cell", signed)
+            .groupBy("block", "node", "sign")
+            .agg(F.expr(f"array({per_cell}) AS masks"))
+        )
+
+    def count(self, masks: DataFrame, seats: DataFrame) -> DataFrame:
+        """``(*_CHANGE, n)``: the ordered pairs for which the masks show each change."""
+        limit = self.max_hops
+
+        def within(view: str, hops: str) -> str:
+            return f"masks[({view}) * {limit} + {hops} - 1]"
+
+        per_year = (f"bit_or(if(node_year <= {y}, shiftleft(1L, bit), 0))" for y in self.snapshots)
+        blocks = (
+            self.graph.with_years(seats, "node")
+            .groupBy("block")
+            .agg(F.expr(f"array({', '.join(per_year)}) AS existing"))
+        )
+        was_within = f"if(old_hops > {limit}, existing[view - 1], {within('view - 1', 'old_hops')})"
+        was_at = f"{was_within} & ~{within('view - 1', 'old_hops - 1')}"
+        is_at = f"{within('view', 'new_hops')} & ~{within('view', 'new_hops - 1')}"
+        changes = ", ".join(f"({old}, {new})" for new, old in combinations(range(2, limit + 2), 2))
+        return (
+            lookup(self.graph.with_years(masks, "node"), blocks, "block")
+            .select("*", F.posexplode(F.lit(self.snapshots)).alias("view", "year"))
+            .where(F.col("year").isin(*self.years))
+            .where(f"node_year < year AND {within('view', str(limit))} != 0")
+            .selectExpr("*", f"inline(array({changes})) AS (old_hops, new_hops)")
+            .groupBy(_CHANGE)
+            .agg(F.expr(f"sum(sign * bit_count({was_at} & {is_at})) AS n"))
+        )
+
+    def through_hubs(self, routes: HubRoutes) -> DataFrame:
+        """``(*_CHANGE, n)`` by hub routes alone, from a census of this and last year's profiles."""
+        census = (
+            self.graph.with_years(with_earlier(routes.arriving), "node")
+            .withColumn("year", F.get(F.lit(self.snapshots), F.col("view")))
+            .where(F.col("year").isin(*self.years) & (F.col("node_year") < F.col("year")))
+            .groupBy("year", "profile", "earlier")
+            .count()
+        )
+        others = census.toDF("year", "other_profile", "other_earlier", "other_count")
+        old, new = (
+            routes.layout.distance(F.col(name), F.col(f"other_{name}"))
+            for name in ("earlier", "profile")
+        )
+        n_pairs = F.col("count") * F.col("other_count")
+        return (
+            census.join(F.broadcast(others), "year")
+            .select("year", old.alias("old_hops"), new.alias("new_hops"), n_pairs.alias("n"))
+            .where("new_hops > 1 AND new_hops < old_hops")
+        )

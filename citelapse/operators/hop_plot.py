@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citelapse.functions.counting import or_zero, pairs_among
 from citelapse.operators import hub_reach, reach
 from citelapse.operators.adjacency import Adjacency
+from citelapse.operators.batching import Batching
 from citelapse.operators.graph import CitationGraph, undirected_links
 from citelapse.operators.snapshots import endpoint_nodes
 from citelapse.plans.years import DEFAULT_YEARS, totals_as_of, union_all, year_rows
@@ -48,6 +49,7 @@ def hop_plot(
     years: Sequence[int] = DEFAULT_YEARS,
     max_hops: int = DEFAULT_MAX_HOPS,
     first_hop: FirstHop = "edges",
+    batching: Batching = Batching(),
 ) -> DataFrame:
     """``(year, g1, g2, ...)``: the unordered pairs within each number of hops in each snapshot.
 
@@ -56,13 +58,13 @@ def hop_plot(
     """
     if first_hop not in ("edges", "pairs"):
         raise ValueError(f"first_hop must be 'edges' or 'pairs', not {first_hop!r}")
-    return _plot_of_links(graph.as_of(max(years)).links, years, max_hops, first_hop)
+    return _plot_of_links(graph.as_of(max(years)).links, years, max_hops, first_hop, batching)
 
 
 def undated_hop_plot(edges: DataFrame, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
     """One row ``(n_nodes, g1, g2, ...)`` for citations without dates; ``g1`` counts their rows."""
     links = undirected_links(edges).withColumn("since_year", F.lit(0))
-    plot = _plot_of_links(links, [0], max_hops, "edges")
+    plot = _plot_of_links(links, [0], max_hops, "edges", Batching())
     size = endpoint_nodes(edges).agg(F.count("node_id").alias("n_nodes"))
     columns = ["n_nodes", *hop_columns(max_hops)]
     return union_all([size, plot]).agg(*(F.sum(name).alias(name) for name in columns))
@@ -99,17 +101,19 @@ def pairs_by_distance(
     max_hops: int,
     directed: bool = False,
     view: str = IN_SNAPSHOT,
+    batching: Batching = Batching(),
 ) -> DataFrame:
     """``(year, hops, n_pairs)``: the pairs at exactly each distance, zeros included.
 
     ``view`` is the SQL condition under which an arc counts in a ``{year}``.
     """
-    count_within = reach.count_within if directed else hub_reach.count_within
     totals = []
     for batch in batched(sorted(set(years)), YEARS_PER_SEARCH):
         views = [view.format(year=int(year)) for year in batch]
-        sums = (F.sum(name).alias(name) for name in reach.view_columns(views))
-        per_hops = count_within(adjacency, views, max_hops).groupBy("hops").agg(*sums)
+        own = batching.within(f"from-{batch[0]}")
+        per_hops = _per_hops(
+            hub_reach.count_within(adjacency, views, max_hops, _per_hops, directed, own)
+        )
         ordered_pairs = F.col("n") - adjacency.n_nodes
         totals.append(
             reach.per_view(per_hops, views, "n").select(
@@ -121,6 +125,11 @@ def pairs_by_distance(
     return exact_distances(union_all(totals), years, max_hops)
 
 
+def _per_hops(counts: DataFrame) -> DataFrame:
+    views = counts.drop("node", "hops").columns
+    return counts.groupBy("hops").agg(*(F.sum(name).alias(name) for name in views))
+
+
 def exact_distances(within: DataFrame, years: Sequence[int], max_hops: int) -> DataFrame:
     """From ``(year, hops, n_within)`` to ``(year, hops, n_pairs)``, with zeros for missing rows."""
     grid = year_hop_grid(within.sparkSession, years, max_hops)
@@ -193,7 +202,7 @@ def effective_diameter_by_year(
     """``(year, n_pairs, pair_share, effective_diameter)`` over the pairs within ``max_hops``.
 
     ``pair_share`` tells how much of the graph these pairs cover. Where it is small, use
-    ``estimates.approx_effective_diameter``, which has no limit on hops.
+    ``pivots.approx_effective_diameter``, which has no limit on hops.
     """
     n_pairs = F.sum("n_pairs")
     share = F.try_divide(n_pairs, n_pairs + F.min("n_remaining"))
@@ -206,7 +215,7 @@ def effective_diameter_by_year(
 def paper_reach(graph: CitationGraph, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
     """``(node_id, r1, r2, ...)``: how many other papers lie within each number of hops."""
     names = hop_columns(max_hops, "r")
-    counts = hub_reach.count_within(Adjacency.undirected(graph.links), ["true"], max_hops)
+    counts = nodes_within(Adjacency.undirected(graph.links), max_hops)
     rows = union_all([counts.toDF("node_id", "hops", "n"), graph.papers.select("node_id")])
     return rows.groupBy("node_id").agg(
         *(
@@ -216,11 +225,20 @@ def paper_reach(graph: CitationGraph, max_hops: int = DEFAULT_MAX_HOPS) -> DataF
     )
 
 
+def nodes_within(adjacency: Adjacency, max_hops: int) -> DataFrame:
+    """Rows ``(node, hops, n)`` that add up to the nodes within ``hops`` of each, and itself."""
+
+    def sum_up(counts: DataFrame) -> DataFrame:
+        return counts.toDF("node", "hops", "n").groupBy("node", "hops").agg(F.sum("n").alias("n"))
+
+    return hub_reach.count_within(adjacency, ["true"], max_hops, sum_up)
+
+
 def _plot_of_links(
-    links: DataFrame, years: Sequence[int], max_hops: int, first_hop: FirstHop
+    links: DataFrame, years: Sequence[int], max_hops: int, first_hop: FirstHop, batching: Batching
 ) -> DataFrame:
     adjacency = Adjacency.undirected(links, "since_year", "n_rows")
-    distances = pairs_by_distance(adjacency, years, max_hops)
+    distances = pairs_by_distance(adjacency, years, max_hops, batching=batching)
     if first_hop == "edges":
         farther = distances.where(F.col("hops") > 1)
         distances = citation_rows(adjacency.links, years).unionByName(farther)

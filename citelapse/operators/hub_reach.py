@@ -1,4 +1,4 @@
-"""Exact reach counts in an undirected graph where a few hubs have a large share of the links.
+"""Exact reach counts in a graph where a few hubs have a large share of the links.
 
 A hub with ``d`` links puts ``d * d / 2`` pairs within two hops, too many even as bits. But a path
 through a hub depends only on how far each end is from it. So each node gets a *profile*, its
@@ -6,39 +6,43 @@ distances to the top hubs, and the pairs that a hub joins are counted from a cen
 The ordinary search then runs without the hubs and adds the pairs that they do not join.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelapse.functions.bitsets import WORD_BITS, intersects, only_bit, shifted, union_of, without
+from citelapse.functions.counting import or_zero
 from citelapse.operators import reach
 from citelapse.operators.adjacency import Adjacency
+from citelapse.operators.batching import Batching
 from citelapse.plans.skew import lookup
 from citelapse.plans.workspace import materialize
+from citelapse.plans.years import union_all
 
-# Bounds the census: as many hubs are taken as give at most this many profiles in a view.
-MAX_PROFILES = 1024
+# Bounds the census: as many hubs are taken as leave at most this many profiles in use in a view.
+MAX_PROFILES = 4096
 
 # A hub is worth the detour when the pairs of its neighbours outnumber all arcs by this factor.
 DOMINANCE = 8
 
 
 def count_within(
-    adjacency: Adjacency, views: reach.Views, max_hops: int, sources: DataFrame | None = None
+    adjacency: Adjacency,
+    views: reach.Views,
+    max_hops: int,
+    sum_up: Callable[[DataFrame], DataFrame],
+    directed: bool = False,
+    batching: Batching = Batching(),
 ) -> DataFrame:
-    """The same counts as ``reach.count_within``, at a cost that dominant hubs do not square."""
-    hubs = dominant_hubs(adjacency, max_hops)
-    if not hubs:
-        return reach.count_within(adjacency, views, max_hops, sources)
-
-    layout = _ProfileLayout(len(hubs), max_hops)
-    profiles = materialize(_profiles(adjacency, hubs, views, layout))
-    rest = adjacency.isolating(hubs)
-    seats = reach.seat_by_neighbourhood(rest, sources)
-    seated = materialize(seats.join(profiles, "node"))
-    around = _around_hubs(_masks(rest, seats, views, max_hops), profiles, seated, layout)
-    counts = around.unionByName(_through_hubs(profiles, seated, layout))
-    names = enumerate(reach.view_columns(views))
-    return counts.selectExpr("node", "hops", *(f"if(view = {at}, n, 0) AS {v}" for at, v in names))
+    """What ``sum_up`` makes of each batch's ``reach.count_within``, without squaring any hub."""
+    routes = HubRoutes.find(adjacency, views, max_hops, directed)
+    if routes:
+        return batching.run(routes.rest, lambda seats: sum_up(routes.count_within(seats, views)))
+    return batching.run(
+        adjacency, lambda seats: sum_up(reach.count_within(adjacency, seats, views, max_hops))
+    )
 
 
 def dominant_hubs(adjacency: Adjacency, max_hops: int) -> list[int]:
@@ -48,12 +52,10 @@ def dominant_hubs(adjacency: Adjacency, max_hops: int) -> list[int]:
     top_degree = adjacency.arcs.agg(F.max("degree")).first()[0]
     if top_degree**2 < 2 * DOMINANCE * adjacency.n_arcs:
         return []
-    distances = max_hops + 1
-    room = max(n for n in range(WORD_BITS // distances + 1) if distances**n <= MAX_PROFILES)
-    return list(adjacency.hubs.values[:room])
+    return list(adjacency.hubs.values[: (WORD_BITS - 1) // (max_hops + 1)])
 
 
-class _ProfileLayout:
+class ProfileLayout:
     """A profile is one word. For each ``j`` from 0 on, it lists the hubs within ``j`` hops."""
 
     def __init__(self, n_hubs: int, max_hops: int):
@@ -65,6 +67,10 @@ class _ProfileLayout:
         """The part of a profile that lists ``hubs`` as being within ``hops``."""
         return shifted(hubs, hops * self.n_hubs)
 
+    def entries_of_first(self, n_hubs: int) -> int:
+        """All entries for the first few hubs."""
+        return sum(1 << at for at in self.positions if at % self.n_hubs < n_hubs)
+
     def partners(self, profile: Column, hops: Column) -> Column:
         """The entries of which a second profile needs one for a path of ``hops`` through a hub."""
         return union_of(
@@ -72,17 +78,127 @@ class _ProfileLayout:
             for spent in range(self.max_hops + 1)
         )
 
+    def distance(self, profile: Column, other: Column) -> Column:
+        """The hops, at least 1, of the shortest path through a hub, or else ``max_hops + 1``."""
+        lengths = range(1, self.max_hops + 1)
+        paths = (F.when(intersects(self.partners(profile, F.lit(n)), other), n) for n in lengths)
+        return F.coalesce(*paths, F.lit(self.max_hops + 1))
+
     def _hubs(self, profile: Column, hops: int) -> Column:
         return F.shiftright(profile, hops * self.n_hubs).bitwiseAND((1 << self.n_hubs) - 1)
 
 
+@dataclass(frozen=True)
+class HubRoutes:
+    """The paths through the top ``hubs``, and the ``rest`` of the graph without them.
+
+    ``leaving`` and ``arriving`` are ``(node, view, profile)`` for the nodes that reach a hub and
+    for those that one reaches. They differ only in a directed graph.
+    """
+
+    hubs: list[int]
+    rest: Adjacency
+    layout: ProfileLayout
+    leaving: DataFrame
+    arriving: DataFrame
+
+    @classmethod
+    def find(
+        cls,
+        adjacency: Adjacency,
+        views: reach.Views,
+        max_hops: int,
+        directed: bool = False,
+        paired: bool = False,
+    ) -> "HubRoutes | None":
+        """The routes, unless no hub dominates. A ``paired`` census is one of ``with_earlier``."""
+        hubs = dominant_hubs(adjacency, max_hops)
+        if not hubs:
+            return None
+        layout = ProfileLayout(len(hubs), max_hops)
+        graphs = [adjacency, adjacency.reversed()] if directed else [adjacency]
+        tables = [materialize(_profiles(graph, hubs, views, layout)) for graph in graphs]
+        n_hubs = _hubs_in_census(with_earlier(tables[0]) if paired else union_all(tables), layout)
+        profile = F.col("profile").bitwiseAND(layout.entries_of_first(n_hubs))
+        tables = [table.withColumn("profile", profile).where("profile != 0") for table in tables]
+        return cls(hubs[:n_hubs], adjacency.isolating(hubs[:n_hubs]), layout, tables[-1], tables[0])
+
+    def count_within(self, seats: DataFrame, views: reach.Views) -> DataFrame:
+        """The same totals as ``reach.count_within`` gives for the whole graph."""
+        masks = self.with_routed(_masks(self.rest, seats, views, self.layout.max_hops), seats)
+        n_around = F.bit_count(without(F.col("mask"), F.col("routed")))
+        around = masks.select("node", "hops", "view", n_around.alias("n"))
+        names = enumerate(reach.view_columns(views))
+        return around.unionByName(self._through_hubs(seats)).selectExpr(
+            "node", "hops", *(f"if(view = {at}, n, 0) AS {name}" for at, name in names)
+        )
+
+    def with_routed(self, rows: DataFrame, seats: DataFrame) -> DataFrame:
+        """Add to ``(block, node, view, hops)`` the seats that a hub has ``routed`` to the node."""
+        seated = seats.join(self.leaving, "node")
+        per_entry = (
+            f"bit_or(shiftleft(bigint(getbit(profile, {at})), bit))" for at in self.layout.positions
+        )
+        holders = seated.groupBy("block", "view").agg(
+            F.expr(f"array({', '.join(per_entry)}) AS holders")
+        )
+        routed = " | ".join(
+            f"(holders[{at}] & -bigint(getbit(partners, {at})))" for at in self.layout.positions
+        )
+        profiled = lookup(rows, self.arriving, ["node", "view"], "left").withColumn(
+            "partners", self.layout.partners(F.col("profile"), F.col("hops"))
+        )
+        return lookup(profiled, holders, ["block", "view"], "left").select(
+            *rows.columns, or_zero(F.expr(routed)).alias("routed")
+        )
+
+    def _through_hubs(self, seats: DataFrame) -> DataFrame:
+        """For each node, the seats that reach it through a hub. Both broadcasts are a census."""
+        seated = self.leaving.join(seats, "node", "left_semi")
+        census = seated.groupBy("view", F.col("profile").alias("other")).count()
+        per_profile = (
+            self.arriving.select("view", "profile")
+            .distinct()
+            .withColumn("hops", F.explode(F.sequence(F.lit(1), F.lit(self.layout.max_hops))))
+            .withColumn("partners", self.layout.partners(F.col("profile"), F.col("hops")))
+            .join(F.broadcast(census), "view")
+            .where(intersects(F.col("partners"), F.col("other")))
+            .groupBy("view", "profile", "hops")
+            .agg(F.sum("count").alias("n"))
+        )
+        counted = self.arriving.join(F.broadcast(per_profile), ["view", "profile"])
+        return counted.select("node", "hops", "view", "n")
+
+
+def with_earlier(profiles: DataFrame) -> DataFrame:
+    """Add each node's profile in the view before as ``earlier``, which is 0 if it had none."""
+    moved_on = profiles.selectExpr("node", "view + 1 AS view", "profile AS earlier")
+    joined = profiles.join(moved_on, ["node", "view"], "left")
+    return joined.withColumn("earlier", or_zero("earlier"))
+
+
+def _hubs_in_census(profiles: DataFrame, layout: ProfileLayout) -> int:
+    """How many of the hubs can be taken before too many different profiles occur."""
+    if layout.n_hubs == 1:
+        return 1
+    choices = [layout.entries_of_first(n_hubs) for n_hubs in range(2, layout.n_hubs + 1)]
+    words = [f"{name} & entries" for name in profiles.drop("node", "view").columns]
+    kinds = (
+        profiles.withColumn("entries", F.explode(F.lit(choices)))
+        .selectExpr("view", "entries", *words)
+        .distinct()
+    )
+    too_many = kinds.groupBy("view", "entries").count().where(F.col("count") > MAX_PROFILES)
+    return layout.n_hubs - too_many.select("entries").distinct().count()
+
+
 def _masks(adjacency: Adjacency, seats: DataFrame, views: reach.Views, max_hops: int) -> DataFrame:
     masks = reach.masks_within(adjacency, seats, views, max_hops)
     return reach.per_view(masks, views, "mask").where("mask != 0")
 
 
 def _profiles(
-    adjacency: Adjacency, hubs: list[int], views: reach.Views, layout: _ProfileLayout
+    adjacency: Adjacency, hubs: list[int], views: reach.Views, layout: ProfileLayout
 ) -> DataFrame:
     """``(node, view, profile)`` for the nodes within reach of a hub."""
     position = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("node")) - 1
@@ -101,43 +217,3 @@ def _profiles(
         .groupBy("node", "view")
         .agg(F.bit_or(layout.entry(F.col("mask"), F.col("hops"))).alias("profile"))
     )
-
-
-def _through_hubs(profiles: DataFrame, seated: DataFrame, layout: _ProfileLayout) -> DataFrame:
-    """For each node, the sources that reach it through a hub. Both broadcasts are census-sized."""
-    census = seated.groupBy("view", F.col("profile").alias("other")).count()
-    joined = intersects(layout.partners(F.col("profile"), F.col("hops")), F.col("other"))
-    per_profile = (
-        profiles.select("view", "profile")
-        .distinct()
-        .withColumn("hops", F.explode(F.sequence(F.lit(1), F.lit(layout.max_hops))))
-        .join(F.broadcast(census), "view")
-        .where(joined)
-        .groupBy("view", "profile", "hops")
-        .agg(F.sum("count").alias("n"))
-    )
-    counted = profiles.join(F.broadcast(per_profile), ["view", "profile"])
-    return counted.select("node", "hops", "view", "n")
-
-
-def _around_hubs(
-    masks: DataFrame, profiles: DataFrame, seated: DataFrame, layout: _ProfileLayout
-) -> DataFrame:
-    """For each node, the sources in ``masks`` that do not also reach it through a hub."""
-    holders = seated.groupBy("block", "view").agg(
-        *(
-            F.bit_or(shifted(F.getbit("profile", F.lit(at)), F.col("bit"))).alias(f"holders_{at}")
-            for at in layout.positions
-        )
-    )
-    rows = lookup(masks, profiles, ["node", "view"], "left")
-    rows = rows.withColumn("partners", layout.partners(F.col("profile"), F.col("hops")))
-    counted_already = union_of(
-        F.when(
-            F.getbit("partners", F.lit(at)) == 1, F.coalesce(f"holders_{at}", F.lit(0))
-        ).otherwise(0)
-        for at in layout.positions
-    )
-    return lookup(rows, holders, ["block", "view"], "left").select(
-        "node", "hops", "view", F.bit_count(without(F.col("mask"), counted_already)).alias("n")
-    )

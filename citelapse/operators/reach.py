@@ -31,18 +31,15 @@ def seat_in_blocks(nodes: DataFrame, *order: str) -> DataFrame:
     return materialize(numbered.select("node", block.alias("block"), bit.alias("bit")))
 
 
-def seat_by_neighbourhood(adjacency: Adjacency, sources: DataFrame | None = None) -> DataFrame:
+def seat_by_neighbourhood(adjacency: Adjacency) -> DataFrame:
     """Seat together the nodes that have the same busiest node within two hops, and within one.
 
     Such nodes reach nearly the same papers, so their masks fill up and the state stays small.
-    ``sources`` restricts the seats to some nodes.
     """
     tie = F.pmod(F.xxhash64("node"), F.lit(1 << _TIE_BITS))
     weights = adjacency.nodes.select("node", (F.shiftleft("degree", _TIE_BITS) + tie).alias("near"))
     near = gather(near=F.max("near"))(adjacency.send(weights))
     anchors = gather(far=F.max("near"), near=kept("near"))(adjacency.send(near))
-    if sources is not None:
-        anchors = anchors.join(sources, "node", "left_semi")
     return seat_in_blocks(anchors, "far", "near")
 
 
@@ -71,13 +68,11 @@ def masks_within(adjacency: Adjacency, seats: DataFrame, views: Views, max_hops:
     return adjacency.explore_levels(seeds, "block", gather("block", "hops", **merged), max_hops)
 
 
-def count_within(
-    adjacency: Adjacency, views: Views, max_hops: int, sources: DataFrame | None = None
-) -> DataFrame:
-    """Rows ``(node, hops, *view_columns)`` that add up to the sources within ``hops`` of a node.
+def count_within(adjacency: Adjacency, seats: DataFrame, views: Views, max_hops: int) -> DataFrame:
+    """Rows ``(node, hops, *view_columns)`` that add up to the seats within ``hops`` of a node.
 
-    ``sources`` defaults to all nodes. A source counts itself, in every view.
+    A seated node counts itself, in every view.
     """
-    masks = masks_within(adjacency, seat_by_neighbourhood(adjacency, sources), views, max_hops)
+    masks = masks_within(adjacency, seats, views, max_hops)
     counts = (f"bit_count({name}) AS {name}" for name in view_columns(views))
     return masks.selectExpr("node", "hops", *counts)

@@ -6,6 +6,7 @@ import pytest
 
 from citelapse.operators import hop_plot as plots
 from citelapse.operators.adjacency import Adjacency
+from citelapse.operators.batching import Batching
 from citelapse.operators.hub_reach import dominant_hubs
 from tests import brute_force
 from tests.frames import by_key, in_order
@@ -36,6 +37,16 @@ def test_a_graph_too_large_to_broadcast_gives_the_same_counts(spark, no_broadcas
     assert by_key(plot) == model.hop_plot(MESSY_YEARS, max_hops=5)
 
 
+def test_batches_add_up_and_leave_only_their_counts(spark, no_broadcast, monkeypatch, tmp_path):
+    model, n_tables = messy(7, n_papers=300, n_citations=500), []
+    monkeypatch.setattr("citelapse.plans.workspace.shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr("citelapse.operators.batching.STARTS_PER_BATCH", 100)
+    batching = Batching(on_batch=lambda *_: n_tables.append(len(list(tmp_path.glob("*/table-*")))))
+    plot = plots.hop_plot(model.graph(spark), MESSY_YEARS, 3, batching=batching)
+    assert by_key(plot) == model.hop_plot(MESSY_YEARS, 3)
+    assert len(n_tables) == 3 and len(set(n_tables)) == 1
+
+
 def test_more_years_than_one_search_holds(spark):
     years = range(1994 - plots.YEARS_PER_SEARCH, 1997)
     assert by_key(plots.hop_plot(RING.graph(spark), years, 2)) == RING.hop_plot(years, 2)
