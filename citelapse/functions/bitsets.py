@@ -37,3 +37,8 @@ def intersects(mask: Column, other: Column) -> Column:
 def each_position() -> Column:
     """A generator of the 64 bit positions."""
     return F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)))
+
+
+def seat_at(number: str) -> tuple[Column, Column]:
+    """The ``block`` and the ``bit`` in it that a number from 0 on stands for."""
+    return F.expr(f"{number} DIV {WORD_BITS} AS block"), F.expr(f"{number} % {WORD_BITS} AS bit")

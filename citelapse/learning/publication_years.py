@@ -7,19 +7,19 @@ from citelapse.learning.models import fit_linear
 from citelapse.operators.graph import CitationGraph, undirected_links
 from citelapse.plans.workspace import materialize
 
-# A year more than this many interquartile ranges outside the quartiles is taken for a typo.
-FENCE = 3
 
-
-def impute_publication_years(graph: CitationGraph) -> DataFrame:
+def impute_publication_years(graph: CitationGraph, fence: float = 3.0) -> DataFrame:
     """``(node_id, n_neighbours, estimated_year)`` for each undated id with a dated neighbour.
 
     A paper comes shortly after the latest paper it cites and shortly before the earliest that cites
     it. How shortly is learned from the dated papers, each judged by its neighbours alone.
+
+    A year more than ``fence`` interquartile ranges outside the quartiles is taken for a typo. It
+    is neither learned from nor estimated, but its paper still counts as a neighbour.
     """
     quartiles = graph.papers.approxQuantile("first_year", [0.25, 0.5, 0.75], 0.001)
     lower, median, upper = quartiles or (0.0, 0.0, 0.0)
-    slack = FENCE * max(1.0, upper - lower)
+    slack = fence * max(1.0, upper - lower)
     earliest, latest = lower - slack, upper + slack
 
     records = materialize(

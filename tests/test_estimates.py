@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -11,7 +12,7 @@ from citelapse.queries import estimates
 from tests import brute_force
 from tests.brute_force import Model
 from tests.frames import by_key
-from tests.samples import EMPTY, MESSY_YEARS, chain, messy
+from tests.samples import EMPTY, MESSY_YEARS, chain, dated, messy
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,39 @@ def test_effective_diameter_is_exact_in_small_components(spark):
     assert figures == exact_diameters(model, MESSY_YEARS, rel=1e-9)
 
 
+def test_distance_distribution(spark, small):
+    reached = brute_force.distances(small.neighbours(2002))
+    exact = Counter(hops for a in reached for b, hops in reached[a].items() if a < b)
+    found = by_key(pivots.approx_distance_distribution(small.graph(spark), [2002]).drop("year"))
+    assert [found[hops] for hops in (1, 2, 3)] == [exact[hops] for hops in (1, 2, 3)]
+    assert sum(found.values()) == pytest.approx(exact.total())
+    drift = accumulate(found.get(hops, 0) - exact[hops] for hops in sorted(exact))
+    assert max(map(abs, drift)) < pivots.DEFAULT_ERROR * exact.total()
+
+
+def test_a_smaller_error_draws_more_samples(spark):
+    assert pivots.pivots_for(0.01) > pivots.pivots_for(0.035) == 64
+    assert hop_estimates.probes_for(0.01) == 4 * hop_estimates.probes_for(0.02)
+    model = messy(1, n_papers=150, n_citations=400)
+    plot = hop_estimates.approx_hop_plot(model.graph(spark), [1996], 2, standard_error=0.01)
+    assert by_key(plot, 2) == exact_hop_plot(model, [1996], 2)
+    figures = pivots.approx_effective_diameter(model.graph(spark), [1996], error=0.01)
+    assert by_key(figures) == exact_diameters(model, [1996], rel=1e-9)
+
+
+RING_OF_HUBS = [(100 * t, 100 * t + leaf) for t in range(40) for leaf in range(1, 50)]
+RING_OF_HUBS += [(100 * t, 100 * ((t + 1) % 40)) for t in range(40)]
+LONG_PATH = [(n, n + step) for n in range(400) for step in range(1, 6)]
+
+
+@pytest.mark.parametrize("edges", [RING_OF_HUBS, LONG_PATH], ids=["ring of hubs", "long path"])
+def test_closeness_where_a_few_pivots_do_not_suffice(spark, edges):
+    closeness = by_key(pivots.approx_closeness(dated(edges).graph(spark), 1995))
+    exact = exact_closeness(dated(edges), 1995)
+    close = sum(closeness[node] == pytest.approx(exact[node], rel=0.15) for node in exact)
+    assert close >= 0.99 * len(exact)
+
+
 def test_closeness(spark, small, small_data):
     closeness = by_key(estimates.approx_closeness(spark, small_data))
     exact = exact_closeness(small, 2002)
