@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from citelapse.operators import growth, quality, snapshots
 from citelapse.operators.graph import CitationGraph
@@ -93,11 +92,14 @@ def test_sql_binds_the_year_and_leaves_no_views_behind(spark, dirty):
     assert not spark.catalog.tableExists("edges")
 
 
-def test_sql_does_not_replace_a_view_of_the_caller(spark, dirty):
+def test_sql_leaves_the_views_and_caches_of_the_caller_alone(spark, dirty):
+    edges, dates = dirty[0].where("src > 0").cache(), dirty[1]
     spark.range(2).createTempView("dates")
+    statement = "WITH d AS (SELECT node_id n FROM dates) SELECT n FROM d WHERE n > 5 ORDER BY -n;"
     try:
-        with pytest.raises(AnalysisException, match="already exists"):
-            snapshots.graph_sql(*dirty, "SELECT 1")
+        assert in_order(snapshots.graph_sql(edges, dates, statement)) == [(7,), (6,)]
         assert spark.table("dates").count() == 2
+        assert edges.storageLevel.useMemory
     finally:
         spark.catalog.dropTempView("dates")
+        edges.unpersist()
