@@ -1,33 +1,115 @@
 """Walks from ``a`` in search of ``b``, one hop at a time, for looking at a search as it unfolds.
 
-A walk is ``(a, b, path, hit)``; ``hit`` is 1 if its path has just arrived at ``b``. For distances
-and shortest paths in bulk, ``requests`` is far cheaper.
+A row ``(a, b, year, path, hit, n_walks)`` stands for the walks with one path in the snapshot of
+``year``; ``hit`` is 1 if the path has just arrived at ``b``. For distances and shortest paths in
+bulk, ``requests`` is far cheaper.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelapse.operators.adjacency import Adjacency
-from citelapse.plans.skew import lookup
+from citelapse.functions.counting import or_zero
+from citelapse.operators.graph import CitationGraph
+from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS
+from citelapse.plans.skew import HotKeys, lookup
+from citelapse.plans.workspace import materialize
+from citelapse.plans.years import union_all
+
+QUESTION = ["a", "b", "year"]
+
+
+@dataclass(frozen=True)
+class Moves:
+    """Where a walk can go: ``(node, neighbour, since_year, n_rows)``, and each node's first exit.
 
+    Every citation row of a dated paper is a move to whatever it cites, even a null, an undated id
+    or itself. It is also a move back, once what it cites is another dated paper.
+    """
 
-def start_walks(pairs: DataFrame) -> DataFrame:
-    """One walk for each ``(a, b)``, standing at ``a``."""
-    return pairs.select("a", "b", F.array("a").alias("path"), F.lit(0).alias("hit"))
+    table: DataFrame
+    exits: DataFrame
+    hubs: HotKeys
 
+    @classmethod
+    def of(cls, graph: CitationGraph) -> "Moves":
+        """The moves of all years."""
+        rows = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("n_rows"))
+        dated = graph.with_years(graph.with_years(rows, "src"), "dst", how="left")
+        back_since = "if(src != dst AND dst_year IS NOT NULL, greatest(src_year, dst_year), NULL)"
+        both = f"stack(2, src, dst, src_year, dst, src, {back_since})"
+        moves = dated.selectExpr(f"{both} AS (node, neighbour, since_year)", "n_rows")
+        table = materialize(moves.dropna(subset="since_year"))
+        first_exit = F.min("since_year").alias("since_year")
+        exits = materialize(table.groupBy("node").agg(first_exit, F.count("*").alias("n")))
+        return cls(table, exits.drop("n"), HotKeys.find(exits, "node", "n"))
 
-def extend_walks(walks: DataFrame, adjacency: Adjacency) -> DataFrame:
-    """Continue each walk to every neighbour of its last node, visited before or not."""
-    sent = adjacency.send(walks.withColumn("node", F.element_at("path", -1)))
-    return sent.where(~F.col("own")).select(
-        "a",
-        "b",
-        F.array_append("path", F.col("node")).alias("path"),
-        (F.col("node") == F.col("b")).cast("int").alias("hit"),
+
+def as_questions(requests: DataFrame) -> DataFrame:
+    """``(request_id, a, b, year)``, with ``a < b`` for two different ids, and else nulls."""
+    differ = F.col("node_a") != F.col("node_b")
+    return requests.select(
+        "request_id",
+        F.when(differ, F.least("node_a", "node_b")).alias("a"),
+        F.when(differ, F.greatest("node_a", "node_b")).alias("b"),
+        F.col("as_of_year").alias("year"),
+    )
+
+
+def start_walks(questions: DataFrame) -> DataFrame:
+    """One walk for each ``(a, b, year)``, standing at ``a``."""
+    return questions.selectExpr(*QUESTION, "array(a) AS path", "0 AS hit", "1L AS n_walks")
+
+
+def extend_walks(walks: DataFrame, moves: Moves, keep_paths: bool = True) -> DataFrame:
+    """Replace each walk by one for each move from its last node, visited before or not.
+
+    A walk without a move stays, once, and a null is added to its path. Without ``keep_paths`` only
+    the last node is kept, so that all walks of a question which end there share a row.
+    """
+    standing, in_time = walks.withColumn("node", F.element_at("path", -1)), "since_year <= year"
+    arcs = moves.hubs.split(moves.table, "neighbour")
+    moved = moves.hubs.repeat(standing).join(arcs, moves.hubs.join_keys).where(in_time)
+    stuck = lookup(standing, moves.exits, "node", "left").where(f"({in_time}) IS NOT TRUE")
+    end = F.col("neighbour")
+    path = F.array_append("path", end) if keep_paths else F.array(end)
+    return (
+        union_all([moved, stuck])
+        .groupBy(*QUESTION, path.alias("path"), end.eqNullSafe(F.col("b")).cast("int").alias("hit"))
+        .agg(F.sum(F.col("n_walks") * F.coalesce("n_rows", F.lit(1))).alias("n_walks"))
     )
 
 
 def unresolved_walks(walks: DataFrame) -> DataFrame:
-    """The walks of the pairs for which no walk has arrived."""
-    resolved = walks.where(F.col("hit") == 1).select("a", "b").distinct()
-    return lookup(walks, resolved, ["a", "b"], "left_anti")
+    """The walks of the questions for which no walk has arrived."""
+    resolved = walks.where(F.col("hit") == 1).select(QUESTION).distinct()
+    return lookup(walks, resolved, QUESTION, "left_anti")
+
+
+def walk_search(
+    graph: CitationGraph, requests: DataFrame, max_hops: int = DEFAULT_MAX_HOPS
+) -> DataFrame:
+    """``(request_id, hops, n_walks, n_arrived, n_dead)`` after each round of a request's search.
+
+    A search extends its walks until one arrives, for at most ``max_hops`` rounds. A request that
+    does not name two different papers of its year's snapshot gets one row of zeros.
+    """
+    moves, asked = Moves.of(graph), as_questions(requests)
+    questions = graph.with_years(asked.select(QUESTION).distinct(), "a", "b")
+    walks = start_walks(questions.where("greatest(a_year, b_year) <= year"))
+    counts = {
+        "n_walks": "n_walks",
+        "n_arrived": "n_walks * hit",
+        "n_dead": "if(path[0] IS NULL, n_walks, 0)",
+    }
+    totals = [F.expr(f"sum({count}) AS {name}") for name, count in counts.items()]
+    rounds = []
+    for hops in range(1, max_hops + 1):
+        walks = materialize(extend_walks(unresolved_walks(walks), moves, keep_paths=False))
+        rounds.append(walks.groupBy(QUESTION).agg(F.lit(hops).alias("hops"), *totals))
+    return lookup(asked, union_all(rounds), QUESTION, "left").select(
+        "request_id",
+        F.coalesce("hops", F.lit(0)).alias("hops"),
+        *(or_zero(name).alias(name) for name in counts),
+    )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelapse.operators import pairs, requests, walks
-from citelapse.operators.adjacency import Adjacency
-from citelapse.queries.inputs import latest_snapshot, stored_graph
-from citelapse.queries.sql_parts import ALL_YEARS, IN_2002
+from citelapse.queries.inputs import stored_graph
+from citelapse.queries.sql_parts import ALL_YEARS
 from citelapse.sources.tables import Corpus
 
 _ROUTES = f"""{ALL_YEARS},
@@ -51,30 +50,41 @@ def requested_pair_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REQUESTED_PAIR_PATHS_SQL = f"{_ROUTES} SELECT * FROM shortest WHERE hops > 0"
 
-_CANDIDATES = f"""{IN_2002},
-candidates AS (
-    SELECT DISTINCT least(node_a, node_b) AS a, greatest(node_a, node_b) AS b
+_QUESTIONS = f"""{ALL_YEARS},
+asked AS (
+    SELECT request_id, least(node_a, node_b) AS a, greatest(node_a, node_b) AS b, as_of_year AS year
     FROM pair_requests WHERE node_a <> node_b),
-unlinked AS (SELECT * FROM candidates ANTI JOIN arcs USING (a, b))"""
+questions AS (SELECT DISTINCT a, b, year FROM asked),
+moves AS (
+    SELECT src AS tail, dst AS head, first_year AS since FROM edges JOIN papers ON node_id = src
+    UNION ALL
+    SELECT dst, src, greatest(s.first_year, d.first_year)
+    FROM edges JOIN papers s ON s.node_id = src JOIN papers d ON d.node_id = dst WHERE src <> dst),
+first_hops AS (
+    SELECT a, b, year, concat(a, '>', head) AS path, (head IS NOT DISTINCT FROM b)::INTEGER AS hit,
+        count(*) AS n_walks
+    FROM questions LEFT JOIN moves ON tail = a AND since <= year GROUP BY ALL)"""
 
 
 def remaining_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested pairs that no single link of 2002 joins."""
-    links = latest_snapshot(spark, data_dir).links
-    return pairs.remaining_pairs(_requested_pairs(spark, data_dir), links)
+    """The requested pairs that no single link joins in the year they were asked for."""
+    questions = _questions(spark, data_dir)
+    linked = questions.join(stored_graph(spark, data_dir).links, ["a", "b"])
+    return pairs.remaining_pairs(questions, linked.where("since_year <= year"), within=["year"])
 
 
-REMAINING_PAIRS_SQL = f"{_CANDIDATES} SELECT * FROM unlinked"
+REMAINING_PAIRS_SQL = f"""{_QUESTIONS}
+SELECT * FROM questions WHERE NOT EXISTS (
+    SELECT 1 FROM moves JOIN papers ON node_id = head
+    WHERE tail = a AND head = b AND greatest(since, first_year) <= year)"""
 
 
 def extend_walks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first hop of the search for each requested pair in 2002, flagged where it arrives."""
+    """The first hop of the search for each requested pair, with its arrivals and dead ends."""
     return _with_text_paths(_first_hops(spark, data_dir))
 
 
-EXTEND_WALKS_SQL = f"""{_CANDIDATES}
-SELECT a, c.b, a || '>' || arcs.b AS path, (arcs.b = c.b)::INTEGER AS hit
-FROM candidates c JOIN arcs USING (a)"""
+EXTEND_WALKS_SQL = f"{_QUESTIONS} SELECT * FROM first_hops"
 
 
 def unresolved_walks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,20 +92,42 @@ def unresolved_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_text_paths(walks.unresolved_walks(_first_hops(spark, data_dir)))
 
 
-UNRESOLVED_WALKS_SQL = f"""{_CANDIDATES}
-SELECT a, u.b, a || '>' || arcs.b AS path, 0 AS hit FROM unlinked u JOIN arcs USING (a)"""
+UNRESOLVED_WALKS_SQL = f"{EXTEND_WALKS_SQL} QUALIFY max(hit) OVER (PARTITION BY a, b, year) = 0"
+
+
+def walk_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The walks, arrivals and dead ends after each round of the search for every request."""
+    asked = Corpus(spark, data_dir).table("pair_requests")
+    return walks.walk_search(stored_graph(spark, data_dir), asked)
+
+
+WALK_SEARCH_JOB_SQL = f"""{_QUESTIONS},
+going AS (
+    SELECT request_id, b, year, a AS node, 0 AS hops FROM asked
+    JOIN papers p ON p.node_id = a AND p.first_year <= year
+    JOIN papers q ON q.node_id = b AND q.first_year <= year
+    UNION ALL
+    SELECT request_id, b, year, head, hops + 1
+    FROM going LEFT JOIN moves ON tail = node AND since <= year WHERE hops < 4),
+rounds AS (
+    SELECT request_id, hops, count(*) AS n_walks, count(*) FILTER (node = b) AS n_arrived,
+        count(*) FILTER (node IS NULL) AS n_dead
+    FROM going WHERE hops > 0 GROUP BY request_id, hops
+    QUALIFY sum(n_arrived) OVER (PARTITION BY request_id ORDER BY hops) = n_arrived)
+SELECT * FROM rounds
+UNION ALL SELECT request_id, 0, 0, 0, 0 FROM pair_requests ANTI JOIN rounds USING (request_id)"""
 
 
-def _requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    asked = Corpus(spark, data_dir).table("pair_requests").where("node_a != node_b")
-    ordered = asked.selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b")
-    return ordered.distinct()
+def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    asked = walks.as_questions(Corpus(spark, data_dir).table("pair_requests"))
+    return asked.dropna(subset="a").select(walks.QUESTION).distinct()
 
 
 def _first_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    adjacency = Adjacency.undirected(latest_snapshot(spark, data_dir).links)
-    return walks.extend_walks(walks.start_walks(_requested_pairs(spark, data_dir)), adjacency)
+    moves = walks.Moves.of(stored_graph(spark, data_dir))
+    return walks.extend_walks(walks.start_walks(_questions(spark, data_dir)), moves)
 
 
 def _with_text_paths(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("path", F.array_join(F.col("path").cast("array<string>"), ">"))
+    """A path such as ``1>2``, or ``1>`` if it has come to nothing."""
+    return rows.withColumn("path", F.array_join(F.col("path").cast("array<string>"), ">", ""))

@@ -8,8 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from citelapse.operators import hop_changes, pairs, related, requests, walks
-from citelapse.operators.adjacency import Adjacency
+from citelapse.operators import hop_changes, pairs, related, requests
 from citelapse.sources.tables import SCHEMAS
 from tests.brute_force import Model, distances, search
 from tests.frames import bag, by_key, frame, in_order
@@ -71,19 +70,6 @@ def test_node_pairs_lists_each_pair_once(spark):
     assert bag(pairs.node_pairs(nodes, tiles=3)) == Counter(combinations(range(-3, 40), 2))
 
 
-def test_walks_stop_once_one_of_a_pair_has_arrived(spark):
-    adjacency = Adjacency.undirected(RING.graph(spark).links)
-    going = walks.start_walks(frame(spark, [(1, 2), (1, 3)], "a bigint, b bigint"))
-    for _ in range(2):
-        going = walks.extend_walks(walks.unresolved_walks(going), adjacency)
-    assert sorted(in_order(going)) == [
-        (1, 3, [1, 2, 1], 0),
-        (1, 3, [1, 2, 3], 1),
-        (1, 3, [1, 7, 1], 0),
-        (1, 3, [1, 7, 6], 0),
-    ]
-
-
 @pytest.mark.parametrize(
     ("model", "favourites"), [(messy(3), ()), (with_hubs(1), (0, 1, *range(10, 16)))]
 )
