@@ -41,35 +41,43 @@ def disruption_scores(graph: CitationGraph) -> DataFrame:
     )
 
 
-def delayed_recognition(graph: CitationGraph, max_age: int = 50) -> DataFrame:
-    """``(node_id, peak_age, peak_citers, beauty)`` for each paper cited within ``max_age`` years.
+def delayed_recognition(graph: CitationGraph, plausible_age: int = 50) -> DataFrame:
+    """``(node_id, peak_age, peak_citers, beauty, odd_years)`` for each cited paper.
 
     ``beauty`` is the coefficient of Ke, Ferrara, Radicchi and Flammini (2015): the sum, over the
     years up to a paper's peak, of how far its citations stayed below a straight rise to that peak,
     relative to that year's citations. It is high for papers that lay unnoticed before they rose.
-    ``max_age`` keeps a mistyped year from passing for centuries of neglect.
+
+    A citation from before a paper's year counts at age 0. Such a citation, or one after more than
+    ``plausible_age`` years, sets ``odd_years``: a mistyped year can pass for centuries of neglect.
     """
-    age, count = F.col("age"), F.col("count")
+    age, count, gap = F.col("age"), F.col("count"), F.col("gap")
     histories = (
-        graph.citations.selectExpr("dst AS node_id", "bigint(src_year) - dst_year AS age")
-        .where(age.between(0, max_age))
-        .groupBy("node_id", age.cast("int").alias("age"))
-        .count()
+        graph.citations.selectExpr("dst AS node_id", "bigint(src_year) - dst_year AS gap")
+        .groupBy("node_id", F.greatest(gap, F.lit(0)).alias("age"))
+        .agg(F.count("*").alias("count"), F.bool_or(~gap.between(0, plausible_age)).alias("odd"))
         .groupBy("node_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct(age, count))).alias("history"),
+            F.sort_array(F.collect_list(F.struct(age, count))).alias("history"),
             F.min_by(age, F.struct(-count, age)).alias("peak_age"),
             F.max(count).alias("peak_citers"),
+            or_zero(F.max(F.when(age == 0, count))).alias("start"),
+            F.bool_or("odd").alias("odd_years"),
         )
     )
+    # Everything is scaled by the peak's age, which keeps the sums whole for as long as possible.
+    span, start, peak = F.col("peak_age").cast("double"), F.col("start"), F.col("peak_citers")
+    cited_years = F.filter("history", lambda year: year["age"] <= span)
 
-    def citers(at_age: Column) -> Column:
-        return or_zero(F.try_element_at("history", at_age))
+    def line(year: Column) -> Column:
+        return start * span + (peak - start) * year["age"].cast("double")
 
-    def add_shortfall(total: Column, at_age: Column) -> Column:
-        start = citers(F.lit(0))
-        line = start + (F.col("peak_citers") - start) * at_age / F.greatest("peak_age", F.lit(1))
-        return total + (line - citers(at_age)) / F.greatest(citers(at_age), F.lit(1))
+    def add_shortfall(total: Column, year: Column) -> Column:
+        return total + (line(year) - year["count"] * span) / year["count"]
 
-    beauty = F.aggregate(F.sequence(F.lit(0), "peak_age"), F.lit(0.0), add_shortfall)
-    return histories.select("node_id", "peak_age", "peak_citers", beauty.alias("beauty"))
+    # Years without citations may be countless. They fall short by the line itself.
+    whole_line = span * (span + 1) * (start + peak) / 2
+    silent = F.aggregate(cited_years, whole_line, lambda rest, year: rest - line(year))
+    shortfall = silent + F.aggregate(cited_years, F.lit(0.0), add_shortfall)
+    beauty = (shortfall / F.greatest(span, F.lit(1))).alias("beauty")
+    return histories.select("node_id", "peak_age", "peak_citers", beauty, "odd_years")

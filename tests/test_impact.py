@@ -1,5 +1,7 @@
 """Disruption, delayed recognition and assortativity on graphs whose answers are known."""
 
+from collections import Counter, defaultdict
+
 import pytest
 
 from citelapse.operators.impact import delayed_recognition, disruption_scores
@@ -25,7 +27,31 @@ def test_only_a_late_rise_is_a_beauty(spark):
         [*((citer, 1) for citer, _ in late_citers), (1, 2), (1, 2), (10, 2), (10, 3), (2, 10)],
         [(1, 1990), (2, 1990), (3, 7), *late_citers],
     )
-    assert by_key(delayed_recognition(model.graph(spark))) == {1: (4, 8, 2 + 4 + 6), 2: (0, 1, 0)}
+    assert by_key(delayed_recognition(model.graph(spark))) == {
+        1: (4, 8, 2 + 4 + 6, False),
+        2: (0, 1, 0, False),
+        3: (1987, 1, 993, True),
+        10: (0, 1, 0, True),
+    }
+
+
+def test_every_cited_paper_has_a_beauty_whatever_its_years(spark):
+    base = messy(2, n_papers=30, n_citations=200)
+    edges = [*base.edges, (99, 1), (99, 2), (99, 3), (1, 3)]
+    model = Model(edges, [*base.dates, (1, 1900), (2, 2001), (3, -(2**31))])
+    ages = defaultdict(Counter)
+    for src, others in model.cited(2002).items():
+        for dst in others:
+            ages[dst][max(0, model.first_year[src] - model.first_year[dst])] += 1
+    found = by_key(delayed_recognition(model.graph(spark).as_of(2002)))
+    assert found.keys() == ages.keys() >= {1, 2, 3}
+    assert found.pop(3) == (2**31 + 1900, 1, pytest.approx((2**31 + 1899) / 2), True)
+    for paper, row in found.items():
+        n = ages[paper]
+        peak = min(n, key=lambda age: (-n[age], age))
+        line = [n[0] + (n[peak] - n[0]) * age / max(peak, 1) for age in range(peak + 1)]
+        beauty = sum((height - n[age]) / max(1, n[age]) for age, height in enumerate(line))
+        assert row[:3] == (peak, n[peak], pytest.approx(beauty))
 
 
 def test_a_star_is_perfectly_disassortative(spark):
