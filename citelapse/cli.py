@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from citelapse import queries
-from citelapse.jobs import loading, reports
+from citelapse.jobs import baselines, hop_runs, loading, reports
 from citelapse.plans.workspace import temporary_tables
 from citelapse.session import build_session
 from citelapse.sources.folders import require_absent
@@ -48,8 +48,8 @@ def year_range(text: str) -> range:
     return years
 
 
-def hop_count(text: str) -> int:
-    """Read a number of hops, at least 1."""
+def positive(text: str) -> int:
+    """Read a whole number, at least 1."""
     if int(text) < 1:
         raise ValueError(text)
     return int(text)
@@ -64,12 +64,13 @@ def query_name(text: str) -> str:
 
 JOBS = {
     "growth": reports.run_growth_series,
-    "hop-plot": reports.run_hop_plot,
-    "resume-hop-plot": reports.resume_hop_plot,
+    "hop-plot": hop_runs.run_hop_plot,
+    "resume-hop-plot": hop_runs.resume_hop_plot,
     "distinct-hop-plot": reports.run_distinct_hop_plot,
     "hop-plot-range": reports.run_hop_plot_range,
     "undated-hop-plot": reports.run_undated_hop_plot,
     "report": reports.run_evolution_report,
+    "shuffle": baselines.run_shuffle,
     "load-citations": loading.load_citations,
     "load-dates": loading.load_dates,
     "quarantine": loading.quarantine_bad_lines,
@@ -86,7 +87,10 @@ OPTIONS = {
     "dates": {"help": "date file, or a folder of them"},
     "output": {"help": "folder to write"},
     "years": {"type": year_range, "help": "a year or a range (default: 1992-2002)"},
-    "max_hops": {"type": hop_count, "help": "the greatest number of hops (default: 4)"},
+    "max_hops": {"type": positive, "help": "the greatest number of hops (default: 4)"},
+    "years_per_search": {"type": positive, "help": "years to count, and publish, at a time"},
+    "batches": {"type": positive, "help": "parts of each search to save (default: by its size)"},
+    "seed": {"type": int, "help": "chooses the random graph (default: 1)"},
     "overwrite": {"action": "store_true", "help": "replace existing output"},
     "name": {"type": query_name, "help": "one of the names that 'list' prints"},
     "data_dir": {"help": "folder of Parquet tables"},

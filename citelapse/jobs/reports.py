@@ -11,23 +11,13 @@ from pyspark.sql import functions as F
 
 from citelapse.operators.graph import CitationGraph
 from citelapse.operators.growth import growth_as_of, growth_series
-from citelapse.operators.hop_plot import (
-    DEFAULT_MAX_HOPS,
-    FirstHop,
-    hop_plot,
-    hop_plot_schema,
-    undated_hop_plot,
-)
+from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS, FirstHop, hop_plot, undated_hop_plot
 from citelapse.plans.workspace import materialize
-from citelapse.plans.years import DEFAULT_YEARS, union_all
+from citelapse.plans.years import DEFAULT_YEARS
 from citelapse.sources import csv
 from citelapse.sources.folders import require_absent
 from citelapse.sources.text import read_dates, read_edges
 
-# The two subfolders that ``run_hop_plot`` and ``resume_hop_plot`` write.
-BY_YEAR = "by_year"
-ALL_YEARS = "all_years"
-
 
 def run_growth_series(
     spark: SparkSession, citations: str, dates: str, output: str, overwrite: bool = False
@@ -38,54 +28,6 @@ def run_growth_series(
     return _as_one_file(series, output, overwrite)
 
 
-def run_hop_plot(
-    spark: SparkSession,
-    citations: str,
-    dates: str,
-    output: str,
-    years: Sequence[int] = DEFAULT_YEARS,
-    max_hops: int = DEFAULT_MAX_HOPS,
-    overwrite: bool = False,
-) -> DataFrame:
-    """Write ``year, g1, g2, ...``, with the first hop counting citation lines.
-
-    ``<output>/by_year/<year>`` gets all rows up to that year, and ``<output>/all_years`` all rows.
-    """
-    require_absent(spark, output, unless=overwrite)
-    plot = materialize(_plot_of_files(spark, citations, dates, years, max_hops))
-    csv.write_history_by_year(plot, f"{output}/{BY_YEAR}", years, overwrite)
-    return _as_one_file(plot, f"{output}/{ALL_YEARS}", overwrite)
-
-
-def resume_hop_plot(
-    spark: SparkSession,
-    citations: str,
-    dates: str,
-    output: str,
-    years: Sequence[int] = DEFAULT_YEARS,
-    max_hops: int = DEFAULT_MAX_HOPS,
-) -> DataFrame:
-    """Finish a hop-plot run over the same inputs that stopped, or extend it by further years.
-
-    Finished folders are read and left untouched, and only the years they lack are computed.
-    Half-written folders and ``all_years`` are replaced. ``reused`` tells which rows were read.
-    """
-    by_year = f"{output}/{BY_YEAR}"
-    finished = [year for year in csv.finished_years(spark, by_year) if year in years]
-    latest = [csv.year_folder(by_year, year) for year in finished[-1:]]
-    history = csv.read_csv(spark, latest, hop_plot_schema(max_hops))
-    reused = [row.year for row in history.collect() if row.year in years]
-
-    parts = [history.where(F.col("year").isin(reused))]
-    if missing := [year for year in years if year not in reused]:
-        parts.append(_plot_of_files(spark, citations, dates, missing, max_hops))
-    plot = materialize(union_all(parts))
-    unfinished = [year for year in years if year not in finished]
-    csv.write_history_by_year(plot, by_year, unfinished, overwrite=True)
-    written = _as_one_file(plot, f"{output}/{ALL_YEARS}", overwrite=True)
-    return written.withColumn("reused", F.col("year").isin(reused))
-
-
 def run_distinct_hop_plot(
     spark: SparkSession,
     citations: str,

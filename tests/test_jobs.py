@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from citelapse import cli
-from citelapse.jobs import loading, reports
+from citelapse.jobs import hop_runs, loading, reports
 from tests.folders import fingerprint, only_file
 from tests.frames import bag, by_key
 from tests.samples import DIRTY_CITATIONS, DIRTY_DATES, RING, messy
@@ -43,7 +43,7 @@ def test_growth_is_one_sorted_file_that_is_replaced_only_on_request(spark, input
 @pytest.mark.parametrize(
     "job",
     [
-        reports.run_hop_plot,
+        hop_runs.run_hop_plot,
         reports.run_distinct_hop_plot,
         reports.run_hop_plot_range,
         reports.run_evolution_report,
@@ -57,7 +57,7 @@ def test_existing_output_is_refused_before_any_input_is_read(spark, output, job)
 
 
 def test_hop_plot_writes_the_history_up_to_each_year(spark, inputs, output):
-    reports.run_hop_plot(spark, *inputs, str(output), YEARS)
+    hop_runs.run_hop_plot(spark, *inputs, str(output), YEARS)
     assert only_file(output / "all_years") == HOP_PLOT
     for length, year in enumerate(YEARS, start=1):
         assert only_file(output / "by_year" / str(year)) == HOP_PLOT[:length]
@@ -66,15 +66,16 @@ def test_hop_plot_writes_the_history_up_to_each_year(spark, inputs, output):
 def test_resuming_reads_finished_years_and_replaces_a_torn_folder(spark, inputs, output):
     # Made-up counts, which can reach the result only by being read back.
     planted = ["1991,7,7,7,7", "1992,8,8,8,8"]
-    for year, content in ((1991, planted[:1]), (1992, planted), (1993, ["1991,7,"])):
+    hop_runs.run_hop_plot(spark, *inputs, str(output), YEARS[:2])
+    (output / "by_year" / "1993").mkdir()
+    for year, content in ((1992, planted), (1993, ["1991,7,"])):
         folder = output / "by_year" / str(year)
-        folder.mkdir(parents=True)
+        for written in folder.glob("part-*"):
+            written.unlink()
         (folder / "part-0.csv").write_text("\n".join(content))
-        if year < 1993:
-            (folder / "_SUCCESS").touch()
     before = fingerprint(output / "by_year" / "1992")
 
-    result = reports.resume_hop_plot(spark, *inputs, str(output), YEARS)
+    result = hop_runs.resume_hop_plot(spark, *inputs, str(output), YEARS)
 
     assert by_key(result.select("year", "reused")) == {year: year < 1993 for year in YEARS}
     assert only_file(output / "all_years") == planted + HOP_PLOT[2:]
@@ -82,13 +83,44 @@ def test_resuming_reads_finished_years_and_replaces_a_torn_folder(spark, inputs,
     assert fingerprint(output / "by_year" / "1992") == before
 
 
-def test_resuming_from_nothing_and_from_a_finished_run(spark, inputs, output):
-    reports.resume_hop_plot(spark, *inputs, str(output), YEARS)
-    again = reports.resume_hop_plot(spark, "not read", "not read", str(output), YEARS)
+def test_resuming_from_nothing_and_from_a_finished_run(spark, inputs, output, monkeypatch):
+    hop_runs.resume_hop_plot(spark, *inputs, str(output), YEARS)
+    monkeypatch.delattr(hop_runs, "hop_plot")
+    again = hop_runs.resume_hop_plot(spark, *inputs, str(output), YEARS)
     assert bag(again.select("reused")) == {(True,): 4}
     assert only_file(output / "all_years") == HOP_PLOT
 
 
+def test_a_run_stopped_inside_a_search_keeps_its_years_and_batches(spark, inputs, output):
+    def stop(years, n_saved, n_batches):
+        if 1994 in years and n_saved == 1:
+            raise KeyboardInterrupt
+
+    pace = {"years_per_search": 3, "batches": 2}
+    with pytest.raises(KeyboardInterrupt):
+        hop_runs.run_hop_plot(spark, *inputs, str(output), YEARS, on_batch=stop, **pace)
+    assert only_file(output / "by_year" / "1993") == HOP_PLOT[:3]
+    assert not (output / "by_year" / "1994").exists()
+    saved = set(output.glob("_progress/*/*/*"))
+
+    result = hop_runs.resume_hop_plot(spark, *inputs, str(output), YEARS, **pace)
+
+    assert by_key(result.select("year", "reused")) == {year: year < 1994 for year in YEARS}
+    assert only_file(output / "all_years") == HOP_PLOT
+    assert [new.stem for new in set(output.glob("_progress/*/*/*")) - saved] == ["2-of-2"]
+
+
+def test_folders_of_other_inputs_or_hop_counts_are_not_reused(spark, inputs, output):
+    hop_runs.run_hop_plot(spark, *inputs, str(output), [1992, 1993], 2)
+    with open(inputs[0], "a") as citations:
+        citations.write("6\t1\n")
+    hop_runs.run_hop_plot(spark, *inputs, str(output), [1992], 2, overwrite=True)
+    resumed = hop_runs.resume_hop_plot(spark, *inputs, str(output), [1992, 1993], 2)
+    assert by_key(resumed) == {1992: (4, 5, True), 1993: (4, 5, False)}
+    fewer_hops = hop_runs.resume_hop_plot(spark, *inputs, str(output), [1992, 1993], 1)
+    assert by_key(fewer_hops) == {1992: (4, False), 1993: (4, False)}
+
+
 def test_distinct_hop_plot_writes_one_row_per_folder(spark, inputs, output):
     paths = ["--citations", inputs[0], "--dates", inputs[1], "--output", str(output)]
     cli.main(["distinct-hop-plot", *paths, "--years", "1993-1994", "--max-hops", "2"])
