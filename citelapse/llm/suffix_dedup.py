@@ -40,8 +40,9 @@ from citelapse.plans.workspace import release
 
 WINDOWS_PER_SLICE = 1 << 16
 
-# A bucket is crowded if it has more runs than an average partition, within these limits.
-MIN_CROWDED_RUNS = 1024
+# A bucket is crowded if it has more than this share of a partition's runs, within these limits.
+CROWDED_SHARE = 1 / 8
+MIN_CROWDED_RUNS = 256
 MAX_CROWDED_RUNS = 16_384
 
 
@@ -54,10 +55,10 @@ def repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
     - ``spans``: the maximal runs of such bytes, as ``(start, end)`` offsets into the UTF-8 text;
     - ``kept``: the remaining bytes. A span may begin or end inside a character.
 
-    A null text is empty, and a text shorter than the window is kept whole. Null ids come last, and
-    the texts of one id are ordered by their hash. Rows with the same id and text count as one
-    document and get the same result. Input columns named like the new ones are replaced. An empty
-    table gives an empty result.
+    A null text is empty, a text shorter than the window is kept, and a very long one is searched
+    whole. Null ids come last, and the texts of one id are ordered by their hash. Rows with the same
+    id and text count as one document and get the same result. Input columns named like the new ones
+    are replaced. An empty table gives an empty result.
     """
     cut = _cut_documents(docs, window, whole_characters=False)
     return unpack(cut, spans=F.col("cut.spans"), kept=F.col("cut.kept"))
@@ -108,7 +109,7 @@ def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
         .select("anchor", "n_runs")
     )
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = (buckets.agg(F.sum("n_runs")).first()[0] or 0) // n_partitions
+    fair_share = (buckets.agg(F.sum("n_runs")).first()[0] or 0) / n_partitions * CROWDED_SHARE
     crowded = F.col("n_runs") > min(max(fair_share, MIN_CROWDED_RUNS), MAX_CROWDED_RUNS)
     members = lookup(runs.drop("recurs"), buckets, "anchor").withColumn("crowded", crowded)
     shared = store(_per_document(members.drop("n_runs"), "shared"))
