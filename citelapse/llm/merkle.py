@@ -26,6 +26,7 @@ LEVELS = ("root", "sections", "paragraphs", "sentences")
 TREE_SCHEMA = ", ".join(f"{level} struct<digests: binary, ends: array<int>>" for level in LEVELS)
 
 _SPANS = "array<struct<start: int, end: int>>"
+_DIFFERENCE = f"likeness: double, removed: {_SPANS}, added: {_SPANS}"
 _SENTENCE = re.compile(r"(?:[^.!?。\n]++|[.!?]++(?!\s))*+[.!?。]*+[^\S\n]*+\n?")
 
 Tree = dict[str, dict]
@@ -35,8 +36,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add each text's ``tree``, and its root as the ``fingerprint``. Nothing is shuffled.
 
     Fingerprints are equal exactly if the texts are, where null is the empty text. Each row is
-    handled on its own, so null ids, repeated rows and empty tables need no care. Input columns
-    named like the new ones are replaced.
+    hashed on its own and whole, so very long texts, null ids, repeated rows and empty tables need
+    no care. Input columns named like the new ones are replaced.
     """
     with_trees = docs.withColumn("tree", merkle_tree("text"))
     return with_trees.withColumn("fingerprint", root_of(F.col("tree")))
@@ -59,7 +60,25 @@ def tree_difference(old: Column, new: Column) -> Column:
       has and that only the new one has. A sentence that was merely moved is in neither;
     - ``likeness``: the share of both texts' characters outside these spans, 1 if both are empty.
     """
-    return cell_udf(compare_trees, f"likeness double, removed {_SPANS}, added {_SPANS}")(old, new)
+    return cell_udf(compare_trees, f"struct<{_DIFFERENCE}>")(old, new)
+
+
+def compare_texts(text: str, *others: str) -> Column:
+    """Compare a text column with others, without passing their trees between processes.
+
+    Gives a struct of the text's ``fingerprint`` and, under the name of each other column, a struct
+    of that one's ``fingerprint`` and its ``tree_difference`` from the text.
+    """
+
+    def compare(*texts: str) -> tuple:
+        trees = list(map(build_tree, texts))
+        own, *roots = (tree["root"]["digests"].hex() for tree in trees)
+        differences = (compare_trees(trees[0], other) for other in trees[1:])
+        return own, *({"fingerprint": root} | found for root, found in zip(roots, differences))
+
+    fields = (f"`{name}` struct<fingerprint: string, {_DIFFERENCE}>" for name in others)
+    schema = ", ".join(["fingerprint string", *fields])
+    return cell_udf(compare, schema)(*map(valid_text, (text, *others)))
 
 
 def build_tree(text: str) -> Tree:

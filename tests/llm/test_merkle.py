@@ -12,6 +12,7 @@ from citelapse.llm.merkle import (
     DIGEST_BYTES,
     LEVELS,
     build_tree,
+    compare_texts,
     compare_trees,
     fingerprint_documents,
     tree_difference,
@@ -69,6 +70,13 @@ def test_stored_trees_locate_an_edit_in_a_very_long_text(spark, tmp_path):
     assert (tuple(found[2]), found[3]) == ((1, [], []), None)
 
 
+def test_texts_can_be_compared_without_storing_their_trees(spark):
+    versions = spark.sql("SELECT 'One. Two.' AS a, 'One. Three.' AS b, string(NULL) AS c")
+    [[found]] = versions.select(compare_texts("a", "a", "b", "c")).collect()
+    assert tuple(found.a) == (found.fingerprint, 1, [], [])
+    assert found.b[1:] == (0.5, [(5, 9)], [(5, 11)]) and found.c[1:] == (0, [(0, 9)], [])
+
+
 def test_odd_rows_other_columns_and_no_rows(spark):
     docs = corpus.with_clashing_columns(corpus.texts(spark, corpus.odd_rows()))
     result = fingerprint_documents(docs)
