@@ -42,7 +42,7 @@ def embedding_groups(
 
     A pair with a cosine of ``min_cosine`` is linked with probability ``recall``, a closer one more
     surely, and a farther one never. ``n_links`` counts the other rows linked directly,
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks the rows with that id.
+    ``component_id`` is the smallest id that links lead to, and ``kept`` marks rows with that id.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     neither do two of different lengths. Repeated rows link with each other. Rows with a null id
@@ -94,7 +94,7 @@ def _findings(nodes: DataFrame, index: CrossPolytope, min_cosine: float) -> Data
     cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("weight").alias("n"))
     inside = lookup(members, cliques, "clique").selectExpr("node", "root", "n - weight AS n_links")
     across = (
-        _tiles(hashed)
+        _tiles(hashed, index)
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
         .mapInArrow(partial(_verify_tiles, index, min_cosine), _FINDINGS)
@@ -155,19 +155,20 @@ def _cliques(centres: list[np.ndarray], radius: float, vectors: pa.Array) -> pa.
     return pa.array(numbers, mask=numbers < 0)
 
 
-def _tiles(hashed: DataFrame) -> DataFrame:
+def _tiles(hashed: DataFrame, index: CrossPolytope) -> DataFrame:
     """Each node with its vector, in every tile where it may meet a partner.
 
     A bucket is a grid. All its entries are dealt to the rows, and all but those of a sole clique to
     the columns. An entry visits the tiles of its row and of its column.
     """
-    entries = hashed.select("node", "clique", F.explode("buckets").alias("bucket"))
+    entries = hashed.select("node", "clique", F.posexplode("buckets").alias("probe", "bucket"))
+    is_home = F.bool_or(F.col("probe") % index.n_probes == 0)
     size, rival_cliques = F.count("*"), F.min("clique") != F.max("clique")
     n_active = F.when(rival_cliques, size).otherwise(size - F.count("clique"))
     grids = (
         entries.groupBy("bucket")
-        .agg(size.alias("size"), n_active.alias("n_active"))
-        .where("size > 1 AND n_active > 0")
+        .agg(size.alias("size"), n_active.alias("n_active"), is_home.alias("is_home"))
+        .where("size > 1 AND n_active > 0 AND is_home")
     )
     n_rows, n_columns = (F.ceil(F.col(count) / TILE_SIDE) for count in ("size", "n_active"))
     is_active = F.col("clique").isNull() | (F.col("n_active") == F.col("size"))
