@@ -27,14 +27,15 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 class Vocabulary:
     """A file of the ``tokenizers`` package, and the id that ends each document.
 
-    The file is read where the job is submitted. The names of special tokens are ordinary text.
-    Set ``by_word`` for a tokenizer that cuts at white space and drops it: a task then encodes each
-    distinct word once, which is several times faster.
+    The file is read where the job is submitted. Set ``by_word`` for a tokenizer that cuts at white
+    space and drops it: a task then encodes each distinct word once, which is several times faster.
+    With ``spell_specials``, a special token's name in a text is encoded as ordinary text.
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    spell_specials: bool = False
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
@@ -42,7 +43,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
 
     Returns ``(doc_id, start, length, doc_tokens, ids)`` per piece, where ``start`` counts the
     document's earlier ids and ``ids`` holds unsigned little-endian 32-bit integers. A null or empty
-    text gives the end id alone. Every row is encoded, whether its id is null or repeated.
+    text gives the end id alone. Every row is encoded whole, however long it is and whether its id
+    is null or repeated. Other columns are ignored, and no rows give no pieces.
     """
     if max_length < 1:
         raise ValueError("a piece needs room for one id")
@@ -50,7 +52,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
     kind, end = arrow_type(_PIECES), np.array(vocabulary.end_id, _ID).tobytes()
 
     def run(batches: Batches) -> Batches:
-        encode = _encoder(definition.value, vocabulary.by_word)
+        encode = _encoder(definition.value, vocabulary)
         for part in slices(batches):
             pieces = []
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"])):
@@ -64,14 +66,14 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
     return texts.mapInArrow(run, _PIECES)
 
 
-def _encoder(definition: bytes, by_word: bool) -> Callable[[pa.Array], list[bytes]]:
+def _encoder(definition: bytes, vocabulary: Vocabulary) -> Callable[[pa.Array], list[bytes]]:
     # A task has one core, so the tokenizer must not start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = vocabulary.spell_specials
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not by_word:
+    if not vocabulary.by_word:
         return lambda texts: [_ids(tokenizer, [text.as_py()]).tobytes() for text in texts]
 
     tokenizer.add_tokens([AddedToken("\n", normalized=False)])

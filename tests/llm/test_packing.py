@@ -18,13 +18,13 @@ from tests.frames import bag, frame, in_order
 from tests.llm import corpus
 
 
-def vocabulary(name="word_bpe_49k.json", by_word=True):
-    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), 1, by_word)
+def vocabulary(name="word_bpe_49k.json", by_word=True, **options):
+    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), 1, by_word, **options)
 
 
-def expected_pieces(rows, path, max_length):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+def expected_pieces(rows, chosen, max_length):
+    tokenizer = Tokenizer.from_file(chosen.path)
+    tokenizer.encode_special_tokens = chosen.spell_specials
     for doc_id, text in rows:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
         for start in range(0, len(ids), max_length):
@@ -58,12 +58,14 @@ def test_a_piece_goes_to_the_shortest_pack():
     assert sorted(entries) == [((6, 1), (2, 1)), ((8, 1),)]
 
 
-@pytest.mark.parametrize("options", [(), ("byte_bpe_50k.json", False)], ids=["words", "texts"])
+@pytest.mark.parametrize(
+    "options", [{}, {"spell_specials": True}, {"name": "byte_bpe_50k.json", "by_word": False}]
+)
 def test_pieces_hold_the_tokenizers_own_ids(spark, options):
     rows = [(1, "It's  A\r\ntest, 1234! <|endoftext|> J̌ ́e ΟΔΟΣ\x1cx"), (2, "w" * 3000)]
     rows += [(3, corpus.prose(3, 60_000)), *corpus.odd_rows()]
-    pieces = token_pieces(corpus.texts(spark, rows), vocabulary(*options), 64)
-    assert bag(pieces) == Counter(expected_pieces(rows, vocabulary(*options).path, 64))
+    pieces = token_pieces(corpus.texts(spark, rows), vocabulary(**options), 64)
+    assert bag(pieces) == Counter(expected_pieces(rows, vocabulary(**options), 64))
 
 
 def test_sequences_give_every_piece_back(spark):
@@ -96,7 +98,7 @@ def test_impossible_lengths_are_refused(spark):
 def test_the_stored_documents(spark, medium_data):
     packed = queries.packed_pieces(spark, medium_data).collect()
     rows = in_order(queries.read_texts(spark, medium_data))
-    pieces = expected_pieces(rows, vocabulary().path, 2048)
+    pieces = expected_pieces(rows, vocabulary(), 2048)
     expected = [(*place, zlib.crc32(ids), total) for *place, total, ids in pieces]
     assert sorted(row[:5] for row in packed) == sorted(expected)
     assert fill_of_sequences(packed, 2048) > 0.99
