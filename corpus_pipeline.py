@@ -1,44 +1,66 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus, and works
-on all that the stage before it kept. All but the last return the columns of ``docs``. What they do
-with null, empty and repeated rows is stated with the operators that they call.
+on all that the stage before it kept. All but the last return the columns of ``docs``, further ones
+of any name included. Every stage reads texts of any length whole, and makes no rows of no rows.
+
+Run it as ``python corpus_pipeline.py <data folder> <output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citelapse.llm import queries
-from citelapse.llm.documents import store
 from citelapse.llm.mixing import mix
 from citelapse.llm.packing import pack
 from citelapse.llm.quality import keep_good
 from citelapse.llm.simhash import drop_near_copies
 from citelapse.llm.suffix_dedup import remove_repeated_spans
-from citelapse.plans.workspace import release
+from citelapse.plans.workspace import scratch_path, temporary_tables
+from citelapse.session import build_session
+from citelapse.sources.folders import require_absent
+from citelapse.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, which include those without words."""
+    """Drop the documents that the classifier rejects, which include null and empty texts.
+
+    Only the text counts, so repeated rows stay or go together, and other nulls do not matter.
+    """
     return keep_good(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one row of each group of exact and near copies: that with the smallest id.
+
+    Null ids come last, and a hash of the row breaks ties, so one of several equal rows stays. Null
+    and empty texts are copies of each other.
+    """
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out text that has occurred before, and drop the documents of which nothing is left."""
+    """Cut out text that has occurred before, and drop the documents of which nothing is left.
+
+    Null and empty texts pass unchanged, null ids come last, and repeated rows are cut alike.
+    """
     return remove_repeated_spans(docs, queries.WINDOW_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, repeat and shorten documents until each source has its share of the words."""
+    """Drop, repeat and shorten documents until each source has its share of the words.
+
+    Null and empty texts go. Null is a source and an id like any other, and repeated rows all count.
+    """
     return mix(docs, queries.rotating_recipe())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each document, with its token ids and its place in a sequence."""
+    """One row for each piece of each document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone. Null ids stay null, and repeated rows are all packed.
+    """
     return pack(queries.checked_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
@@ -51,10 +73,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the result of the last.
+
+    Each result is written to ``<output>/<stage>``, by default in the shared workspace, and read
+    back as the next stage's input. A stage's own intermediate tables are freed once it is done.
+    """
+    output = output or scratch_path(spark, "pipeline")
+    require_absent(spark, output)
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        spent, docs = docs, store(stage(spark, docs, sf_dir))
-        release(spent)
+    for name, stage in STAGES:
+        with temporary_tables(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to write, with one table for each stage")
+    arguments = parser.parse_args()
+    run(build_session("citelapse corpus pipeline"), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
