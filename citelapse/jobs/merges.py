@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelapse.operators.graph import first_years
-from citelapse.plans.years import union_all
+from citelapse.plans.increments import matching
+from citelapse.plans.workspace import materialize
 from citelapse.sources.versions import Log, Versions
 
 
@@ -58,26 +59,33 @@ class PaperYearTable:
     ``change`` tells what the last upsert did to the row: ``inserted``, ``moved`` or ``kept``.
     """
 
-    SCHEMA = "node_id bigint, first_year int, previous_year int, change string"
+    TABLES = {
+        "years": Log("node_id bigint, pub_year int", key="node_id"),
+        "changes": "node_id bigint, previous_year int",
+    }
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = Versions(spark, path, {"papers": self.SCHEMA})
+        self._versions = Versions(spark, path, self.TABLES)
 
     def read(self) -> DataFrame:
         """The table as the last finished upsert left it."""
-        return self._versions.latest("papers")
+        change = F.when(F.col("previous_year").isNull(), "inserted").otherwise("moved")
+        changes = self._versions.latest("changes").withColumn("change", change)
+        papers = first_years(self._versions.appended("years")).join(changes, "node_id", "left")
+        return papers.selectExpr(
+            "node_id",
+            "first_year",
+            "if(change IS NULL, first_year, previous_year) AS previous_year",
+            "coalesce(change, 'kept') AS change",
+        )
 
     def upsert(self, dates: DataFrame) -> DataFrame:
         """Apply ``(node_id, pub_year)`` rows. The earliest year wins, whenever it arrives."""
-        known = self.read().selectExpr("node_id", "first_year AS previous_year")
-        first_year, previous_year = F.least("first_year", "previous_year"), F.col("previous_year")
-        change = (
-            F.when(previous_year.isNull(), "inserted")
-            .when(first_year < previous_year, "moved")
-            .otherwise("kept")
-        )
-        papers = known.join(first_years(dates), "node_id", "full").select(
-            "node_id", first_year.alias("first_year"), previous_year, change.alias("change")
-        )
+        given = materialize(first_years(dates).toDF("node_id", "pub_year"))
+        known = first_years(matching(self._versions.appended("years"), given.select("node_id")))
+        compared = given.join(known.toDF("node_id", "previous_year"), "node_id", "left")
+        changed = materialize(compared.where("previous_year IS NULL OR pub_year < previous_year"))
         with self._versions.update() as write:
-            return write("papers", papers)
+            write("years", changed.drop("previous_year"))
+            write("changes", changed.drop("pub_year"))
+        return self.read()
