@@ -52,8 +52,8 @@ def watchlist_pairs(graph: CitationGraph, watchlist: DataFrame, year: int) -> Da
     snapshot = graph.as_of(year)
     seats = seat_in_blocks(watched_papers(snapshot, watchlist))
     with Adjacency.undirected(snapshot.links, "since_year") as adjacency:
-        link_years = [row[0] for row in adjacency.arcs.select("since_year").distinct().collect()]
-        levels = breadth_first(adjacency, seats.withColumn("year", each_year(link_years or [year])))
+        years = _connecting_years(adjacency, seats) or [year]
+        levels = breadth_first(adjacency, seats.withColumn("year", each_year(years)))
     connected = (
         per_seat(levels.join(seats, "node", "left_semi").withColumnRenamed("node", "b"))
         .join(seats.withColumnRenamed("node", "a"), ["block", "bit"])
@@ -63,6 +63,16 @@ def watchlist_pairs(graph: CitationGraph, watchlist: DataFrame, year: int) -> Da
     return node_pairs(seats.selectExpr("node AS node_id")).join(connected, ["a", "b"], "left")
 
 
+def _connecting_years(adjacency: Adjacency, seats: DataFrame) -> list[int]:
+    """The years with new links, from the first in which two watched papers have any."""
+    linked = adjacency.nodes.join(seats, "node", "left_semi").select("since_year")
+    first_two = linked.orderBy("since_year").take(2)
+    if len(first_two) < 2:
+        return []
+    later = adjacency.arcs.select("since_year").where(F.col("since_year") >= first_two[1][0])
+    return [row[0] for row in later.distinct().collect()]
+
+
 def nearest_watched_paper(graph: CitationGraph, watchlist: DataFrame) -> DataFrame:
     """``(node_id, watched_id, hops)``: each paper's nearest watched paper, the least id on ties."""
     claim = gather(
