@@ -1,4 +1,4 @@
-"""Fixtures. ``TEST_DATA_DIR`` must name the folder that holds ``sf0.001`` and ``sf0.01``."""
+"""Fixtures. ``TEST_DATA_DIR`` must name the folder that holds the sample tables."""
 
 import os
 
@@ -54,6 +54,11 @@ def medium_data():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return data_folder("sf0.1")
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make small inputs take the paths that large ones take."""
