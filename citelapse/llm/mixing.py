@@ -49,9 +49,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     should give), and ``taken`` (the words it gives, repeats counted). Within a source, ``taken``
     adds up to the rounded target.
 
-    A null text has no words, and a null source is a source like any other. Null ids are allowed,
-    and each of several equal rows counts. Input columns named like the new ones are replaced. The
-    result does not depend on the order of the rows. An empty table gives an empty result.
+    A null text has no words, a very long one is counted whole, and a null source is a source like
+    any other. Null ids are allowed, and each of several equal rows counts. Input columns named like
+    the new ones are replaced. The result does not depend on the order of the rows. An empty table
+    gives an empty result.
     """
     names = ["size", "source_size", "target", "taken"]
     return unpack(_allocate(docs, recipe), **{name: F.col(name) for name in names})

@@ -24,9 +24,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to. See ``fingerprint`` for the 64 bits.
 
-    Null texts and others without words have fingerprint 0, and link like any other. Rows with a
-    null id link too, and a group of only such rows has a null ``component_id``. Repeated rows are
-    returned as often as they come. Other columns are ignored, and no rows give no rows.
+    Null texts and others without words have fingerprint 0, and link like any other. Very long ones
+    are read whole. Rows with a null id link too, and a group of only such rows has a null
+    ``component_id``. Repeated rows are returned as often as they come. Other columns are ignored,
+    and no rows give no rows.
     """
     members = _members(docs, shingle_words, max_distance)
     smallest = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))

@@ -44,3 +44,15 @@ def test_a_stage_takes_odd_rows_other_columns_and_no_rows(spark, small_data, nam
         assert result.dtypes == docs.dtypes
         corpus.assert_carries_clashing_columns(result)
     assert stage(spark, docs.limit(0), small_data).count() == 0
+
+
+def test_empty_tables_give_empty_results(spark, small_data, tmp_path, monkeypatch):
+    for name in ("documents", "labels", "embeddings"):
+        table = queries.read_table(spark, small_data, name)
+        table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", str(tmp_path), f"{tmp_path}/out"])
+    corpus_pipeline.main()
+    for name, _ in corpus_pipeline.STAGES:
+        assert spark.read.parquet(f"{tmp_path}/out/{name}").count() == 0
+    for query in (queries.toxicity_scores, queries.embedding_duplicates, queries.document_shards):
+        assert query(spark, str(tmp_path)).count() == 0

@@ -10,7 +10,6 @@ import pytest
 from citelapse.llm import character_model, deobfuscation, queries
 from citelapse.llm.character_model import N_GRAMS, code_points, symbols_of, train_characters
 from citelapse.llm.toxicity import score_toxicity, train_toxicity
-from tests.conftest import data_folder
 from tests.frames import by_key, frame, in_order
 from tests.llm import corpus
 
@@ -95,10 +94,9 @@ def test_too_few_labels_still_give_scores(spark, marks):
     assert all(0 <= row.score < 1 for row in score_toxicity(docs, model).collect())
 
 
-def test_held_out_labels_are_predicted(spark):
+def test_held_out_labels_are_predicted(spark, large_data):
     # The smaller samples have too few toxic texts per language to learn from.
-    data_dir = data_folder("sf0.1")
-    scores = queries.toxicity_scores(spark, data_dir).where("held_out")
-    judged = scores.join(queries.read_table(spark, data_dir, "labels"), "doc_id").collect()
+    scores = queries.toxicity_scores(spark, large_data).where("held_out")
+    judged = scores.join(queries.read_table(spark, large_data, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in judged if row.toxic]) > 0.92
     assert np.mean([row.predicted for row in judged if not row.toxic]) < 0.01
