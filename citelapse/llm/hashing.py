@@ -18,6 +18,7 @@ WORD_SLICE_BYTES = 1 << 19
 _SPACE = re.compile(rb"\s")
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FOLD = np.uint64(29)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -56,13 +57,13 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values one to one."""
-    return (values ^ (values >> np.uint64(29))) * _GOLDEN_RATIO
+    return (values ^ (values >> _FOLD)) * _GOLDEN_RATIO
 
 
-def gram_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each ``length`` consecutive tokens."""
+def gram_hashes(tokens: np.ndarray, length: int, span: int = 1) -> np.ndarray:
+    """A 64-bit hash of each ``length`` consecutive tokens, or from the hashes of each ``span``."""
     hashes = tokens.astype(np.uint64) * _GOLDEN_RATIO
-    for step in _doublings(length):
+    for step in _doublings(length, span):
         hashes = scramble(hashes[:-step]) + hashes[step:]
     return scramble(hashes)
 
@@ -91,9 +92,8 @@ def minimizers(hashes: np.ndarray, width: int) -> Minimizers:
     return Minimizers(moves[opens], positions[opens], ~np.append(opens, True)[1:][opens])
 
 
-def _doublings(length: int) -> Iterator[int]:
-    """Steps that widen a span from 1 to ``length``, at most doubling it each time."""
-    span = 1
+def _doublings(length: int, span: int = 1) -> Iterator[int]:
+    """Steps that widen a span to ``length``, at most doubling it each time."""
     while span < length:
         step = min(span, length - span)
         yield step
