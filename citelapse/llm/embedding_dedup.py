@@ -26,7 +26,7 @@ from citelapse.llm.cross_polytope import CrossPolytope, unit_rows, visits_home
 from citelapse.llm.documents import store
 from citelapse.plans.skew import lookup
 
-TILE_SIDE = 256
+TILE_SIDE = 128
 MAX_CLIQUES = 256
 
 # Keeps rounding from admitting a pair at the very edge of a clique, in radians.
