@@ -52,7 +52,7 @@ LOOKALIKE_AS_ITSELF = 8 * UNITS_PER_NAT
 DROP_FROM_PAIR = 9 * UNITS_PER_NAT
 DROP_FROM_RUN = 1 * UNITS_PER_NAT
 DROP_BETWEEN_WORDS = 7 * UNITS_PER_NAT
-DROP_BETWEEN_LETTERS = 1 * UNITS_PER_NAT
+KEEP_BETWEEN_LETTERS = 6 * UNITS_PER_NAT
 
 # So many words of up to so many characters in a row may be one word that was spaced out.
 SPACED_WORDS, SPACED_WORD_LENGTH = 3, 2
@@ -154,12 +154,14 @@ def build_lattice(written: np.ndarray) -> Lattice:
     opens_run = changes(written)
     run = opens_run.cumsum()
     stretches = np.where(np.bincount(run)[run] > 2, DROP_FROM_RUN, DROP_FROM_PAIR)
-    parts = np.where(far_before | far_after, DROP_BETWEEN_WORDS, DROP_BETWEEN_LETTERS)
     separates = np.isin(written, code_points(SEPARATORS)) & before & after
+    spaces_out = separates & ~far_before & ~far_after
 
-    as_itself = np.where(disguised & (written != ord("!")), LOOKALIKE_AS_ITSELF, 0)
+    stray = disguised & (written != ord("!"))
+    as_itself = np.select([stray, spaces_out], [LOOKALIKE_AS_ITSELF, KEEP_BETWEEN_LETTERS])
     as_letters = np.where(disguised[:, None] & (letters > 0), LOOKALIKE_AS_LETTER, _NO_ARC)
-    as_noise = np.select([here & ~opens_run, separates], [stretches, parts], _NO_ARC)
+    noise = [here & ~opens_run, spaces_out, separates]
+    as_noise = np.select(noise, [stretches, 0, DROP_BETWEEN_WORDS], _NO_ARC)
     return Lattice(
         np.column_stack([written, letters, np.full_like(written, _NOISE)]),
         np.column_stack([as_itself, as_letters, as_noise]),
