@@ -93,11 +93,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     ``labels`` holds ``(doc_id, label)``. Labels other than 0 and 1, null ids and texts without
     words are ignored. An id counts once, with its greatest label and its least text.
     """
+    valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    (n_ids,) = valid.agg(F.approx_count_distinct("doc_id")).first()
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Only about twice as many ids as are needed go on to be sorted.
     chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+        valid.where(lot * n_ids <= 2 * max_rows)
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(lot, "doc_id")
         .limit(max_rows)
     )
     return (

@@ -43,9 +43,11 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataF
     """Add each row's ``shard``, which its ``key`` decides, and its ``slot`` in that shard.
 
     Slots run from 0 without gaps, in the order of a hash of the whole row, so a shard is well
-    shuffled and a dominant key is spread over many tasks. Rows with the same key, null included,
-    share a shard, and even equal rows get slots of their own. No other column is looked into, and
-    those named like the new ones are replaced. An empty table gives an empty result.
+    shuffled and a dominant key is spread over many tasks. The rows are read twice.
+
+    Rows with the same key, null included, share a shard, and even equal rows get slots of their
+    own. Other columns pass as they are, null, empty or very long, unless they are named like the
+    new ones, which replace them. An empty table gives an empty result.
     """
     dealt = rows.select(shard_of(F.col(key), shards).alias("shard"), whole_row())
     return unpack(with_ranks(dealt, "shard", row_hash()), shard=F.col("shard"), slot=F.col("rank"))
