@@ -4,6 +4,8 @@ A written table cuts lineage, outlives any executor, and gives the optimizer its
 Each process works in a folder of its own, and removes only paths that it has made up itself.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -31,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citelapse-"))
+    own_folder = tempfile.mkdtemp(prefix="citelapse-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
