@@ -178,8 +178,9 @@ def _tiles(hashed: DataFrame, index: CrossPolytope) -> DataFrame:
         return F.struct(tile_row.alias("tile_row"), tile_column.alias("tile_column"))
 
     along_row = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda other: tile(row, other))
-    along_column = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda other: tile(other, column))
-    visited = F.when(column < 0, along_row).otherwise(F.array_union(along_row, along_column))
+    other_rows = F.array_remove(F.sequence(F.lit(0), n_rows - 1), row)
+    along_column = F.transform(other_rows, lambda other: tile(other, column))
+    visited = F.when(column < 0, along_row).otherwise(F.concat(along_row, along_column))
     return (
         lookup(entries, grids, "bucket")
         .withColumn("row", F.pmod(F.hash("node"), n_rows))
