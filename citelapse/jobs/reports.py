@@ -7,7 +7,6 @@ Overwriting replaces the folders that the job writes; those of other years stay.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citelapse.operators.graph import CitationGraph
 from citelapse.operators.growth import growth_as_of, growth_series

@@ -11,8 +11,8 @@ import pytest
 from citelapse.operators import hop_changes, pairs, related, requests
 from citelapse.sources.tables import SCHEMAS
 from tests.brute_force import Model, distances, search
-from tests.frames import bag, by_key, frame, in_order
-from tests.samples import EMPTY, RING, messy, with_hubs
+from tests.frames import bag, by_key, frame
+from tests.samples import EMPTY, messy, with_hubs
 
 
 def close_pairs(model, year):
