@@ -4,7 +4,9 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from citelapse.operators.graph import CitationGraph
 from citelapse.streaming import ingest, live_links, monitors, series
 from tests.brute_force import Model
 from tests.events import feed, in_hours
@@ -46,6 +48,11 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path)
 
 
+def unreadable(rows):
+    """Standing tables are read by the first batch only. Later ones look up their own keys."""
+    return rows.repartition(2).where(F.raise_error(F.rand().cast("string")).isNull())
+
+
 def test_each_line_is_loaded_once(spark, landing):
     landing.land_lines(["# header", "1\t2", ""])
     ingest.start_citation_load(spark, landing.citations, landing.output).awaitTermination()
@@ -78,6 +85,7 @@ def test_new_citations_are_passed_on_once(spark, landing):
     ingest.start_new_citations(spark, landing.citations, stored, landing.output).awaitTermination()
     landing.forget_last_commit()
     landing.land_events([*first, (5, 2, 1, 0, 9000), (6, 7, 8, 0, 9000)])
+    stored = unreadable(stored)
     ingest.start_new_citations(spark, landing.citations, stored, landing.output).awaitTermination()
     passed = ingest.read_new_citations(spark, landing.output)
     assert bag(passed) == Counter([(2, 1), (4, 4), (7, 8)])
@@ -100,6 +108,7 @@ def test_citations_wait_for_dates_and_are_revised_by_later_ones(spark, landing):
     landing.forget_last_commit()
     later_dates = [(3, 3, "2001", 0, 50), (4, 2, "1990", 0, 60), (5, 4, "2004", 0, 20)]
     landing.land_events(citations[3:], later_dates)
+    stored = unreadable(stored)
     assert run() == ({1: (2, 1, 1995, 10), 2: (3, 1, 2001, 50), 3: (4, 1, 2003, 20)}, {4})
 
 
@@ -134,14 +143,16 @@ def test_a_work_can_rise_into_the_ranking_of_a_past_week(spark, landing):
 
 def test_the_hop_plot_counts_each_event_once(spark, landing):
     stored, years = Model(RING.edges[:4], RING.dates), [1993, 1994, 1996]
+    graph = stored.graph(spark)
 
     def run():
         series.start_hop_plot(
-            spark, landing.citations, stored.graph(spark), landing.output, years
+            spark, landing.citations, graph, landing.output, years
         ).awaitTermination()
         return by_key(series.read_hop_plot(spark, landing.output))
 
     assert run() == stored.hop_plot(years)
+    graph = CitationGraph(unreadable(graph.edges), unreadable(graph.papers))
     added = [(6, 5), (2, 1), (7, 1), (2, 1), (7, 6), (3, 99), (None, 1)]
     events = [(number, *edge, 0, 0) for number, edge in enumerate(added)]
     landing.land_events(events[:2] * 2)
