@@ -94,6 +94,13 @@ def test_a_smaller_error_draws_more_samples(spark):
     assert by_key(figures) == exact_diameters(model, [1996], rel=1e-9)
 
 
+def test_probes_are_added_until_the_measured_error_is_met(spark, monkeypatch):
+    monkeypatch.setattr(hop_estimates, "probes_for", lambda _: 64)
+    model = messy(1, n_papers=150, n_citations=400)
+    plot = hop_estimates.approx_hop_plot(model.graph(spark), [1996], 2, standard_error=1e-6)
+    assert by_key(plot, 2) == exact_hop_plot(model, [1996], 2)
+
+
 RING_OF_HUBS = [(100 * t, 100 * t + leaf) for t in range(40) for leaf in range(1, 50)]
 RING_OF_HUBS += [(100 * t, 100 * ((t + 1) % 40)) for t in range(40)]
 LONG_PATH = [(n, n + step) for n in range(400) for step in range(1, 6)]
