@@ -29,11 +29,17 @@ def arrow_type(schema: str) -> pa.DataType:
 def slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same rows in batches of at most ``SLICE_BYTES``, or of one row."""
     for batch in batches:
-        if batch.nbytes <= SLICE_BYTES or len(batch) == 1:
-            yield batch
-        else:
-            half = len(batch) // 2
-            yield from slices([batch[:half], batch[half:]])
+        yield from _halved(batch)
+        # A worker outlives its task, and would keep the most memory that it has ever needed.
+        pa.default_memory_pool().release_unused()
+
+
+def _halved(batch: pa.RecordBatch) -> Batches:
+    if batch.nbytes <= SLICE_BYTES or len(batch) <= 1:
+        yield batch
+    else:
+        yield from _halved(batch[: len(batch) // 2])
+        yield from _halved(batch[len(batch) // 2 :])
 
 
 def cells(column: pa.Array) -> Iterable:
