@@ -8,12 +8,17 @@ Only Spark's own functions are used.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelapse.functions.counting import or_zero
 from citelapse.llm.documents import store, unpack, unpack_with_text, whole_row
-from citelapse.llm.prefix_sums import in_key_ranges, range_offsets, with_prefix_sums
+from citelapse.llm.prefix_sums import (
+    in_key_ranges,
+    range_offsets,
+    with_prefix_sums,
+    with_sorted_ranks,
+)
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _END_OF_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
@@ -24,9 +29,10 @@ class Recipe:
     """How much to take from each source.
 
     ``weights`` maps sources to weights, or is an expression over a table with one row
-    ``(source, source_size)`` for each. A source without a positive weight gives nothing. Together
-    the sources give ``share`` times the words of the corpus, but none more than ``max_epochs``
-    times its own. What one cannot give is shared among the others by weight.
+    ``(source, source_size, rank)`` for each, where ``rank`` counts from 0 in the order of their
+    names, null last. A source without a positive weight gives nothing. Together the sources give
+    ``share`` times the words of the corpus, but none more than ``max_epochs`` times its own. What
+    one cannot give is shared among the others by weight.
     """
 
     weights: Mapping[str | None, float] | Column
@@ -82,7 +88,8 @@ def _allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
         or_zero(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size"),
         whole_row(),
     )
-    ranged = in_key_ranges(rows, F.xxhash64(F.lit(recipe.seed), "row.doc_id", "row.text"))
+    key = F.xxhash64(F.lit(recipe.seed), "row.doc_id", "row.text")
+    ranged = in_key_ranges(rows, "origin", key)
     offsets = store(range_offsets(ranged, "origin", size))
     sources = offsets.groupBy("origin").agg(F.sum("in_range").alias("source_size"))
     offsets = offsets.join(_targets(sources, recipe), "origin")
@@ -95,24 +102,30 @@ def _allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each source's ``target``. The windows here hold one row per source.
+    """Add each source's ``target``. Sources may be as many as documents; no task holds them all."""
+    named = sources.withColumn("source", F.col("origin.source"))
+    ranked = with_sorted_ranks(named, F.struct(F.isnull("source").alias("is_null"), "source"))
+    limit = F.col("source_size") * recipe.max_epochs
+    weighted = store(ranked.withColumns({"weight": recipe.weight(), "limit": limit}))
+    by_weight = F.col("weight") * _words_per_weight(weighted, recipe.share)
+    return weighted.select("origin", "source_size", F.least(limit, by_weight).alias("target"))
 
-    All sources give the same words per weight, unless their limit is lower. Sorted by limit per
-    weight, those at their limit come first. Supposing too few or too many of them to be there
-    understates the words per weight, so the true rate is the greatest over all suppositions.
+
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """The rate at which the sources, each up to its ``limit``, give their ``share`` of all words.
+
+    Each round takes the limit from the sources that the last rate exhausts, and shares the rest
+    among the others. This is Newton's method: the rate rises, and is exact once it stays.
     """
-    weight, limit = F.col("weight"), F.col("source_size") * recipe.max_epochs
-    order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "origin")
-    ahead = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_here = Window.orderBy(F.try_divide(limit, weight).desc_nulls_first(), F.desc("origin"))
-    wanted = F.sum("source_size").over(everything) * recipe.share
-    rate = F.try_divide(wanted - or_zero(F.sum(limit).over(ahead)), F.sum(weight).over(from_here))
-    true_rate = F.coalesce(F.max("rate").over(everything), F.lit(0.0))
-    target = F.least(limit.cast("double"), weight * true_rate)
-    return (
-        sources.withColumn("source", F.col("origin.source"))
-        .withColumn("weight", recipe.weight())
-        .withColumn("rate", rate)
-        .select("origin", "source_size", target.alias("target"))
-    )
+    rate = 0.0
+    while True:
+        has_more = F.col("limit") > F.col("weight") * rate
+        total, given, weight = sources.agg(
+            F.sum("source_size"),
+            or_zero(F.sum(F.when(~has_more, F.col("limit")))),
+            # Decimals add up to the same in any order, so reruns agree.
+            F.sum(F.when(has_more, F.col("weight").cast("decimal(38, 18)"))),
+        ).first()
+        if not weight or (higher := (total * share - given) / float(weight)) <= rate:
+            return rate
+        rate = higher

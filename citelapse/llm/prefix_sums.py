@@ -2,22 +2,23 @@
 
 A window per group would put a dominant group into one task. Hash keys are uniform, so their
 leading bits cut every group into even, ordered ranges without sampling. Totals then run within
-each range and across a group's ranges. Neither window exceeds about the root of the row count,
-but for rows with the same key, which always share a range.
+each range and across a group's ranges. Neither window exceeds about the root of the row count.
+
+Equal rows have equal keys, which no range divides. Where they are more than a range should hold,
+they are numbered, and each number is hashed into its key. It does not matter which copy gets which.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelapse.functions.counting import or_zero
+from citelapse.llm.documents import store
 
 
-def in_key_ranges(rows: DataFrame, key: Column) -> DataFrame:
-    """Add a 64-bit hash as ``sort_key``, and the ``key_range`` that it falls into."""
+def in_key_ranges(rows: DataFrame, group: str, key: Column) -> DataFrame:
+    """Add a ``sort_key`` made from the 64-bit hash ``key``, and the ``key_range`` it falls into."""
     bits = max(1, rows.count().bit_length() // 2)
-    return rows.withColumn("sort_key", key).withColumn(
-        "key_range", F.shiftright("sort_key", 64 - bits)
-    )
+    return _cut(_spread_copies(rows.withColumn("sort_key", key), group, bits), bits)
 
 
 def range_offsets(ranged: DataFrame, group: str, amount: Column) -> DataFrame:
@@ -40,9 +41,41 @@ def with_prefix_sums(
 
 def with_ranks(rows: DataFrame, group: str, key: Column) -> DataFrame:
     """Add ``rank``, which numbers the rows of each group from 0 in the order of ``key``."""
-    ranged, one = in_key_ranges(rows, key), F.lit(1)
+    return _ranked(in_key_ranges(rows, group, key), group).select(*rows.columns, "rank")
+
+
+def with_sorted_ranks(rows: DataFrame, key: Column) -> DataFrame:
+    """Add ``rank``, which numbers all rows from 0 in the order of a unique ``key`` of any type.
+
+    Such keys are not uniform, so Spark samples the ranges. Storing the rows fixes what it drew.
+    """
+    dealt = rows.withColumn("sort_key", key).repartitionByRange("sort_key")
+    ranged = store(dealt.withColumns({"key_range": F.spark_partition_id(), "table": F.lit(0)}))
+    return _ranked(ranged, "table").select(*rows.columns, "rank")
+
+
+def _cut(keyed: DataFrame, bits: int) -> DataFrame:
+    return keyed.withColumn("key_range", F.shiftright("sort_key", 64 - bits))
+
+
+def _ranked(ranged: DataFrame, group: str) -> DataFrame:
+    one = F.lit(1)
     summed = with_prefix_sums(ranged, range_offsets(ranged, group, one), group, one)
-    return summed.select(*rows.columns, F.col("before").alias("rank"))
+    return summed.withColumnRenamed("before", "rank")
+
+
+def _spread_copies(keyed: DataFrame, group: str, bits: int) -> DataFrame:
+    rows = keyed.withColumn("crowd", F.xxhash64(group, "sort_key"))
+    crowds = store(rows.groupBy("crowd").count().where(F.col("count") > 1 << bits).drop("count"))
+    if crowds.isEmpty():
+        return keyed
+    # Each crowd has over 2**bits rows, so there are fewer than twice as many crowds.
+    crowds = F.broadcast(crowds)
+    any_order = F.xxhash64(F.monotonically_increasing_id())
+    copies = store(rows.join(crowds, "crowd", "left_semi").withColumn("sort_key", any_order))
+    numbered = _ranked(_cut(copies, bits), "crowd")
+    spread = store(numbered.withColumn("sort_key", F.xxhash64("crowd", "rank"))[keyed.columns])
+    return rows.join(crowds, "crowd", "left_anti").drop("crowd").unionByName(spread)
 
 
 def _sum_before(amount: Column, partition: list[str], order: str) -> Column:

@@ -5,7 +5,7 @@ The folder holds ``documents``, ``labels`` and ``embeddings``, each as ``<name>.
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelapse.llm.additive_model import AdditiveModel
@@ -59,8 +59,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
 
 def rotating_recipe() -> Recipe:
     """Keep the size of the corpus, and weigh its sources 1, 2, 3, 1, ... by their names."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return Recipe(weights=place % 3 + 1, share=1.0, max_epochs=3)
+    return Recipe(weights=F.col("rank") % 3 + 1, share=1.0, max_epochs=3)
 
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

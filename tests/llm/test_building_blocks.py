@@ -1,7 +1,8 @@
 """Minimizers, prefix sums, components and batching, against their definitions."""
 
 import random
-from itertools import accumulate, pairwise
+from collections import Counter
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from citelapse.llm import batches, hashing, prefix_sums
 from citelapse.llm.components import component_labels
 from citelapse.llm.documents import labelled_sample
-from tests.frames import by_key, frame, in_order
+from citelapse.plans.settings import session_settings
+from tests.frames import bag, by_key, frame, in_order
 from tests.llm.corpus import components, texts
 
 
@@ -58,7 +60,7 @@ def test_a_memo_computes_a_value_once_until_it_is_full(monkeypatch):
 
 def test_prefix_sums_run_through_a_dominant_group(spark):
     rows = spark.range(900).selectExpr("if(id % 3 = 0, id % 7, 0) AS g", "id % 5 AS n", "id")
-    ranged = prefix_sums.in_key_ranges(rows, F.xxhash64("id"))
+    ranged = prefix_sums.in_key_ranges(rows, "g", F.xxhash64("id"))
     offsets = prefix_sums.range_offsets(ranged, "g", F.col("n"))
     summed = prefix_sums.with_prefix_sums(ranged, offsets, "g", F.col("n")).orderBy("sort_key")
     found = summed.collect()
@@ -68,6 +70,24 @@ def test_prefix_sums_run_through_a_dominant_group(spark):
     assert ranged.groupBy("g", "key_range").count().agg(F.max("count")).first()[0] < 50
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_the_ranges(spark):
+    rows = spark.range(3000).selectExpr("id % 2 AS g", "if(id % 3 = 0, 0, id) AS value")
+    key = F.xxhash64("value")
+    sizes = prefix_sums.in_key_ranges(rows, "g", key).groupBy("g", "key_range").count()
+    assert sizes.agg(F.max("count")).first()[0] < 50
+    ranked = bag(prefix_sums.with_ranks(rows, "g", key))
+    assert sorted((g, rank) for g, _, rank in ranked.elements()) == [*product((0, 1), range(1500))]
+    assert Counter((g, value) for g, value, _ in ranked) == bag(rows)
+    assert bag(prefix_sums.with_ranks(rows.repartition(7), "g", key)) == ranked
+
+
+def test_sorted_ranks_run_across_partitions(spark):
+    rows = spark.range(500).selectExpr("string(id * id) AS name")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        ranks = by_key(prefix_sums.with_sorted_ranks(rows, F.col("name")))
+    assert [ranks[name] for name in sorted(ranks)] == list(range(500))
+
+
 @pytest.mark.parametrize("links_per_merge", [40, 10_000])
 def test_components_of_chains_stars_and_loops(spark, monkeypatch, links_per_merge):
     monkeypatch.setattr("citelapse.llm.components.LINKS_PER_MERGE", links_per_merge)
