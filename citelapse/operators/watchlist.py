@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citelapse.operators.adjacency import Adjacency, gather, kept
+from citelapse.operators.adjacency import Adjacency, Combine, gather, kept
 from citelapse.operators.graph import CitationGraph, distinct_citations
 from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS
 from citelapse.operators.pairs import node_pairs
@@ -14,7 +14,7 @@ from citelapse.operators.traversal import breadth_first, neighbourhoods, papers_
 from citelapse.plans.increments import lowering
 from citelapse.plans.skew import lookup
 from citelapse.plans.workspace import materialize
-from citelapse.plans.years import DEFAULT_YEARS, each_year, totals_as_of, union_all
+from citelapse.plans.years import DEFAULT_YEARS, totals_as_of, union_all
 
 
 def watched_papers(graph: CitationGraph, watchlist: DataFrame) -> DataFrame:
@@ -52,25 +52,50 @@ def watchlist_pairs(graph: CitationGraph, watchlist: DataFrame, year: int) -> Da
     snapshot = graph.as_of(year)
     seats = seat_in_blocks(watched_papers(snapshot, watchlist))
     with Adjacency.undirected(snapshot.links, "since_year") as adjacency:
-        years = _connecting_years(adjacency, seats) or [year]
-        levels = breadth_first(adjacency, seats.withColumn("year", each_year(years)))
-    connected = (
+        levels = breadth_first(adjacency, seats.withColumn("year", F.lit(year)))
+        borders = _borders(adjacency, seats)
+    with Adjacency.undirected(borders, "since_year") as regions:
+        arrivals = regions.converge(_departures(seats), _earliest("watched_id"), seats.count())
+    distances = (
         per_seat(levels.join(seats, "node", "left_semi").withColumnRenamed("node", "b"))
         .join(seats.withColumnRenamed("node", "a"), ["block", "bit"])
-        .groupBy("a", "b")
-        .agg(F.min("hops").alias("hops"), F.min("year").alias("connected_since"))
+        .select("a", "b", "hops")
     )
+    years = arrivals.selectExpr("watched_id AS a", "node AS b", "reached AS connected_since")
+    connected = distances.join(years, ["a", "b"])
     return node_pairs(seats.selectExpr("node AS node_id")).join(connected, ["a", "b"], "left")
 
 
-def _connecting_years(adjacency: Adjacency, seats: DataFrame) -> list[int]:
-    """The years with new links, from the first in which two watched papers have any."""
-    linked = adjacency.nodes.join(seats, "node", "left_semi").select("since_year")
-    first_two = linked.orderBy("since_year").take(2)
-    if len(first_two) < 2:
-        return []
-    later = adjacency.arcs.select("since_year").where(F.col("since_year") >= first_two[1][0])
-    return [row[0] for row in later.distinct().collect()]
+def _borders(adjacency: Adjacency, watched: DataFrame) -> DataFrame:
+    """Links ``(a, b, since_year)`` among watched papers that connect them just when the graph does.
+
+    Each paper joins the region of a watched paper that reaches it earliest. A path of some year
+    runs through papers that are all reached by then, so the borders it crosses are open by then.
+    One search thus serves all years and all watched papers.
+    """
+    claim = _earliest(watched_id=F.min_by("watched_id", _arrival()))
+    regions, links = adjacency.converge(_departures(watched), claim), adjacency.links
+    for end in ("a", "b"):
+        moved = {end: F.col("watched_id"), "since_year": F.greatest("since_year", "reached")}
+        links = lookup(links, regions.withColumnRenamed("node", end), end).withColumns(moved)
+        links = links.select("a", "b", "since_year")
+    return links.where("a != b")
+
+
+def _departures(watched: DataFrame) -> DataFrame:
+    always = F.lit(-(2**31)).cast("int").alias("reached")
+    return watched.selectExpr("node", "node AS watched_id", "true AS changed").select("*", always)
+
+
+def _arrival() -> Column:
+    return F.when(F.col("own"), F.col("reached")).otherwise(F.greatest("reached", "since_year"))
+
+
+def _earliest(*by: str, **more: Column) -> Combine:
+    """The step that keeps as ``reached`` the first year in which a path leads to a paper."""
+    reached = F.min(_arrival())
+    changed = ~reached.eqNullSafe(kept("reached"))
+    return gather(*by, heed=F.col("changed"), reached=reached, changed=changed, **more)
 
 
 def nearest_watched_paper(graph: CitationGraph, watchlist: DataFrame) -> DataFrame:

@@ -40,9 +40,13 @@ def test_hop_plots(spark, model, n_watched):
     assert by_key(watchlist.watchlist_hop_plots(model.graph(spark), table, YEAR), 2) == expected
 
 
-def test_pairs(spark):
-    model = messy(2)
-    watched, table = watching(spark, model, 25)
+@pytest.mark.parametrize(
+    ("model", "n_watched"),
+    [(messy(2), 25), (messy(6, 200, 330), 8), (EMPTY, 0)],
+    ids=["close together", "far apart", "empty"],
+)
+def test_pairs(spark, model, n_watched):
+    watched, table = watching(spark, model, n_watched)
     found = {year: searches(model, watched, year) for year in range(1990, YEAR + 1)}
     expected = {}
     for a, b in combinations(sorted(found[YEAR]), 2):
