@@ -159,7 +159,8 @@ def _tiles(hashed: DataFrame, index: CrossPolytope) -> DataFrame:
     """Each node with its vector, in every tile where it may meet a partner.
 
     A bucket is a grid. All its entries are dealt to the rows, and all but those of a sole clique to
-    the columns. An entry visits the tiles of its row and of its column.
+    the columns. An entry visits the tiles of its row and of its column. Of its node's ``buckets``
+    it takes along only those with company up to the present one, and their numbers as ``probes``.
     """
     entries = hashed.select("node", "clique", F.posexplode("buckets").alias("probe", "bucket"))
     is_home = F.bool_or(F.col("probe") % index.n_probes == 0)
@@ -181,13 +182,21 @@ def _tiles(hashed: DataFrame, index: CrossPolytope) -> DataFrame:
     other_rows = F.array_remove(F.sequence(F.lit(0), n_rows - 1), row)
     along_column = F.transform(other_rows, lambda other: tile(other, column))
     visited = F.when(column < 0, along_row).otherwise(F.concat(along_row, along_column))
+    meetings = F.sort_array(F.collect_list(F.struct("bucket", "probe", "size", "n_active")))
+    so_far = F.slice("meetings", 1, F.col("nth") + 1)
     return (
         lookup(entries, grids, "bucket")
+        .groupBy("node")
+        .agg(meetings.alias("meetings"))
+        .join(hashed.drop("buckets"), "node")
+        .select("*", F.posexplode("meetings").alias("nth", "meeting"))
+        .select("*", "meeting.*")
         .withColumn("row", F.pmod(F.hash("node"), n_rows))
         .withColumn("column", F.when(is_active, F.pmod(F.hash("node"), n_columns)).otherwise(-1))
-        .join(hashed.drop("clique"), "node")
         .select(
-            *("bucket", "row", "column", "node", "weight", "embedding", "buckets"),
+            *("bucket", "row", "column", "node", "weight", "embedding"),
+            so_far["bucket"].alias("buckets"),
+            so_far["probe"].alias("probes"),
             F.coalesce("clique", -1 - F.col("node")).alias("clique"),
             F.size("embedding").alias("length"),
             F.inline(visited),
@@ -205,13 +214,21 @@ def _verify_tiles(index: CrossPolytope, min_cosine: float, batches: Batches) ->
         yield pa.record_batch({"node": nodes, "root": roots, "n_links": n_links})
 
 
+def _probe_table(entries: pa.RecordBatch, index: CrossPolytope) -> np.ndarray:
+    """Bucket names by entry, table and probe. Those not taken along sort after all others."""
+    names = np.full((len(entries), index.n_tables * index.n_probes), np.iinfo(np.int64).max)
+    owners, numbers = entries["probes"].value_parent_indices(), entries["probes"].flatten()
+    names[owners.to_numpy(), numbers.to_numpy()] = entries["buckets"].flatten().to_numpy()
+    return names.reshape(len(entries), index.n_tables, index.n_probes)
+
+
 def _verified_pairs(entries: pa.RecordBatch, index: CrossPolytope, min_cosine: float) -> np.ndarray:
     """The close pairs of entries, as two rows, that meet in no bucket with a lesser name."""
     bucket, node, clique = (entries[name].to_numpy() for name in ("bucket", "node", "clique"))
     row, column = entries["row"].to_numpy(), entries["column"].to_numpy()
     on_left = row == entries["tile_row"].to_numpy()
     on_right = column == entries["tile_column"].to_numpy()
-    probes = entries["buckets"].flatten().to_numpy().reshape(len(entries), index.n_tables, -1)
+    probes = _probe_table(entries, index)
     at_home = (probes[:, :, 0] == bucket[:, None]).any(axis=1)
     values, offsets = entries["embedding"].flatten().to_numpy(), list_offsets(entries["embedding"])
 
