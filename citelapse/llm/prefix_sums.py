@@ -69,7 +69,7 @@ def _spread_copies(keyed: DataFrame, group: str, bits: int) -> DataFrame:
     crowds = store(rows.groupBy("crowd").count().where(F.col("count") > 1 << bits).drop("count"))
     if crowds.isEmpty():
         return keyed
-    # Each crowd has over 2**bits rows, so there are fewer than twice as many crowds.
+    # A crowd exceeds about the root of the row count, so their number cannot.
     crowds = F.broadcast(crowds)
     any_order = F.xxhash64(F.monotonically_increasing_id())
     copies = store(rows.join(crowds, "crowd", "left_semi").withColumn("sort_key", any_order))
