@@ -4,10 +4,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citelapse.learning.embeddings import paper_embeddings
-from tests.frames import by_key
-from tests.samples import messy
+from citelapse.operators.adjacency import Adjacency, gather
+from citelapse.operators.traversal import breadth_first
+from tests import brute_force
+from tests.frames import by_key, frame
+from tests.samples import RING, messy
 
 
 @pytest.fixture
@@ -27,6 +31,10 @@ def shuffles_on_disk(spark):
     return {file.name.split("_")[1] for file in files}
 
 
+def shuffles_so_far(spark):
+    return spark._jsc.sc().newShuffleId()
+
+
 def test_embeddings_keep_no_messages_of_finished_steps(spark, monkeypatch, tables):
     graph, before = messy(1).graph(spark), shuffles_on_disk(spark)
     whole = by_key(paper_embeddings(graph, dimensions=3, passes=1))
@@ -38,3 +46,27 @@ def test_embeddings_keep_no_messages_of_finished_steps(spark, monkeypatch, table
     assert len(tables()) == 2 * n_tables
     assert divided.keys() == whole.keys()
     assert all(np.allclose(divided[node], whole[node]) for node in whole)
+
+
+def test_a_step_of_many_searches_shuffles_once(spark):
+    n_shuffles = []
+    with Adjacency.undirected(RING.graph(spark).links) as adjacency:
+        start = adjacency.nodes.selectExpr("node", "explode(array(1, 2)) AS year")
+        for steps in (1, 1, 4):
+            first = shuffles_so_far(spark)
+            adjacency.advance(start, gather("year", last=F.max("sender")), steps, width=2)
+            n_shuffles.append(shuffles_so_far(spark) - first)
+    assert n_shuffles[2] - n_shuffles[1] == 3
+
+
+def test_a_search_in_short_strides_finds_every_distance(spark, monkeypatch):
+    one_step_per_job(monkeypatch)
+    years = (1994, 1996)
+    seats = frame(spark, [(y, 0, 0, 1) for y in years], "year int, block int, bit int, node long")
+    with Adjacency.undirected(RING.graph(spark).links, "since_year") as adjacency:
+        levels = breadth_first(adjacency, seats)
+    assert by_key(levels.select("year", "node", "hops"), 2) == {
+        (year, node): hops
+        for year in years
+        for node, hops in brute_force.distances(RING.neighbours(year))[1].items()
+    }
