@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelapse.learning.embeddings import paper_embeddings
+from citelapse.operators import pivots
 from citelapse.operators.adjacency import Adjacency, gather
 from citelapse.operators.traversal import breadth_first
 from tests import brute_force
@@ -70,3 +71,10 @@ def test_a_search_in_short_strides_finds_every_distance(spark, monkeypatch):
         for year in years
         for node, hops in brute_force.distances(RING.neighbours(year))[1].items()
     }
+
+
+def test_distance_estimates_keep_only_the_graph_and_their_counts(spark, tables):
+    figures = by_key(pivots.approx_effective_diameter(RING.graph(spark), [1994, 1996]))
+    means = {year: mean for year, (_, mean) in figures.items()}
+    assert means == pytest.approx({1994: 35 / 15, 1996: 2})
+    assert len(tables()) == 2
