@@ -3,11 +3,12 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from citelapse.learning.embeddings import paper_embeddings
-from citelapse.operators import pivots
+from citelapse.operators import hop_estimates, pivots
 from citelapse.operators.adjacency import Adjacency, gather
 from citelapse.operators.traversal import breadth_first
 from tests import brute_force
@@ -22,6 +23,10 @@ def tables(monkeypatch, tmp_path):
     return lambda: list(tmp_path.glob("*/table-*"))
 
 
+def columns_of(table):
+    return pq.ParquetDataset(table).schema.names
+
+
 def one_step_per_job(monkeypatch):
     monkeypatch.setattr("citelapse.operators.adjacency.BYTES_PER_JOB", 1)
 
@@ -78,3 +83,10 @@ def test_distance_estimates_keep_only_the_graph_and_their_counts(spark, tables):
     means = {year: mean for year, (_, mean) in figures.items()}
     assert means == pytest.approx({1994: 35 / 15, 1996: 2})
     assert len(tables()) == 2
+
+
+def test_sketches_are_made_by_year_and_not_kept(spark, monkeypatch, tables):
+    one_step_per_job(monkeypatch)
+    plot = by_key(hop_estimates.approx_hop_plot(RING.graph(spark), [1994, 1996], max_hops=2), 2)
+    assert plot == {(1994, 1): 5, (1994, 2): 9, (1996, 1): 7, (1996, 2): 14}
+    assert not any("word_0" in columns_of(table) for table in tables())
