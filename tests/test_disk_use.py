@@ -1,5 +1,6 @@
 """Long searches hold few steps on disk at a time, and dividing them changes no result."""
 
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from citelapse.learning.embeddings import paper_embeddings
 from citelapse.operators import hop_estimates, pivots
 from citelapse.operators.adjacency import Adjacency, gather
+from citelapse.operators.communities import community_members
 from citelapse.operators.traversal import breadth_first
 from tests import brute_force
 from tests.frames import by_key, frame
-from tests.samples import RING, messy
+from tests.samples import RING, dated, messy
 
 
 @pytest.fixture
@@ -90,3 +92,10 @@ def test_sketches_are_made_by_year_and_not_kept(spark, monkeypatch, tables):
     plot = by_key(hop_estimates.approx_hop_plot(RING.graph(spark), [1994, 1996], max_hops=2), 2)
     assert plot == {(1994, 1): 5, (1994, 2): 9, (1996, 1): 7, (1996, 2): 14}
     assert not any("word_0" in columns_of(table) for table in tables())
+
+
+def test_communities_keep_only_the_graph_and_their_members(spark, tables):
+    cliques = dated([*combinations(range(5), 2), *combinations(range(5, 10), 2)])
+    members = by_key(community_members(cliques.graph(spark), [1994, 1995]), 2)
+    assert members == {(1995, node): node - node % 5 for node in range(10)}
+    assert len(tables()) == 2
