@@ -12,6 +12,7 @@ from citelapse.learning.embeddings import paper_embeddings
 from citelapse.operators import hop_estimates, pivots
 from citelapse.operators.adjacency import Adjacency, gather
 from citelapse.operators.communities import community_members
+from citelapse.operators.diameter import diameter_by_year
 from citelapse.operators.traversal import breadth_first
 from tests import brute_force
 from tests.frames import by_key, frame
@@ -99,3 +100,10 @@ def test_communities_keep_only_the_graph_and_their_members(spark, tables):
     members = by_key(community_members(cliques.graph(spark), [1994, 1995]), 2)
     assert members == {(1995, node): node - node % 5 for node in range(10)}
     assert len(tables()) == 2
+
+
+def test_later_sweeps_for_the_diameter_leave_no_search_state(spark, tables):
+    cube = dated([(n, n ^ 1 << bit) for n in range(128) for bit in range(7)])
+    assert by_key(diameter_by_year(cube.graph(spark), [1995])) == {1995: (128, 7)}
+    # The seven hops of the first sweep fill two tables.
+    assert sum("age_0" in columns_of(table) for table in tables()) == 2
