@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelapse.operators import reach
-from citelapse.operators.adjacency import Adjacency
+from citelapse.operators.adjacency import Adjacency, region_of
 from citelapse.operators.batching import Batching
 from citelapse.operators.graph import CitationGraph
 from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS, IN_SNAPSHOT
@@ -41,11 +41,11 @@ def distance_changes_by_year(
     routes = HubRoutes.find(adjacency, changes.views, max_hops, paired=True)
     searched = routes.rest if routes else adjacency
 
-    def search(seats: DataFrame) -> DataFrame:
-        masks = changes.all_masks(searched, seats)
+    def search(near: Adjacency, seats: DataFrame) -> DataFrame:
+        masks = changes.all_masks(near, seats)
         return changes.count(changes.corrections(masks, routes, seats) if routes else masks, seats)
 
-    counts = Batching().run(searched, search)
+    counts = Batching().run(searched, search, max_hops)
     if routes:
         counts = counts.unionByName(changes.through_hubs(routes))
     # Each pair is seen from both of its ends.
@@ -78,7 +78,7 @@ class _Changes:
         )
         return (
             reach.masks_within(adjacency, seats, self.views, self.max_hops)
-            .groupBy("block", "node")
+            .groupBy(*region_of(seats), "block", "node")
             .agg(F.expr(f"array({per_level}) AS masks"), F.lit(1).alias("sign"))
         )
 

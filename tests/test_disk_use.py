@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelapse.learning.embeddings import paper_embeddings
-from citelapse.operators import hop_estimates, pivots
+from citelapse.operators import hop_estimates, pairs, pivots, regions
 from citelapse.operators.adjacency import Adjacency, gather
 from citelapse.operators.communities import community_members
 from citelapse.operators.diameter import diameter_by_year
 from citelapse.operators.traversal import breadth_first
+from citelapse.plans.settings import session_settings
 from tests import brute_force
 from tests.frames import by_key, frame
 from tests.samples import RING, dated, messy
@@ -107,3 +108,26 @@ def test_later_sweeps_for_the_diameter_leave_no_search_state(spark, tables):
     assert by_key(diameter_by_year(cube.graph(spark), [1995])) == {1995: (128, 7)}
     # The seven hops of the first sweep fill two tables.
     assert sum("age_0" in columns_of(table) for table in tables()) == 2
+
+
+@pytest.mark.parametrize("region_size", [1000, 1], ids=["in regions", "regions too large"])
+def test_pairs_of_a_large_graph_are_listed_in_batches(spark, monkeypatch, tables, region_size):
+    graph = messy(3, n_papers=300, n_citations=500).graph(spark)
+    expected = by_key(pairs.pair_connection_years(graph), 2)
+    monkeypatch.setattr("citelapse.operators.batching.STARTS_PER_BATCH", 150)
+    monkeypatch.setattr("citelapse.operators.batching.MIN_REGIONS_PER_BATCH", 1)
+    monkeypatch.setattr(regions, "MAX_NODES_PER_REGION", region_size)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert by_key(pairs.pair_connection_years(graph), 2) == expected
+    assert len(tables()) == 2
+
+
+def test_searches_in_regions_shuffle_only_their_seeds(spark, no_broadcast):
+    adjacency = Adjacency.undirected(RING.graph(spark).links, "since_year")
+    seats = adjacency.nodes.withColumn("region", F.col("node") % 2)
+    with adjacency.listed() as graph, regions.surroundings(graph, seats, 3) as (near, starts):
+        near.lists.count()
+        first = shuffles_so_far(spark)
+        assert len(pairs.connection_years(near, starts, 3).collect()) == 7 * 7
+        # Asking takes a number too.
+        assert shuffles_so_far(spark) - first == 2
