@@ -131,3 +131,11 @@ def test_searches_in_regions_shuffle_only_their_seeds(spark, no_broadcast):
         assert len(pairs.connection_years(near, starts, 3).collect()) == 7 * 7
         # Asking takes a number too.
         assert shuffles_so_far(spark) - first == 2
+
+
+def test_betweenness_in_thin_rings_keeps_no_path_counts(spark, no_broadcast, monkeypatch, tables):
+    one_step_per_job(monkeypatch)
+    model = dated([(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (4, 5)])
+    shares = by_key(pivots.approx_betweenness(model.graph(spark)))
+    assert shares == pytest.approx(brute_force.betweenness(model.neighbours()))
+    assert not any("n_paths" in columns_of(table) for table in tables())
