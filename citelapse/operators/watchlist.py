@@ -1,5 +1,6 @@
 """The graph as seen from a watchlist ``(node_id)`` of papers that an analyst follows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,12 @@ from citelapse.operators.reach import seat_in_blocks
 from citelapse.operators.traversal import breadth_first, neighbourhoods, papers_per_seat, per_seat
 from citelapse.plans.increments import lowering
 from citelapse.plans.skew import lookup
-from citelapse.plans.workspace import materialize
+from citelapse.plans.workspace import materialize, release
 from citelapse.plans.years import DEFAULT_YEARS, totals_as_of, union_all
 
+# Steps are sized for a frontier that grows by this factor before it is counted again.
+FRONTIER_GROWTH = 16
+
 
 def watched_papers(graph: CitationGraph, watchlist: DataFrame) -> DataFrame:
     """``(node)``: the papers of the graph that are on the watchlist. Other entries are ignored."""
@@ -139,11 +143,15 @@ def watchlist_influence(
         )
         direct = lookup(arcs.where("node != watched_id"), works, "watched_id", "left_semi")
         # Only the frontier moves. What it finds is compared with the rest after every few steps.
-        found, width = [materialize(direct.withColumn("changed", F.lit(True)))], works.count()
-        while not (frontier := found[-1].where("changed")).isEmpty():
+        found, n_works = [materialize(direct.withColumn("changed", F.lit(True)))], works.count()
+        width = math.ceil(n_works / FRONTIER_GROWTH)
+        while n_moving := (frontier := found[-1].where("changed")).count():
+            needed = math.ceil(FRONTIER_GROWTH * n_moving / cited_by.n_nodes)
+            width = min(n_works, max(width, needed))
             reached = cited_by.advance(frontier, pass_on, search="watched_id", width=width)
             earlier = lowering(reached, union_all(found), ["watched_id", "node"], "since_year")
             found.append(materialize(earlier))
+            release(reached)
     first_year = F.min("since_year").alias("since_year")
     built_on = union_all(found).groupBy("watched_id", "node").agg(first_year)
     changes = union_all(

@@ -6,9 +6,10 @@ from itertools import accumulate, combinations
 import pytest
 
 from citelapse.operators import watchlist
+from citelapse.operators.adjacency import Adjacency
 from tests.brute_force import search
 from tests.frames import by_key, frame
-from tests.samples import EMPTY, MESSY_YEARS, chain, messy, with_hubs
+from tests.samples import EMPTY, MESSY_YEARS, chain, dated, messy, with_hubs
 
 YEAR = 1995
 
@@ -91,3 +92,17 @@ def test_influence_also_of_undated_and_later_works(spark):
             expected[work, year] = (len(citers[work]), len(search(citers, work)[0]) - 1)
     influence = watchlist.watchlist_influence(model.graph(spark), table, MESSY_YEARS)
     assert by_key(influence, 2) == expected
+
+
+def test_steps_of_influence_are_sized_by_the_frontier(spark, monkeypatch):
+    partitions, widths = Adjacency.partitions, []
+
+    def record(adjacency, width=1):
+        widths.append(width)
+        return partitions(adjacency, width)
+
+    monkeypatch.setattr(Adjacency, "partitions", record)
+    graph = dated([(-n, n) for n in range(1, 1000)]).graph(spark)
+    counts = watchlist.watchlist_influence(graph, spark.range(1, 33).toDF("node_id"), [YEAR])
+    assert by_key(counts) == dict.fromkeys(range(1, 33), (YEAR, 1, 1))
+    assert widths == [2]
