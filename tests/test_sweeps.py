@@ -5,8 +5,10 @@ import pytest
 from citelapse.jobs.hop_store import refresh_hop_plot
 from citelapse.operators import hop_plot as plots
 from citelapse.operators.adjacency import Adjacency
-from tests.frames import by_key
-from tests.samples import EMPTY, MESSY_YEARS, chain, dated, messy
+from citelapse.operators.hub_reach import HubRoutes
+from tests import brute_force
+from tests.frames import by_key, in_order
+from tests.samples import EMPTY, MESSY_YEARS, chain, dated, many_hubs, messy
 
 MESSY = messy(3, n_papers=300, n_citations=500)
 
@@ -22,6 +24,16 @@ def only_sweeps(no_broadcast, monkeypatch):
     monkeypatch.setattr(Adjacency, "explore_levels", refuse)
 
 
+@pytest.fixture
+def swept_hubs(no_broadcast, monkeypatch):
+    """Let small hubs take the path of huge ones, and fail if masks are joined to their routes."""
+    for module in ("operators.adjacency", "plans.skew"):
+        monkeypatch.setattr(f"citelapse.{module}.HOT_KEY_ROWS", 30)
+    monkeypatch.setattr("citelapse.plans.skew.SALTS", 4)
+    monkeypatch.setattr("citelapse.operators.hub_reach.DOMINANCE", 0)
+    monkeypatch.delattr(HubRoutes, "with_routed")
+
+
 def test_a_stored_hop_plot_is_swept(spark, only_sweeps, tmp_path):
     report = refresh_hop_plot(MESSY.graph(spark), str(tmp_path), [1993, 1996])
     assert by_key(report.drop("change")) == MESSY.hop_plot([1993, 1996], first_hop="pairs")
@@ -45,3 +57,17 @@ def test_only_regions_too_large_for_a_task_are_joined(spark, no_broadcast, monke
     assert by_key(plots.hop_plot(model.graph(spark), [1995], 1)) == {1995: len(model.edges)}
     assert by_key(plots.hop_plot(model.graph(spark), [1995], 2)) == model.hop_plot([1995], 2)
     assert 0 < n_seeds[0] <= 64 and n_seeds[1] > 300
+
+
+def test_routes_through_hubs_are_left_out_inside_the_tasks(spark, swept_hubs, monkeypatch):
+    model = many_hubs(8, 40)
+    monkeypatch.setattr("citelapse.operators.batching.STARTS_PER_BATCH", 400)
+    [row] = in_order(plots.undated_hop_plot(model.edge_frame(spark)))
+    assert row == (len(model.ids), *model.all_dated().hop_plot([0])[0])
+
+
+def test_routes_through_hubs_keep_their_direction_and_year(spark, swept_hubs):
+    model, years = many_hubs(4, 50), [1991, 1992]
+    assert by_key(plots.directed_hop_plot(model.graph(spark), years, 3)) == {
+        year: tuple(brute_force.pairs_within(model.cited(year), 3)) for year in years
+    }
