@@ -4,6 +4,7 @@ import pytest
 
 from citelapse.jobs.hop_store import refresh_hop_plot
 from citelapse.operators import hop_plot as plots
+from citelapse.operators import pairs
 from citelapse.operators.adjacency import Adjacency
 from citelapse.operators.hub_reach import HubRoutes
 from tests import brute_force
@@ -71,3 +72,14 @@ def test_routes_through_hubs_keep_their_direction_and_year(spark, swept_hubs):
     assert by_key(plots.directed_hop_plot(model.graph(spark), years, 3)) == {
         year: tuple(brute_force.pairs_within(model.cited(year), 3)) for year in years
     }
+
+
+def close_pairs(model, *hop_counts):
+    reached = brute_force.distances(model.neighbours())
+    rows = ((a, b, hops) for a in reached for b, hops in reached[a].items())
+    return sorted(row for row in rows if row[0] < row[1] and row[2] in hop_counts)
+
+
+def test_pairs_four_hops_apart_are_swept(spark, only_sweeps):
+    found = in_order(pairs.pairs_at_distance(MESSY.graph(spark), 4))
+    assert sorted(found) == [row[:2] for row in close_pairs(MESSY, 4)]
