@@ -83,3 +83,11 @@ def close_pairs(model, *hop_counts):
 def test_pairs_four_hops_apart_are_swept(spark, only_sweeps):
     found = in_order(pairs.pairs_at_distance(MESSY.graph(spark), 4))
     assert sorted(found) == [row[:2] for row in close_pairs(MESSY, 4)]
+
+
+def test_pair_distances_are_swept_in_small_slices(spark, only_sweeps, monkeypatch):
+    monkeypatch.setattr("citelapse.operators.batching.MIN_REGIONS_PER_BATCH", 1)
+    monkeypatch.setattr("citelapse.sweeps.region.MESSAGES_PER_HOP", 3000)
+    monkeypatch.setattr("citelapse.sweeps.region.CELLS_PER_SLICE", 50)
+    found = in_order(pairs.pair_distances(MESSY.graph(spark)))
+    assert sorted(found) == close_pairs(MESSY, 1, 2, 3, 4)
