@@ -14,6 +14,7 @@ from citelapse.operators.adjacency import Adjacency, gather
 from citelapse.operators.communities import community_members
 from citelapse.operators.diameter import diameter_by_year
 from citelapse.operators.traversal import breadth_first
+from citelapse.plans.increments import lowering
 from citelapse.plans.settings import session_settings
 from tests import brute_force
 from tests.frames import by_key, frame
@@ -139,3 +140,10 @@ def test_betweenness_in_thin_rings_keeps_no_path_counts(spark, no_broadcast, mon
     shares = by_key(pivots.approx_betweenness(model.graph(spark)))
     assert shares == pytest.approx(brute_force.betweenness(model.neighbours()))
     assert not any("n_paths" in columns_of(table) for table in tables())
+
+
+def test_a_first_delivery_is_not_shuffled_against_an_empty_history(spark, no_broadcast):
+    rows = frame(spark, [(1, 1995), (2, 1996)], "node long, since_year int")
+    first = shuffles_so_far(spark)
+    assert by_key(lowering(rows, rows.limit(0), ["node"], "since_year")) == {1: 1995, 2: 1996}
+    assert shuffles_so_far(spark) - first == 1
