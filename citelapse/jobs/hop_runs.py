@@ -111,7 +111,7 @@ class _Run:
         edges, dates = read_edges(self.spark, self.citations), read_dates(self.spark, self.dates)
         graph = CitationGraph.of(edges, dates)
         if len(searches) > 1:
-            graph = CitationGraph(materialize(graph.edges), materialize(graph.papers))
+            graph = graph.as_of(self.years[-1]).with_stored_links()
         for years in searches:
             progress = f"{self.output}/{PROGRESS}/{self._digest(years)}"
             batching = Batching(batches, progress, on_batch and partial(on_batch, years))

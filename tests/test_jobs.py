@@ -6,6 +6,7 @@ import pytest
 
 from citelapse import cli
 from citelapse.jobs import hop_runs, loading, reports
+from citelapse.operators.graph import undirected_links
 from tests.folders import fingerprint, only_file
 from tests.frames import bag, by_key
 from tests.samples import DIRTY_CITATIONS, DIRTY_DATES, RING, messy
@@ -110,6 +111,19 @@ def test_a_run_stopped_inside_a_search_keeps_its_years_and_batches(spark, inputs
     assert [new.stem for new in set(output.glob("_progress/*/*/*")) - saved] == ["2-of-2"]
 
 
+def test_the_searches_of_a_run_share_their_links(spark, inputs, output, monkeypatch):
+    built = []
+
+    def record(edges):
+        built.append(undirected_links(edges))
+        return built[-1]
+
+    monkeypatch.setattr("citelapse.operators.graph.undirected_links", record)
+    hop_runs.run_hop_plot(spark, *inputs, str(output), YEARS, years_per_search=3)
+    assert only_file(output / "all_years") == HOP_PLOT
+    assert len(built) == 1
+
+
 def test_folders_of_other_inputs_or_hop_counts_are_not_reused(spark, inputs, output):
     hop_runs.run_hop_plot(spark, *inputs, str(output), [1992, 1993], 2)
     with open(inputs[0], "a") as citations:
