@@ -7,6 +7,7 @@ routes alone, and adds their true ones.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,10 @@ from citelapse.operators.batching import Batching
 from citelapse.operators.graph import CitationGraph
 from citelapse.operators.hop_plot import DEFAULT_MAX_HOPS, IN_SNAPSHOT
 from citelapse.operators.hub_reach import HubRoutes, with_earlier
+from citelapse.operators.regions import Sweep
 from citelapse.plans.skew import lookup
 from citelapse.plans.years import DEFAULT_YEARS
+from citelapse.sweeps.changes import count_changes
 
 _CHANGE = ["year", "old_hops", "new_hops"]
 
@@ -45,7 +48,7 @@ def distance_changes_by_year(
         masks = changes.all_masks(near, seats)
         return changes.count(changes.corrections(masks, routes, seats) if routes else masks, seats)
 
-    counts = Batching().run(searched, search, max_hops)
+    counts = Batching().run(searched, search, max_hops, changes.sweep(routes))
     if routes:
         counts = counts.unionByName(changes.through_hubs(routes))
     # Each pair is seen from both of its ends.
@@ -66,6 +69,15 @@ class _Changes:
     def views(self) -> reach.Views:
         return [IN_SNAPSHOT.format(year=year) for year in self.snapshots]
 
+    def sweep(self, routes: HubRoutes | None) -> Sweep:
+        """``count`` inside the tasks, to which each node's year and profiles come with the arcs."""
+        heads = self.graph.papers.selectExpr("node_id AS node", "first_year")
+        if routes:
+            heads = heads.join(routes.by_node(self.views), "node", "left")
+        n_hubs = len(routes.hubs) if routes else 0
+        run = partial(count_changes, self.snapshots, list(self.years), self.max_hops, n_hubs)
+        return Sweep(run, "year int, old_hops int, new_hops int, n bigint", heads)
+
     def all_masks(self, adjacency: Adjacency, seats: DataFrame) -> DataFrame:
         """``(block, node, masks, sign)`` for each block and each node that it reaches.
 

@@ -1,11 +1,14 @@
 """Large graphs are searched region by region, exactly, and without rows for the search's state."""
 
+from collections import Counter
+
 import pytest
 
 from citelapse.jobs.hop_store import refresh_hop_plot
 from citelapse.operators import hop_plot as plots
 from citelapse.operators import pairs
 from citelapse.operators.adjacency import Adjacency
+from citelapse.operators.hop_changes import distance_changes_by_year
 from citelapse.operators.hub_reach import HubRoutes
 from tests import brute_force
 from tests.frames import by_key, in_order
@@ -91,3 +94,26 @@ def test_pair_distances_are_swept_in_small_slices(spark, only_sweeps, monkeypatc
     monkeypatch.setattr("citelapse.sweeps.region.CELLS_PER_SLICE", 50)
     found = in_order(pairs.pair_distances(MESSY.graph(spark)))
     assert sorted(found) == close_pairs(MESSY, 1, 2, 3, 4)
+
+
+def shrunk_distances(model, years):
+    changes = Counter()
+    for year in years:
+        before, after = (brute_force.distances(model.neighbours(y)) for y in (year - 1, year))
+        older = ((a, b) for a in before for b in before if a < b)
+        moves = ((min(before[a].get(b, 5), 5), after[a].get(b, 5)) for a, b in older)
+        changes.update((year, old, new) for old, new in moves if new < old)
+    return changes
+
+
+def test_distance_changes_are_swept(spark, only_sweeps, monkeypatch):
+    monkeypatch.setattr("citelapse.operators.batching.MIN_REGIONS_PER_BATCH", 1)
+    years = [1992, 1993, 1996]
+    found = distance_changes_by_year(MESSY.graph(spark), years)
+    assert by_key(found, 3) == shrunk_distances(MESSY, years)
+
+
+def test_distance_changes_are_swept_around_hubs(spark, swept_hubs):
+    model = many_hubs(8, 40)
+    found = distance_changes_by_year(model.graph(spark), [1992])
+    assert by_key(found, 3) == shrunk_distances(model, [1992])
