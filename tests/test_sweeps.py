@@ -117,3 +117,11 @@ def test_distance_changes_are_swept_around_hubs(spark, swept_hubs):
     model = many_hubs(8, 40)
     found = distance_changes_by_year(model.graph(spark), [1992])
     assert by_key(found, 3) == shrunk_distances(model, [1992])
+
+
+def test_the_reach_of_each_paper_is_swept(spark, only_sweeps, monkeypatch):
+    monkeypatch.setattr("citelapse.operators.batching.MIN_REGIONS_PER_BATCH", 1)
+    assert by_key(plots.paper_reach(MESSY.graph(spark), max_hops=3)) == {
+        node: tuple(sum(0 < hops <= limit for hops in reached.values()) for limit in (1, 2, 3))
+        for node, reached in brute_force.distances(MESSY.neighbours()).items()
+    }
