@@ -12,6 +12,7 @@ from citelapse.learning.embeddings import paper_embeddings
 from citelapse.operators import hop_estimates, pairs, pivots, regions
 from citelapse.operators.adjacency import Adjacency, gather
 from citelapse.operators.communities import community_members
+from citelapse.operators.components import components_by_year
 from citelapse.operators.diameter import diameter_by_year
 from citelapse.operators.traversal import breadth_first
 from citelapse.plans.increments import lowering
@@ -147,3 +148,20 @@ def test_a_first_delivery_is_not_shuffled_against_an_empty_history(spark, no_bro
     first = shuffles_so_far(spark)
     assert by_key(lowering(rows, rows.limit(0), ["node"], "since_year")) == {1: 1995, 2: 1996}
     assert shuffles_so_far(spark) - first == 1
+
+
+def test_yearly_components_send_labels_only_in_the_contracted_graph(spark, monkeypatch):
+    years, n_arcs, advance = range(1992, 1998), [], Adjacency.advance
+    dates = [(node, 1991 + node.bit_length()) for node in range(1, 64)]
+    tree = brute_force.Model([(node, node // 2) for node in range(2, 64)], dates)
+
+    def record(adjacency, *arguments):
+        n_arcs.append(adjacency.n_arcs)
+        return advance(adjacency, *arguments)
+
+    monkeypatch.setattr(Adjacency, "advance", record)
+    sizes = {year: 2 ** (year - 1991) - 1 for year in years}
+    assert by_key(components_by_year(tree.graph(spark), years)) == {
+        year: (1, int(n == 1), n, n * (n - 1) // 2) for year, n in sizes.items()
+    }
+    assert max(n_arcs) < len(tree.edges)
