@@ -1,5 +1,6 @@
 """Long searches hold few steps on disk at a time, and dividing them changes no result."""
 
+import uuid
 from itertools import combinations
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelapse.learning.embeddings import paper_embeddings
+from citelapse.learning.missing_citations import predict_missing_citations
 from citelapse.operators import hop_estimates, pairs, pivots, regions
 from citelapse.operators.adjacency import Adjacency, gather
 from citelapse.operators.communities import community_members
@@ -47,6 +49,21 @@ def shuffles_so_far(spark):
     return spark._jsc.sc().newShuffleId()
 
 
+def rows_shuffled(spark, action):
+    """What ``action`` returns, and how many rows its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def test_embeddings_keep_no_messages_of_finished_steps(spark, monkeypatch, tables):
     graph, before = messy(1).graph(spark), shuffles_on_disk(spark)
     whole = by_key(paper_embeddings(graph, dimensions=3, passes=1))
@@ -165,3 +182,11 @@ def test_yearly_components_send_labels_only_in_the_contracted_graph(spark, monke
         year: (1, int(n == 1), n, n * (n - 1) // 2) for year, n in sizes.items()
     }
     assert max(n_arcs) < len(tree.edges)
+
+
+def test_candidates_for_missing_citations_are_shuffled_once(spark, no_broadcast):
+    star, n_pairs = dated([(leaf, 0) for leaf in range(1, 201)]).graph(spark), 200 * 199 // 2
+    late = frame(spark, [(1, 2)], "src long, dst long")
+    found, n_rows = rows_shuffled(spark, lambda: predict_missing_citations(star, late, 1994))
+    assert found.where("n_common = 1").count() == found.count() == n_pairs
+    assert n_pairs <= n_rows < 2 * n_pairs
