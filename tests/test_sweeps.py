@@ -1,12 +1,13 @@
 """Large graphs are searched region by region, exactly, and without rows for the search's state."""
 
+import random
 from collections import Counter
 
 import pytest
 
 from citelapse.jobs.hop_store import refresh_hop_plot
 from citelapse.operators import hop_plot as plots
-from citelapse.operators import pairs
+from citelapse.operators import pairs, reach, seating
 from citelapse.operators.adjacency import Adjacency
 from citelapse.operators.hop_changes import distance_changes_by_year
 from citelapse.operators.hub_reach import HubRoutes
@@ -125,3 +126,18 @@ def test_the_reach_of_each_paper_is_swept(spark, only_sweeps, monkeypatch):
         node: tuple(sum(0 < hops <= limit for hops in reached.values()) for limit in (1, 2, 3))
         for node, reached in brute_force.distances(MESSY.neighbours()).items()
     }
+
+
+def test_seats_by_cluster_cut_fewer_links_and_change_no_count(spark, only_sweeps, monkeypatch):
+    rng = random.Random(1)
+    topics = [range(first, first + 100) for first in range(0, 3000, 100)]
+    model = dated([tuple(rng.sample(topic, 2)) for topic in topics for _ in range(160)])
+    monkeypatch.setattr(seating, "MIN_NODES_TO_CLUSTER", 0)
+    n_cut = []
+    with Adjacency.undirected(model.graph(spark).links).listed() as graph:
+        for seat in (reach.seat_by_neighbourhood, seating.seat_by_cluster):
+            region = by_key(seat(graph).selectExpr("node", "block DIV 4"))
+            assert len(region) == graph.n_nodes
+            n_cut.append(sum(region[a] != region[b] for a, b in model.edges))
+    assert n_cut[1] < n_cut[0] / 2
+    assert by_key(plots.hop_plot(model.graph(spark), [1995], 2)) == model.hop_plot([1995], 2)
