@@ -1,5 +1,6 @@
 """Token ids of documents, by a ready-made tokenizer."""
 
+import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,6 +23,21 @@ WORDS_PER_CALL = 128
 _ID = np.dtype("<u4")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
+# A word's opening letters, if all are of Latin-1 and an ASCII character or nothing follows them.
+_STEM_AND_REST = r"(?s)^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-@\[-`{-~].*|)$"
+
+# The steps of an uncased tokenizer, which hands such a stem to its model alone and in lower case.
+_UNCASED_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_UNCASED_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_UNCASED_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _UNCASED_PARTS}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -76,8 +92,7 @@ def _encoder(definition: bytes, vocabulary: Vocabulary) -> Callable[[pa.Array],
     if not vocabulary.by_word:
         return lambda texts: [_ids(tokenizer, [text.as_py()]).tobytes() for text in texts]
 
-    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    word_ids = Memo(partial(_encode_words, tokenizer))
+    word_ids = Memo(_by_stem(tokenizer) if _parts_stems(tokenizer) else _by_word(tokenizer))
 
     def encode(texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
@@ -87,6 +102,41 @@ def _encoder(definition: bytes, vocabulary: Vocabulary) -> Callable[[pa.Array],
     return encode
 
 
+def _parts_stems(tokenizer: Tokenizer) -> bool:
+    """Whether the ids of every word are sure to be those of its lower-case stem and of its rest."""
+    normalizer, pre_tokenizer = (
+        {} if step is None else json.loads(step.__getstate__())
+        for step in (tokenizer.normalizer, tokenizer.pre_tokenizer)
+    )
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        normalizer.get("normalizers") == _UNCASED_NORMALIZERS
+        and pre_tokenizer.get("pretokenizers") == _UNCASED_PRE_TOKENIZERS
+        and not any(token.single_word or token.content[:1].isalpha() for token in added)
+    )
+
+
+def _by_stem(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Like ``_by_word``, but "The", "the" and "the," share one stem, which skips normalizing."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = tokenizer.pre_tokenizer[1]
+    stem_ids, rest_ids = Memo(_by_word(bare)), _by_word(tokenizer)
+
+    def encode(words: pa.Array) -> pa.Array:
+        stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
+        rests = pc.coalesce(rests, words).dictionary_encode()
+        openings = stem_ids(pc.utf8_lower(stems.fill_null("")))
+        endings = rest_ids(rests.dictionary).take(rests.indices)
+        return pc.binary_join_element_wise(openings, endings, b"")
+
+    return encode
+
+
+def _by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+    return partial(_encode_words, tokenizer)
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """The ids of each word. Many words share a call, parted by the line break's own token."""
     cuts = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words)).astype(np.int32)

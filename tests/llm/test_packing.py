@@ -3,15 +3,17 @@
 import os
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from citelapse.llm import queries
+from citelapse.llm import queries, tokens
 from citelapse.llm.packing import pack, sequences, shortest_pack_first
 from citelapse.llm.tokens import Vocabulary, token_pieces
 from tests.frames import bag, frame, in_order
@@ -102,3 +104,29 @@ def test_the_stored_documents(spark, medium_data):
     expected = [(*place, zlib.crc32(ids), total) for *place, total, ids in pieces]
     assert sorted(row[:5] for row in packed) == sorted(expected)
     assert fill_of_sequences(packed, 2048) > 0.99
+
+
+def encoded(texts):
+    return tokens._encoder(Path(vocabulary().path).read_bytes(), vocabulary())(pa.array(texts))
+
+
+def test_a_stem_is_encoded_once_for_all_its_forms(monkeypatch):
+    asked, encode = [], tokens._encode_words
+
+    def record(tokenizer, words):
+        asked.extend(words.to_pylist())
+        return encode(tokenizer, words)
+
+    monkeypatch.setattr(tokens, "_encode_words", record)
+    encoded(["Été été, ÉTÉ. été's", "summer, Summer."])
+    assert sorted(filter(None, asked)) == ["'s", ",", ".", "summer", "été"]
+
+
+def test_parting_a_stem_from_its_word_changes_no_id():
+    letters = [chr(code) for code in range(0x370)]
+    texts = [form.format(c) for c in letters for form in ("{}", "{}b", "Ab{}", "J{}s", "a.{}")]
+    parts = ["", "It", "ß", "'S", "'ll", "7", "<|endoftext|>", "<|ENDOFTEXT|>", "̸", "=", "Σ"]
+    texts += map("".join, product(parts, repeat=3))
+    tokenizer = Tokenizer.from_file(vocabulary().path)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded(texts)] == expected
