@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from citelapse.jobs.hop_store import refresh_hop_plot
 from citelapse.operators import hop_plot as plots
-from citelapse.operators import pairs, reach, seating
+from citelapse.operators import pairs, reach, regions, seating
 from citelapse.operators.adjacency import Adjacency
 from citelapse.operators.hop_changes import distance_changes_by_year
 from citelapse.operators.hub_reach import HubRoutes
@@ -141,3 +142,25 @@ def test_seats_by_cluster_cut_fewer_links_and_change_no_count(spark, only_sweeps
             n_cut.append(sum(region[a] != region[b] for a, b in model.edges))
     assert n_cut[1] < n_cut[0] / 2
     assert by_key(plots.hop_plot(model.graph(spark), [1995], 2)) == model.hop_plot([1995], 2)
+
+
+def test_the_arcs_around_a_much_cited_paper_are_fetched_once(spark, only_sweeps, monkeypatch):
+    papers = range(70 * 64 - 1)
+    model = dated([*pairwise(papers), *((paper, -1) for paper in papers[::30])])
+    n_lists, fetched = [], regions._fetched
+
+    def record(adjacency, ring, n_tasks):
+        n_lists.append(ring.count())
+        return fetched(adjacency, ring, n_tasks)
+
+    def in_order_of_id(graph):
+        seat = "(node + 1) DIV 64 AS block", "(node + 1) % 64 AS bit"
+        return graph.nodes.selectExpr("node", *seat)
+
+    monkeypatch.setattr(regions, "_fetched", record)
+    monkeypatch.setattr("citelapse.operators.batching.seat_by_cluster", in_order_of_id)
+    monkeypatch.setattr("citelapse.operators.batching.MIN_REGIONS_PER_BATCH", 1)
+    found, near = in_order(pairs.pair_distances(model.graph(spark), 2)), model.neighbours()
+    close = {(a, b) for a in near for via in near[a] for b in near[via] | {via} if a < b}
+    assert sorted(found) == sorted((a, b, 1 if b in near[a] else 2) for a, b in close)
+    assert sum(n_lists) == len(near)
