@@ -164,3 +164,12 @@ def test_the_arcs_around_a_much_cited_paper_are_fetched_once(spark, only_sweeps,
     close = {(a, b) for a in near for via in near[a] for b in near[via] | {via} if a < b}
     assert sorted(found) == sorted((a, b, 1 if b in near[a] else 2) for a, b in close)
     assert sum(n_lists) == len(near)
+
+
+def test_a_region_too_large_for_a_task_is_swept_in_parts(spark, only_sweeps, monkeypatch):
+    model = dated([(paper, paper + 1) for paper in range(600) if paper % 5])
+    monkeypatch.setattr("citelapse.operators.batching.MIN_REGIONS_PER_BATCH", 1)
+    monkeypatch.setattr("citelapse.operators.batching.BLOCKS_PER_SMALL_REGION", 1)
+    monkeypatch.setattr(regions, "MAX_ARCS_PER_REGION", 500)
+    found = in_order(pairs.pairs_at_distance(model.graph(spark), 3))
+    assert sorted(found) == [row[:2] for row in close_pairs(model, 3)]
