@@ -1,23 +1,34 @@
 """The papers that alone hold parts of the graph together, found without a depth-first search.
 
-The links of a spanning forest are sorted into *blocks*, the parts of the graph that no single paper
-can disconnect (after Tarjan and Vishkin, "An Efficient Parallel Biconnectivity Algorithm", 1985).
-Removing a paper leaves one piece for each block that it touches.
+Removing a paper from a spanning tree leaves the subtrees of its children, and the rest of the tree.
+The other links decide which of these stay together (after Tarjan and Vishkin, "An Efficient
+Parallel Biconnectivity Algorithm", 1985).
+
+The tree is grown breadth first, so each other link joins two subtrees of one depth. Such *ties* are
+raised from parent to parent until their ends meet, and equal ones merge on the way. A step down or
+up moves only the rows of its own level.
 """
 
-from pyspark.sql import DataFrame
+from itertools import zip_longest
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelapse.functions.counting import or_zero, pairs_among
-from citelapse.operators.adjacency import Adjacency
+from citelapse.operators.adjacency import CHAIN_SETTINGS, Adjacency
 from citelapse.operators.components import components_of
-from citelapse.operators.forests import Forest
 from citelapse.operators.graph import CitationGraph
-from citelapse.operators.traversal import breadth_first
+from citelapse.plans.settings import partitions_for, session_settings
 from citelapse.plans.skew import lookup
-from citelapse.plans.workspace import materialize
+from citelapse.plans.workspace import distil, materialize, save, scratch_path
 from citelapse.plans.years import union_all
 
+# With a busier paper than this, steps shuffle more often so that its rows can be split over tasks.
+MAX_DEGREE_PER_TASK = 250_000
+
+# A stored part of a level, and its number of rows.
+_Level = tuple[DataFrame, int]
+
 
 def critical_papers(graph: CitationGraph) -> DataFrame:
     """``(node_id, n_pieces, n_cut_off, lost_pairs)``: what retracting each paper would break.
@@ -25,9 +36,8 @@ def critical_papers(graph: CitationGraph) -> DataFrame:
     ``n_pieces`` counts the components into which the rest of the paper's component would fall.
     ``n_cut_off`` counts the papers outside the largest, and ``lost_pairs`` the pairs in two pieces.
     """
-    nodes, links = _levelled(graph)
-    size = F.col("size")
-    damage = _pieces(nodes, _blocks(nodes, links)).groupBy(F.col("node").alias("node_id"))
+    pieces, size = distil(graph.edges.sparkSession, _pieces, graph), F.col("size")
+    damage = pieces.groupBy(F.col("node").alias("node_id"))
     figures = {
         "n_pieces": F.count("*"),
         "n_cut_off": F.sum(size) - F.max(size),
@@ -39,62 +49,140 @@ def critical_papers(graph: CitationGraph) -> DataFrame:
     )
 
 
-def _levelled(graph: CitationGraph) -> tuple[DataFrame, DataFrame]:
-    """The nodes ``(node, depth, n_papers)`` and the links ``(node, other, depth, climbs)``.
-
-    Depth is the distance from the busiest paper of the component. A link has that of ``other``,
-    and ``climbs`` if ``node`` lies deeper.
-    """
-    timeless = graph.links.withColumn("since_year", F.lit(0))
-    with Adjacency.undirected(timeless, "since_year") as adjacency:
-        members = materialize(components_of(adjacency.links).join(adjacency.nodes, "node"))
-        busiest = F.max_by("node", F.struct("degree", "node")).alias("node")
-        roots = members.groupBy("component_id").agg(busiest)
-        seats = materialize(roots.selectExpr("node", "0 AS year", "0 AS block", "0 AS bit"))
-        depths = breadth_first(adjacency, seats).selectExpr("node", "hops AS depth")
-    nodes = materialize(depths.join(members.select("node", "n_papers"), "node"))
-    links = adjacency.links
-    for end in ("a", "b"):
-        links = lookup(links, nodes.selectExpr(f"node AS {end}", f"depth AS {end}_depth"), end)
-    upwards = links.selectExpr(
-        "if(a_depth > b_depth, a, b) AS node",
-        "if(a_depth > b_depth, b, a) AS other",
-        "least(a_depth, b_depth) AS depth",
-        "a_depth != b_depth AS climbs",
+def _pieces(graph: CitationGraph) -> DataFrame:
+    """``(node, size)`` for each piece that the node's removal leaves."""
+    with Adjacency.of_distinct(graph.links).by_shuffle().listed() as adjacency:
+        trees = _Trees(adjacency)
+        # The busiest paper's tree usually spans most papers. Only the rest needs its components.
+        main = trees.grow(adjacency.nodes.orderBy(F.desc("degree"), "node").limit(1))
+        reached = trees.links.where("other = parent").select("node")
+        reached = reached.union(main[0][0].select("other"))
+        rest = materialize(adjacency.nodes.select("node").join(reached, "node", "left_anti"))
+        links = adjacency.send_by_lists(rest).selectExpr("sender AS a", "node AS b").where("a < b")
+        members = materialize(components_of(links))
+        others = trees.grow(members.where("node = component_id"))
+    levels = [list(filter(None, parts)) for parts in zip_longest(main, others)]
+    below = materialize(_cut_off(trees.links, trees.climb(levels)))
+    totals = (
+        union_all([adjacency.nodes.select("node"), members.select("node", "n_papers"), below])
+        .groupBy("node")
+        .agg(F.max("n_papers").alias("n_papers"), F.sum("size").alias("n_below"))
     )
-    return nodes, materialize(upwards)
+    n_papers = F.coalesce("n_papers", F.lit(adjacency.n_nodes - rest.count()))
+    above = totals.select("node", (n_papers - 1 - or_zero("n_below")).alias("size"))
+    return below.union(above.where("size > 0"))
 
 
-def _blocks(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, parent, size, block)``: each link of a spanning forest, by the node below it.
+class _Trees:
+    """Breadth-first trees of a ``listed`` graph, stored level by level."""
 
-    Two of them share a block if another link joins their nodes, or if one hangs below the other
-    and its subtree has a link that leads out of the subtree above.
-    """
-    parents = materialize(links.where("climbs").groupBy("node").agg(F.min("other").alias("parent")))
-    forest = Forest.of(parents)
-    across = materialize(lookup(links, parents, "node").where("other != parent"))
-    level = across.selectExpr("*", "if(climbs, parent, node) AS x", "other AS y")
-    met = forest.with_meeting_depth(level)
-    ends = met.selectExpr("explode(array(node, other)) AS node", "meet")
-    subtrees = forest.over_subtrees(
-        union_all([nodes.selectExpr("node", "1L AS size"), ends]),
-        size=F.sum("size"),
-        meet=F.min("meet"),
-    )
-    branches = materialize(parents.join(subtrees, "node").join(nodes, "node"))
-    bypassing = branches.where("meet < depth - 1").select("node", "parent")
-    joined = components_of(across.select("node", "other").union(bypassing).toDF("a", "b"))
-    block = F.coalesce("component_id", "node").alias("block")
-    blocked = branches.join(joined, "node", "left")
-    return materialize(blocked.select("node", "parent", "size", block))
+    def __init__(self, adjacency: Adjacency):
+        self._adjacency, self._spark = adjacency, adjacency.arcs.sparkSession
+        self._has_hub = adjacency.top_degree > MAX_DEGREE_PER_TASK
+        self._folder, self._n_tables = scratch_path(self._spark, "trees"), 0
 
+    @property
+    def links(self) -> DataFrame:
+        """``(node, other, parent)`` for all levels. ``parent`` is set if ``node`` lies deeper."""
+        return self._read("links")
 
-def _pieces(nodes: DataFrame, branches: DataFrame) -> DataFrame:
-    """``(node, size)`` for each piece that the node's removal leaves."""
-    by_block = branches.groupBy(F.col("parent").alias("node"), "block")
-    hanging = by_block.agg(F.sum("size").alias("size"))
-    below = hanging.join(branches, ["node", "block"], "left_anti").select("node", "size")
-    n_below = below.groupBy("node").agg(F.sum("size").alias("n_below"))
-    rest = (F.col("n_papers") - 1 - or_zero("n_below")).alias("size")
-    return below.union(nodes.join(n_below, "node", "left").select("node", rest).where("size > 0"))
+    def grow(self, roots: DataFrame) -> list[_Level]:
+        """By the depth of ``other``, the ``links`` of the components that have one of the roots."""
+        frontier, earlier, levels = materialize(roots.select("node")), [], []
+        n_rows = self._adjacency.n_arcs
+        while n_rows or not levels:
+            with session_settings(self._spark, self._settings(self._adjacency.n_arcs // 4)):
+                level = self._save(self._links_from(frontier, earlier), "links")
+                n_rows = level.count()
+            levels.append((level, n_rows))
+            frontier, earlier = level.where("other = parent").select("node"), [frontier]
+        return levels
+
+    def climb(self, levels: list[list[_Level]]) -> DataFrame:
+        """Rows ``(a, above_a, size)`` of all subtrees, and ``(a, above_a, b, above_b)`` of ties."""
+        tables, below = [union_all(table for table, _ in parts) for parts in levels], None
+        n_rows = 0
+        for depth in reversed(range(min(1, len(levels) - 1), len(levels))):
+            parents = tables[depth - 1].where("other = parent").select("node", "parent")
+            across = tables[depth].where("NOT other <=> parent")
+            ties = across.selectExpr("coalesce(parent, node) AS a", "other AS b")
+            sizes = parents.selectExpr("node AS a", "parent AS above_a", "1L AS size")
+            if below is not None:
+                ties = ties.union(below.where("above_a != above_b").select("above_a", "above_b"))
+                handed_up = below.where("b IS NULL").selectExpr("above_a AS a", "size")
+                sizes = union_all([sizes, handed_up])
+            figures = F.max("above_a").alias("above_a"), F.sum("size").alias("size")
+            rows = union_all([self._with_parents(ties, parents), sizes.groupBy("a").agg(*figures)])
+            n_rows += sum(n for _, n in levels[depth - 1] + levels[depth])
+            with session_settings(self._spark, self._settings(n_rows)):
+                below = self._save(rows, "climbed")
+                n_rows = below.count()
+        return self._read("climbed")
+
+    def _links_from(self, frontier: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+        """The links from a frontier into itself and beyond. ``earlier`` holds the one before."""
+        sent = self._adjacency.send_by_lists(frontier.hint("merge"))
+        heard = union_all(
+            [sent.selectExpr("node", "sender AS other", "int(own) AS age")]
+            + [nodes.withColumn("age", F.lit(2)) for nodes in earlier]
+        )
+        figures = {"known_for": F.max("age"), "least": F.min("other")}
+        if self._has_hub:
+            named = (figure.alias(name) for name, figure in figures.items())
+            heard = lookup(heard, heard.groupBy("node").agg(*named), "node")
+        else:
+            by_node = Window.partitionBy("node")
+            heard = heard.withColumns({name: of.over(by_node) for name, of in figures.items()})
+        return heard.where("known_for = 0 OR (known_for = 1 AND node < other)").selectExpr(
+            "node", "other", "if(known_for = 0, least, NULL) AS parent"
+        )
+
+    def _with_parents(self, ties: DataFrame, parents: DataFrame) -> DataFrame:
+        ties = ties.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        join = lookup if self._has_hub else DataFrame.join
+        ties = (ties if self._has_hub else ties.repartition("a")).distinct()
+        for end in ("a", "b"):
+            ties = join(ties, parents.toDF(end, f"above_{end}").hint("merge"), end)
+        return ties
+
+    def _settings(self, n_rows: int) -> dict[str, object]:
+        return CHAIN_SETTINGS | {
+            "spark.sql.adaptive.enabled": self._has_hub,
+            "spark.sql.shuffle.partitions": partitions_for(self._spark, n_rows),
+        }
+
+    def _save(self, rows: DataFrame, kind: str) -> DataFrame:
+        self._n_tables += 1
+        return save(rows, f"{self._folder}/{kind}/{self._n_tables}")
+
+    def _read(self, kind: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder}/{kind}", recursiveFileLookup=True)
+
+
+def _cut_off(links: DataFrame, climbed: DataFrame) -> DataFrame:
+    """``(node, size)`` for each group of tied subtrees that hangs on their parent alone."""
+    bypassing = union_all(
+        [
+            links.where("other != parent").select("node"),
+            climbed.where("above_a != above_b").selectExpr("explode(array(a, b)) AS node"),
+        ]
+    )
+    subtrees = climbed.where("b IS NULL").selectExpr("a AS node", "above_a AS parent", "size")
+    hanging = materialize(subtrees.join(bypassing.distinct(), "node", "left_anti"))
+    siblings = climbed.where("above_a = above_b").select("a", "b")
+    for end in ("a", "b"):
+        marks = hanging.selectExpr(f"node AS {end}", f"true AS {end}_hangs")
+        siblings = lookup(siblings, marks, end, "left")
+    siblings = materialize(siblings.where("a_hangs OR b_hangs"))
+    held = siblings.where("a_hangs IS NULL OR b_hangs IS NULL").selectExpr(
+        "if(a_hangs, a, b) AS node", "true AS held"
+    )
+    groups = components_of(siblings.where("a_hangs AND b_hangs").select("a", "b"))
+    return (
+        hanging.join(held.distinct(), "node", "left")
+        .join(groups, "node", "left")
+        .groupBy("parent", F.coalesce("component_id", "node"))
+        .agg(F.sum("size").alias("size"), F.count("held").alias("n_held"))
+        .where("n_held = 0")
+        .selectExpr("parent AS node", "size")
+    )

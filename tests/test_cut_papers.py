@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from citelapse.operators import cut_papers
 from citelapse.operators.cut_papers import critical_papers
 from tests.brute_force import Model, search
 from tests.frames import by_key
@@ -38,3 +39,23 @@ def test_the_stored_graph(spark, small_data):
     model = Model.stored(spark, small_data)
     found = by_key(critical_papers(model.graph(spark).as_of(2002)))
     assert found == by_removal(model.neighbours(2002))
+
+
+def test_the_links_of_the_main_component_are_not_contracted(spark, no_broadcast, monkeypatch):
+    n_links, contract = [], cut_papers.components_of
+
+    def record(links):
+        n_links.append(links.count())
+        return contract(links)
+
+    monkeypatch.setattr(cut_papers, "components_of", record)
+    cube = [(corner, corner ^ (1 << axis)) for corner in range(32) for axis in range(5)]
+    model = dated([*cube, (100, 101), (101, 102)])
+    assert by_key(critical_papers(model.graph(spark))) == by_removal(model.neighbours())
+    assert n_links == [2, 10]
+
+
+def test_the_rows_of_a_hub_may_be_split(spark, monkeypatch):
+    monkeypatch.setattr(cut_papers, "MAX_DEGREE_PER_TASK", 0)
+    model = messy(2, 40, 60)
+    assert by_key(critical_papers(model.graph(spark))) == by_removal(model.neighbours())
