@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from citelapse.jobs.baselines import write_shuffled_citations
+from citelapse.operators import rewiring
 from citelapse.operators.rewiring import shuffled_citations
 from tests.brute_force import Model
 from tests.frames import in_order
@@ -67,3 +68,17 @@ def test_the_file_is_as_random_as_many_single_swaps_make_it(spark, medium_data,
 
 def test_no_citations_give_an_empty_file(spark, tmp_path):
     assert write_shuffled_citations(EMPTY.graph(spark), str(tmp_path / "out")).count() == 0
+
+
+def test_rounds_store_no_offers_and_spread_claims_change_no_draw(spark, monkeypatch):
+    graph = messy(1, n_papers=30, n_citations=100).graph(spark)
+    drawn, columns, store = set(in_order(shuffled_citations(graph, 1))), set(), rewiring.materialize
+
+    def record(rows):
+        columns.update(rows.columns)
+        return store(rows)
+
+    monkeypatch.setattr(rewiring, "materialize", record)
+    monkeypatch.setattr(rewiring, "HOT_KEY_ROWS", 2)
+    assert set(in_order(shuffled_citations(graph, 1))) == drawn
+    assert "real" in columns and not {"offered", "pair"} & columns
